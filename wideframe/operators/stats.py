@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideframe.layout import ATMOS, Layout
-from wideframe.sources.tables import distinct_samples, pack, valid
+from wideframe.sources.tables import distinct_samples, pack, string_array, valid
 
 STATS_COLUMNS = [
     "role", "pos", "name", "n", "min", "max", "range", "mean", "var", "std",
@@ -36,7 +36,7 @@ def variables(spark: SparkSession, layout: Layout = ATMOS) -> DataFrame:
 def _role_pos_name(idx: Column, layout: Layout) -> list[Column]:
     """Role, position and name of a combined index, as constant-folded expressions."""
     nf = layout.n_features
-    names = F.array(*[F.lit(n) for n in layout.features + layout.targets])
+    names = string_array(layout.features + layout.targets)
     return [
         F.when(idx < nf, F.lit("feature")).otherwise(F.lit("target")).alias("role"),
         F.when(idx < nf, idx).otherwise(idx - nf).cast("int").alias("pos"),

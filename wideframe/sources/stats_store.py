@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wideframe.layout import ATMOS, Layout
 from wideframe.operators.stats import STATS_COLUMNS, WIDE_STATS, column_stats
+from wideframe.sources.tables import pack, string_array
 
 
 def _require_parquet(path: str) -> None:
@@ -112,9 +113,9 @@ def wide_to_long(wide: DataFrame, role: str, layout: Layout = ATMOS) -> DataFram
     names = layout.names(role)
     cells = wide.select(
         "stat",
-        F.posexplode(F.array(*[F.col(f"`{n}`").cast("double") for n in names])).alias("pos", "value"),
+        F.posexplode(pack(names)).alias("pos", "value"),
     )
-    name_arr = F.array(*[F.lit(n) for n in names])
+    name_arr = string_array(names)
     return cells.select(
         F.lit(role).alias("role"),
         "stat",

@@ -75,8 +75,17 @@ def valid(c: Column) -> Column:
 
 
 def pack(cols: list[str]) -> Column:
-    """Dense ``array<double>`` of the given columns, in order."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
+    """Dense ``array<double>`` of the given columns, in order.
+
+    Built as one SQL expression so a 924-column pack costs one call into
+    the JVM instead of thousands.
+    """
+    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
+
+
+def string_array(values: list[str]) -> Column:
+    """Constant ``array<string>`` as one SQL expression."""
+    return F.expr("array(" + ", ".join("'" + v.replace("'", "\\'") + "'" for v in values) + ")")
 
 
 def distinct_samples(df: DataFrame, layout: Layout = ATMOS) -> DataFrame:
