@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wideframe.functions.ranking import rank_rows, seeded_key
-from wideframe.functions.scaling import param_row, preprocess, postprocess_targets, with_params
+from wideframe.functions.scaling import param_row, postprocess_targets, with_params
 from wideframe.layout import ATMOS, Layout
 from wideframe.session import join_small
 from wideframe.sources.tables import pack, string_array, valid
@@ -353,16 +353,14 @@ def mean_fallback(
     return p.select("model_id", layout.id_col, y.alias("y_hat"))
 
 
-def inverse_scale(preds: DataFrame, stats: DataFrame, layout: Layout = ATMOS) -> DataFrame:
-    """Standardize stored predictions, then map them back to physical units.
+def inverse_scale(scaled: DataFrame, stats: DataFrame, col: str = "z", layout: Layout = ATMOS) -> DataFrame:
+    """Standardized target arrays ``col`` mapped back to physical units as ``y``.
 
-    Constant targets come back as their constant; a NULL ``y_hat`` stays NULL.
+    ``y = z s + mean`` per target, except that a constant target
+    (``min = max``) comes back as its constant; a NULL array stays NULL.
+    The statistics form one broadcast parameter row; no shuffle.
     """
     params = param_row(stats)
-    z = preprocess(
-        preds.select("model_id", layout.id_col, F.col("y_hat").alias("y")), params, arrays=("y",)
-    )
-    back = postprocess_targets(z, params, col="y")
-    return back.select(
-        "model_id", layout.id_col, F.when(F.col("y").isNotNull(), F.col("y")).alias("y")
-    )
+    keep = [c for c in scaled.columns if c != col]
+    back = postprocess_targets(scaled.withColumnRenamed(col, "y"), params, col="y")
+    return back.select(*keep, "y")

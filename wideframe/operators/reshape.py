@@ -81,18 +81,6 @@ def levels_to_targets(level_rows: DataFrame, layout: Layout = ATMOS, order: str
     return g.select(layout.id_col, F.concat(prof, scal).alias("y"))
 
 
-def target_level_rows(packed: DataFrame, layout: Layout = ATMOS, col: str = "y") -> DataFrame:
-    """Level rows of a target array: profile values at the level, scalars on every level."""
-    n_prof = len(layout.profiles("target"))
-    L = layout.levels
-    fields = [f"'c{p}', {col}[{p * L} + l]" for p in range(n_prof)]
-    fields += [
-        f"'c{n_prof + k}', {col}[{n_prof * L + k}]" for k in range(len(layout.scalars("target")))
-    ]
-    gen = f"inline(transform(sequence(0, {L - 1}), l -> named_struct('level', l, {', '.join(fields)})))"
-    return packed.select(layout.id_col, F.expr(gen))
-
-
 def rbf_grid(n: int = RBF_CENTRES, low: float = RBF_LOW, high: float = RBF_HIGH) -> tuple[list[float], float]:
     """Centres ``low + (high - low) k / (n - 1)`` and the width (the spacing)."""
     step = (high - low) / (n - 1)

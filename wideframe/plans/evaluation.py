@@ -86,11 +86,6 @@ def r2_level_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.r2_level_profile(r2_by_target_job(spark, data_dir), ATMOS)
 
 
-def inverse_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored predictions standardized and mapped back to physical units."""
-    return mt.inverse_scale(predictions(spark, data_dir), sample_stats(spark, data_dir), ATMOS)
-
-
 def mean_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions with weak targets replaced by the raw target mean."""
     return mt.mean_fallback(
