@@ -104,3 +104,57 @@ def fit_rbf_regressor_job(
     scored = pred.join(xy.select("sample_id", "y"), "sample_id")
     r2 = _per_target_r2(scored)
     return r2.select(F.col("pos").cast("int"), "name", F.col("r2").alias("train_r2"))
+
+
+def train_network_gradient_job(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 3,
+    hidden: int = 64,
+    batch_size: int = 1024,
+    lr: float = 1e-3,
+    seed: int = 2024,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train a perceptron by data-parallel mini-batch gradient descent; return its batch log.
+
+    Complete samples are split 80/20 (seeded); training batches are
+    reshuffled every epoch, validation batches are fixed and scored every
+    third epoch. The log has the training-log columns; the final weights
+    are written as a parameter table below ``out_dir``.
+    """
+    from datetime import datetime, timezone
+
+    from wideframe.operators import gradient as gd
+
+    out = out_dir or new_output_dir(spark, "train_network")
+    xy = complete_standardized(spark, data_dir).select("sample_id", "x", "y")
+    split = sp.train_val_split(xy.select("sample_id"), 0.8, seed, ATMOS)
+    split.write.mode("overwrite").parquet(f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    tagged = xy.join(split, "sample_id")
+
+    def rows_of_epoch(e: int) -> DataFrame:
+        b = sp.assign_batches(split, e, seed, batch_size, ATMOS).where(F.col("split") == "train")
+        return tagged.join(b.select("sample_id", "batch_id"), "sample_id")
+
+    vb = sp.assign_batches(split, 0, seed, batch_size, ATMOS).where(F.col("split") == "val")
+    val = tagged.join(vb.select("sample_id", "batch_id"), "sample_id")
+    params, logs = gd.train(rows_of_epoch, val, ATMOS.n_features, ATMOS.n_targets, epochs, hidden, lr, seed)
+    rows = [
+        ("fit_mlp", "mlp", name, [int(s) for s in v.shape], v.reshape(-1).tolist()) for name, v in params.items()
+    ]
+    spark.createDataFrame(
+        rows, "model_id string, architecture string, name string, shape array<int>, values array<double>"
+    ).write.mode("overwrite").parquet(f"{out}/weights")
+    log = logs[0]
+    for extra in logs[1:]:
+        log = log.unionByName(extra)
+    run_id = f"run-{seed}-{epochs}-{hidden}"
+    stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+    log = log.select(
+        F.lit(run_id).alias("run_id"), F.lit("mlp").alias("model_name"), "stage", "epoch", "batch_id",
+        F.col("n").cast("bigint"), "loss", "r2", F.lit(stamp).cast("timestamp").alias("logged_at"),
+    )
+    log.write.mode("overwrite").parquet(f"{out}/log")
+    return spark.read.parquet(f"{out}/log")
