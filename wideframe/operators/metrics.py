@@ -332,15 +332,17 @@ def weak_mask(joined: DataFrame, layout: Layout = ATMOS) -> DataFrame:
 
 
 def mean_fallback(
-    preds: DataFrame, joined: DataFrame, stats: DataFrame, layout: Layout = ATMOS
+    preds: DataFrame, joined: DataFrame | None, stats: DataFrame, layout: Layout = ATMOS, mask: DataFrame | None = None
 ) -> DataFrame:
     """Predictions with each weak target's element replaced by the raw target mean.
 
-    The mask (one 368-boolean row per model) and the target means (one
-    row) are bounded by the layout and the model count; the predictions
-    are never shuffled.
+    The weak mask comes from ``joined`` (complete rows of predictions
+    lined up with true targets) unless given as ``mask``. The mask (one
+    boolean per target and model) and the target means (one row) are
+    bounded by the layout and the model count; the predictions are never
+    shuffled.
     """
-    mask = weak_mask(joined, layout)
+    mask = mask if mask is not None else weak_mask(joined, layout)
     means = param_row(stats).select("y_mean")
     p = join_small(preds.select("model_id", layout.id_col, "y_hat"), mask, "model_id", "left")
     p = with_params(p, means)
