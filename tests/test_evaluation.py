@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import duck, rows_close, spark_rows
+from helpers import duck, rows_close, spark_rows
 
 from wideframe.layout import ATMOS
 from wideframe.operators import metrics as mt

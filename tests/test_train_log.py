@@ -6,7 +6,7 @@ import datetime as dt
 import shutil
 
 import pytest
-from conftest import duck, rows_close, spark_rows
+from helpers import duck, rows_close, spark_rows
 
 from wideframe.operators import train_log as tl
 from wideframe.plans import training_log as tj
