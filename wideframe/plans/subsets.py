@@ -98,3 +98,25 @@ def _largest_feasible(d: DataFrame) -> int:
     """Largest n whose per-block quota every block can fill: B times the smallest block."""
     b, smallest = _block_extent(d)
     return b * smallest
+
+
+def write_subset_job(
+    spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED, out_path: str | None = None
+) -> DataFrame:
+    """Write a block-quota subset of the samples with all their columns and read it back.
+
+    Each chosen sample is written once (copies dropped); the default size
+    is half of the smallest block from every block, topped up to n.
+    """
+    from wideframe.session import new_output_dir
+
+    d = ids(spark, data_dir)
+    if n is None:
+        b, smallest = _block_extent(d)
+        q = smallest // 2
+        n = q * b + min(b - 1, smallest - q)
+    chosen = sp.subset_top_up(d, n, seed, ATMOS).select("sample_id")
+    rows = samples(spark, data_dir).join(chosen, "sample_id", "left_semi").dropDuplicates(["sample_id"])
+    out = out_path or new_output_dir(spark, "subset") + "/subset.parquet"
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
