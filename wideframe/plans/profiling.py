@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wideframe.layout import ATMOS
 from wideframe.operators import stats as st
 from wideframe.plans import sql_text as sql
-from wideframe.session import join_small, new_output_dir, work_dir
+from wideframe.session import cut_lineage, join_small, new_output_dir, work_dir
 from wideframe.sources import stats_store
 from wideframe.sources.tables import load, packed_samples
 
@@ -25,13 +25,18 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the distinct training samples (the fitted scaling parameters)."""
-    return st.column_stats(samples(spark, data_dir), ATMOS)
+    """Statistics of the distinct training samples (the fitted scaling parameters).
+
+    Computed once and checkpointed (one row per variable, bounded by the
+    layout), so jobs that scale, invert and fall back with the same
+    statistics scan the samples for them only once.
+    """
+    return cut_lineage(st.column_stats(samples(spark, data_dir), ATMOS).coalesce(1))
 
 
 def column_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine statistics of every feature and target over distinct samples."""
-    return sample_stats(spark, data_dir)
+    return st.column_stats(samples(spark, data_dir), ATMOS)
 
 
 def column_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
