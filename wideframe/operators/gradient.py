@@ -25,16 +25,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wideframe.operators import vector_sum as vs
 from wideframe.operators.networks import array_matrix
 from wideframe.session import cut_lineage
 
-CHUNK = 4096
-REDUCE_FAN_IN = 64
 
 
 def init_params(n_in: int, n_out: int, hidden: int, seed: int) -> dict[str, np.ndarray]:
@@ -183,13 +181,13 @@ def epoch_step(
         k = len(ids)
         yield _rows(["batch"] * k, [None] * k, [None] * k, ns, None, ids, losses, r2s)
         if train:
-            flat = flatten(p) * state["rows"]
-            chunks = [flat[i: i + CHUNK] for i in range(0, flat.size, CHUNK)]
-            c = len(chunks)
             tid = TaskContext.get().partitionId() if TaskContext.get() else 0
-            yield _rows(
-                ["weights"] * c, list(range(c)), [tid % REDUCE_FAN_IN] * c, [state["rows"]] * c,
-                [ch.tolist() for ch in chunks], [None] * c, [None] * c, [None] * c,
+            part = vs.partial_rows(flatten(p) * state["rows"], state["rows"], tid)
+            c = part.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(["weights"] * c), *part.columns, pa.nulls(c, pa.int64()),
+                 pa.nulls(c, pa.float64()), pa.nulls(c, pa.float64())],
+                schema=_ARROW_SCHEMA,
             )
 
     return batches.select("batch_id", "x", "y").mapInArrow(run, OUT_SCHEMA)
@@ -197,17 +195,12 @@ def epoch_step(
 
 def average_weights(out: DataFrame, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Row-weighted mean of the tasks' weights, summed chunk by chunk in two levels."""
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(pdf["n"].sum())], "v": [v]})
-
-    schema = "chunk int, n bigint, v array<double>"
     w = out.where(F.col("kind") == "weights").select("chunk", "bucket", "n", "v")
-    total = w.groupBy("chunk", "bucket").applyInPandas(add, schema).groupBy("chunk").applyInPandas(add, schema)
-    rows = total.orderBy("chunk").collect()
-    n = rows[0]["n"]
-    flat = np.concatenate([np.asarray(r["v"], dtype=np.float64) for r in rows]) / n
-    return unflatten(flat, like)
+    summed = vs.sum_partials(w)
+    if summed is None:
+        raise ValueError("no training rows")
+    flat, n = summed
+    return unflatten(flat / n, like)
 
 
 def train(

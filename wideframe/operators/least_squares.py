@@ -2,10 +2,11 @@
 
 The fit needs only the cross-products ``[1 X]^T [1 X]`` and ``[1 X]^T Y``:
 each task folds all of its Arrow batches into one partial pair (bounded by
-the layout width, never by the rows), the partial rows are summed in a
-two-level aggregation (first within buckets of tasks, then per matrix
-row), and the small summed system is solved on the driver. The data are
-read once; only ``p x (p + t)`` numbers per task are shuffled.
+the layout width, never by the rows), the partials are summed in a
+two-level aggregation (:mod:`wideframe.operators.vector_sum`), and the
+small summed system is solved on the driver. The data are read once; only
+``p (p + 1) / 2 + p t`` numbers per task are shuffled, and the number of
+tasks is capped by the cluster's parallelism.
 
 Rows with any missing feature or target are skipped. An optional ridge
 penalty ``lambda`` applies to the weights, not the intercept. When the
@@ -17,17 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wideframe.operators import vector_sum as vs
 from wideframe.operators.networks import array_matrix, list_column
 
-# Partial sums of this many tasks are added together before the final sum.
-REDUCE_FAN_IN = 64
-
-
 def _identity(x: np.ndarray) -> np.ndarray:
     return x
 
@@ -41,14 +38,20 @@ def cross_products(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """``(A, B, n)`` with ``A = Z^T Z``, ``B = Z^T Y`` for ``Z = [1, expand(X)]``.
 
-    ``xy`` holds ``x`` and ``y`` arrays. ``max_partitions`` caps the number
-    of tasks (without a shuffle) when each partial is large.
+    ``xy`` holds ``x`` and ``y`` arrays. ``max_partitions`` (default: the
+    session's default parallelism) caps the number of tasks that build a
+    partial, without a shuffle, so the partials shipped grow with the
+    cluster, not with the input. ``A`` is symmetric: each task ships its
+    upper triangle and ``B``, in fixed-size chunks.
     """
     src = xy.select("x", "y")
-    if max_partitions and src.rdd.getNumPartitions() > max_partitions:
-        src = src.coalesce(max_partitions)
+    cap = max_partitions or xy.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() > cap:
+        src = src.coalesce(cap)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
         a = b = None
         n = 0
         for rb in batches:
@@ -65,38 +68,21 @@ def cross_products(
             n += int(ok.sum())
         if a is None:
             return
-        m = np.hstack([a, b])
-        from pyspark import TaskContext
-
+        upper = a[np.triu_indices(a.shape[0])]
         tid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.arange(m.shape[0], dtype=np.int32)),
-                pa.array(np.full(m.shape[0], tid % REDUCE_FAN_IN, dtype=np.int32)),
-                pa.array(np.full(m.shape[0], n, dtype=np.int64)),
-                list_column(m, np.ones(m.shape[0], dtype=bool)),
-            ],
-            names=["i", "bucket", "n", "v"],
-        )
-
-    schema = "i int, bucket int, n bigint, v array<double>"
-    parts = src.mapInArrow(partial, schema)
-
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "n": [int(pdf["n"].sum())], "v": [v]})
-
-    out_schema = "i int, n bigint, v array<double>"
-    level1 = parts.groupBy("i", "bucket").applyInPandas(add, out_schema)
-    total = level1.groupBy("i").applyInPandas(add, out_schema)
-    rows = total.orderBy("i").collect()
-    if not rows:
+        yield vs.partial_rows(np.concatenate([upper, b.reshape(-1)]), n, tid)
+
+    summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA))
+    if summed is None:
         raise ValueError("no complete rows to fit")
-    m = np.asarray([r["v"] for r in rows], dtype=np.float64)
-    p = m.shape[0]
-    # Each task's row count rides on every matrix row, so each summed row holds the total.
-    n = int(rows[0]["n"])
-    return m[:, :p], m[:, p:], n
+    flat, n = summed
+    p = 1 + expand(np.zeros((1, n_features))).shape[1]
+    iu = np.triu_indices(p)
+    k = iu[0].size
+    a = np.zeros((p, p))
+    a[iu] = flat[:k]
+    a = a + np.triu(a, 1).T
+    return a, flat[k:].reshape(p, n_targets), n
 
 
 def solve(a: np.ndarray, b: np.ndarray, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
