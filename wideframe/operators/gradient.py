@@ -16,13 +16,16 @@ most one epoch.
 Validation batches (fixed, sample order) are scored with the averaged
 weights on every ``val_every``-th epoch.
 
-The network is ``Linear -> ReLU -> Linear`` (``hidden = 0`` gives a single
-linear layer), stored with the parameter names the scoring jobs read.
+The network is the multilayer perceptron of the scoring jobs: per hidden
+layer Linear, LayerNorm, ReLU, then a final Linear (``layer_norm=False``
+drops the norms; no hidden widths gives a single linear layer). Gradients
+are exact backpropagation through every layer, layer norms included, and
+the weights are stored under the parameter names the scoring jobs read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +33,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.operators import vector_sum as vs
-from wideframe.operators.networks import array_matrix
+from wideframe.operators.networks import LN_EPS, array_matrix
 from wideframe.session import cut_lineage
 
 
 
-def init_params(n_in: int, n_out: int, hidden: int, seed: int) -> dict[str, np.ndarray]:
-    """Uniform fan-in initialisation, seeded."""
+def init_params(
+    n_in: int, n_out: int, hidden: int | Sequence[int], seed: int, layer_norm: bool = True
+) -> dict[str, np.ndarray]:
+    """Seeded uniform fan-in initialisation of a perceptron in the stored layout.
+
+    ``hidden`` lists the hidden widths (an int is one hidden layer, 0 or
+    an empty list a single linear layer). With ``layer_norm`` every hidden
+    layer is Linear, LayerNorm, ReLU at indices ``3j, 3j + 1, 3j + 2`` (the
+    multilayer perceptron the scoring jobs read); without it Linear, ReLU
+    at ``2j, 2j + 1``. Layer norms start at scale 1 and shift 0.
+    """
+    widths = [hidden] if isinstance(hidden, int) else list(hidden)
+    widths = [w for w in widths if w]
     g = np.random.default_rng(seed)
-    dims = [n_in, hidden, n_out] if hidden else [n_in, n_out]
+    dims = [n_in, *widths, n_out]
+    step = 3 if layer_norm else 2
     p = {}
     for k, (a, b) in enumerate(zip(dims[:-1], dims[1:])):
         bound = 1.0 / np.sqrt(a)
-        p[f"layers.{2 * k}.weight"] = g.uniform(-bound, bound, (b, a))
-        p[f"layers.{2 * k}.bias"] = g.uniform(-bound, bound, b)
+        p[f"layers.{step * k}.weight"] = g.uniform(-bound, bound, (b, a))
+        p[f"layers.{step * k}.bias"] = g.uniform(-bound, bound, b)
+        if layer_norm and k < len(widths):
+            p[f"layers.{step * k + 1}.weight"] = np.ones(b)
+            p[f"layers.{step * k + 1}.bias"] = np.zeros(b)
     return p
 
 
@@ -64,28 +82,55 @@ def unflatten(v: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarra
     return out
 
 
+def _ops(p: dict[str, np.ndarray]) -> list[tuple[str, int]]:
+    """The layers in order: ``linear`` (2-D weight), ``norm`` (1-D weight), and a
+    ``relu`` wherever the indices skip one, as the scoring jobs read them."""
+    idx = sorted({int(n.split(".")[1]) for n in p})
+    ops = []
+    for j, k in enumerate(idx):
+        ops.append(("linear" if p[f"layers.{k}.weight"].ndim == 2 else "norm", k))
+        if j + 1 < len(idx) and idx[j + 1] > k + 1:
+            ops.append(("relu", k))
+    return ops
+
+
 def forward_backward(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, need_grad: bool = True):
     """Loss, predictions and gradients of the mean squared error over all values."""
-    names = _order(p)
-    n_layers = len(names) // 2
-    acts, pre = [x], []
+    ops = _ops(p)
+    cache = []
     v = x
-    for k in range(n_layers):
-        h = v @ p[f"layers.{2 * k}.weight"].T + p[f"layers.{2 * k}.bias"]
-        pre.append(h)
-        v = np.maximum(h, 0.0) if k < n_layers - 1 else h
-        acts.append(v)
+    for kind, k in ops:
+        if kind == "linear":
+            cache.append(v)
+            v = v @ p[f"layers.{k}.weight"].T + p[f"layers.{k}.bias"]
+        elif kind == "norm":
+            mu = v.mean(axis=1, keepdims=True)
+            inv = 1.0 / np.sqrt(v.var(axis=1, keepdims=True) + LN_EPS)
+            xhat = (v - mu) * inv
+            cache.append((xhat, inv))
+            v = xhat * p[f"layers.{k}.weight"] + p[f"layers.{k}.bias"]
+        else:
+            cache.append(v > 0)
+            v = np.maximum(v, 0.0)
     z = v
     loss = float(np.mean((z - y) ** 2))
     if not need_grad:
         return loss, z, None
     grads = {}
     d = 2.0 * (z - y) / z.size
-    for k in reversed(range(n_layers)):
-        grads[f"layers.{2 * k}.weight"] = d.T @ acts[k]
-        grads[f"layers.{2 * k}.bias"] = d.sum(axis=0)
-        if k:
-            d = (d @ p[f"layers.{2 * k}.weight"]) * (pre[k - 1] > 0)
+    for (kind, k), c in zip(reversed(ops), reversed(cache)):
+        if kind == "linear":
+            grads[f"layers.{k}.weight"] = d.T @ c
+            grads[f"layers.{k}.bias"] = d.sum(axis=0)
+            d = d @ p[f"layers.{k}.weight"]
+        elif kind == "norm":
+            xhat, inv = c
+            grads[f"layers.{k}.weight"] = (d * xhat).sum(axis=0)
+            grads[f"layers.{k}.bias"] = d.sum(axis=0)
+            dh = d * p[f"layers.{k}.weight"]
+            d = inv * (dh - dh.mean(axis=1, keepdims=True) - xhat * (dh * xhat).mean(axis=1, keepdims=True))
+        else:
+            d = d * c
     return loss, z, grads
 
 
@@ -209,18 +254,19 @@ def train(
     n_in: int,
     n_out: int,
     epochs: int = 3,
-    hidden: int = 64,
+    hidden: int | Sequence[int] = (1024, 512),
     lr: float = 1e-3,
     seed: int = 2024,
     val_every: int = 3,
     partitions: int | None = None,
+    layer_norm: bool = True,
 ):
     """Train for ``epochs``; returns ``(params, metric DataFrames)``.
 
     ``train_rows_by_epoch(e)`` gives the ``batch_id, x, y`` rows of epoch
     ``e``. Each metrics DataFrame holds ``stage, epoch, batch_id, n, loss, r2``.
     """
-    params = init_params(n_in, n_out, hidden, seed)
+    params = init_params(n_in, n_out, hidden, seed, layer_norm)
     logs = []
     for e in range(epochs):
         rows = train_rows_by_epoch(e)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.operators import vector_sum as vs
-from wideframe.operators.networks import array_matrix, list_column
+from wideframe.operators.networks import array_matrix, list_column, params_frame
 
 def _identity(x: np.ndarray) -> np.ndarray:
     return x
@@ -121,13 +121,7 @@ def predict(
 
 def as_model_rows(spark, model_id: str, w: np.ndarray, c: np.ndarray, architecture: str = "mlp") -> DataFrame:
     """Weights as parameter-table rows: ``layers.0.weight`` ``(t, p)`` and ``layers.0.bias``."""
-    rows = [
-        (model_id, architecture, "layers.0.weight", [int(s) for s in w.shape], w.reshape(-1).tolist()),
-        (model_id, architecture, "layers.0.bias", [int(c.shape[0])], c.tolist()),
-    ]
-    return spark.createDataFrame(
-        rows, "model_id string, architecture string, name string, shape array<int>, values array<double>"
-    )
+    return params_frame(spark, model_id, architecture, {"layers.0.weight": w, "layers.0.bias": c})
 
 
 def row_filter_complete(df: DataFrame, cols=("x", "y")) -> DataFrame:

@@ -62,6 +62,30 @@ def load_params(model_params: DataFrame, model_id: str) -> tuple[str, dict[str,
     return rows[0]["architecture"], tensors
 
 
+PARAMS_SCHEMA = "model_id string, architecture string, name string, shape array<int>, values array<double>"
+
+
+def params_frame(spark, model_id: str, architecture: str, params: dict[str, np.ndarray]):
+    """A model as parameter-table rows (the inverse of :func:`load_params`).
+
+    Built from one Arrow table, so large weight tensors reach Spark as
+    columnar buffers rather than Python lists.
+    """
+    names = list(params)
+    table = pa.table(
+        {
+            "model_id": pa.array([model_id] * len(names), pa.string()),
+            "architecture": pa.array([architecture] * len(names), pa.string()),
+            "name": pa.array(names, pa.string()),
+            "shape": pa.array([[int(d) for d in params[n].shape] for n in names], pa.list_(pa.int32())),
+            "values": pa.array(
+                [np.asarray(params[n], dtype=np.float64).reshape(-1) for n in names], pa.list_(pa.float64())
+            ),
+        }
+    )
+    return spark.createDataFrame(table)
+
+
 def layer_norm(v: np.ndarray, w: np.ndarray | None = None, b: np.ndarray | None = None) -> np.ndarray:
     """Normalise each row to mean 0 and population variance 1, then scale and shift."""
     m = v.mean(axis=1, keepdims=True)

@@ -15,7 +15,7 @@ from wideframe.layout import ATMOS
 from wideframe.operators import least_squares as ls
 from wideframe.operators import metrics as mt
 from wideframe.operators import sampling as sp
-from wideframe.operators.networks import rbf
+from wideframe.operators.networks import params_frame, rbf
 from wideframe.plans.profiling import packed_distinct, sample_stats
 from wideframe.functions.scaling import param_row, preprocess
 from wideframe.session import new_output_dir
@@ -110,18 +110,21 @@ def train_network_gradient_job(
     spark: SparkSession,
     data_dir: str,
     epochs: int = 3,
-    hidden: int = 64,
+    hidden: int | tuple[int, ...] = (1024, 512),
     batch_size: int = 1024,
     lr: float = 1e-3,
     seed: int = 2024,
     out_dir: str | None = None,
+    layer_norm: bool = True,
 ) -> DataFrame:
-    """Train a perceptron by data-parallel mini-batch gradient descent; return its batch log.
+    """Train the multilayer perceptron by data-parallel mini-batch descent; return its batch log.
 
     Complete samples are split 80/20 (seeded); training batches are
     reshuffled every epoch, validation batches are fixed and scored every
-    third epoch. The log has the training-log columns; the final weights
-    are written as a parameter table below ``out_dir``.
+    third epoch. Hidden layers are Linear, LayerNorm, ReLU (as the stored
+    ``mlp`` networks), 556-1024-512-368 by default. The log has the
+    training-log columns; the final weights are written as a parameter
+    table (model ``fit_mlp``, architecture ``mlp``) below ``out_dir``.
     """
     from datetime import datetime, timezone
 
@@ -140,17 +143,15 @@ def train_network_gradient_job(
 
     vb = sp.assign_batches(split, 0, seed, batch_size, ATMOS).where(F.col("split") == "val")
     val = tagged.join(vb.select("sample_id", "batch_id"), "sample_id")
-    params, logs = gd.train(rows_of_epoch, val, ATMOS.n_features, ATMOS.n_targets, epochs, hidden, lr, seed)
-    rows = [
-        ("fit_mlp", "mlp", name, [int(s) for s in v.shape], v.reshape(-1).tolist()) for name, v in params.items()
-    ]
-    spark.createDataFrame(
-        rows, "model_id string, architecture string, name string, shape array<int>, values array<double>"
-    ).write.mode("overwrite").parquet(f"{out}/weights")
+    params, logs = gd.train(
+        rows_of_epoch, val, ATMOS.n_features, ATMOS.n_targets, epochs, hidden, lr, seed, layer_norm=layer_norm
+    )
+    params_frame(spark, "fit_mlp", "mlp", params).write.mode("overwrite").parquet(f"{out}/weights")
     log = logs[0]
     for extra in logs[1:]:
         log = log.unionByName(extra)
-    run_id = f"run-{seed}-{epochs}-{hidden}"
+    widths = [hidden] if isinstance(hidden, int) else list(hidden)
+    run_id = f"run-{seed}-{epochs}-" + "x".join(str(w) for w in widths)
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
     log = log.select(
         F.lit(run_id).alias("run_id"), F.lit("mlp").alias("model_name"), "stage", "epoch", "batch_id",
