@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wideframe.layout import ATMOS
 from wideframe.operators import stats as st
 from wideframe.plans import sql_text as sql
-from wideframe.session import cut_lineage, join_small, new_output_dir, work_dir
+from wideframe.session import join_small, new_output_dir, work_dir
 from wideframe.sources import stats_store
 from wideframe.sources.tables import load, packed_samples
 
@@ -27,11 +27,16 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the distinct training samples (the fitted scaling parameters).
 
-    Computed once and checkpointed (one row per variable, bounded by the
-    layout), so jobs that scale, invert and fall back with the same
-    statistics scan the samples for them only once.
+    Saved once per input in the shared work folder, under a key made from
+    the input files with their sizes and modification times, and reused
+    while complete: every job that scales, inverts, fits or falls back with
+    these statistics scans the samples for them once, not once per job.
+    The table has one row per variable, bounded by the layout.
     """
-    return cut_lineage(st.column_stats(samples(spark, data_dir), ATMOS).coalesce(1))
+    s = samples(spark, data_dir)
+    source = stats_store.input_fingerprint(s)
+    path = f"{work_dir(spark)}/stats/{source[:32]}.parquet"
+    return stats_store.get_or_compute_stats(spark, s, path, ATMOS, source)
 
 
 def column_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

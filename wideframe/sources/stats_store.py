@@ -3,7 +3,7 @@
 Two on-disk shapes exist:
 
 * **long** — one row per variable with :data:`STATS_COLUMNS`, plus a
-  ``source`` column fingerprinting the input it was computed from.
+  ``source`` column holding a hash of the input files it was computed from.
 * **wide** — one Parquet table per role, nine rows labelled by a ``stat``
   column (``min`` .. ``norm_std``) and one column per variable in
   documented order; the layout other tools exchange.
@@ -11,6 +11,8 @@ Two on-disk shapes exist:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,33 @@ def _require_parquet(path: str) -> None:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identity of a file-backed DataFrame: its sorted input files."""
-    return "|".join(sorted(df.inputFiles()))
+    """Identity of a file-backed DataFrame: a hash of its input files with their
+    sizes and modification times, so a file rewritten in place changes it.
+
+    Files are listed once per folder (not one status call per file), and
+    only the hash is stored, whatever the number of files.
+    """
+    files = sorted(df.inputFiles())
+    listing = files
+    try:
+        sc = df.sparkSession.sparkContext
+        jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+        by_dir: dict[str, set[str]] = {}
+        for f in files:
+            folder, name = f.rsplit("/", 1)
+            by_dir.setdefault(folder, set()).add(name)
+        listing = []
+        for d, names in sorted(by_dir.items()):
+            path = jvm.org.apache.hadoop.fs.Path(d)
+            for st in path.getFileSystem(conf).listStatus(path):
+                name = st.getPath().getName()
+                if name in names:
+                    listing.append(f"{d}/{name}:{st.getLen()}:{st.getModificationTime()}")
+        if len(listing) != len(files):
+            listing = files + listing
+    except Exception:
+        listing = files
+    return hashlib.sha256("\n".join(sorted(listing)).encode()).hexdigest()
 
 
 def save_stats(stats: DataFrame, path: str, source: str = "") -> None:
@@ -69,7 +96,7 @@ def stats_complete(spark: SparkSession, path: str, source: str, layout: Layout =
 
 
 def get_or_compute_stats(
-    spark: SparkSession, samples: DataFrame, path: str, layout: Layout = ATMOS
+    spark: SparkSession, samples: DataFrame, path: str, layout: Layout = ATMOS, source: str | None = None
 ) -> DataFrame:
     """Statistics of ``samples``, reusing a complete saved table for the same input.
 
@@ -77,7 +104,7 @@ def get_or_compute_stats(
     missing, incomplete or was computed from other input files.
     """
     _require_parquet(path)
-    source = input_fingerprint(samples)
+    source = source or input_fingerprint(samples)
     if not stats_complete(spark, path, source, layout):
         save_stats(column_stats(samples, layout), path, source)
     return load_stats(spark, path)
