@@ -192,19 +192,28 @@ def soft_cross_entropy(joined: DataFrame, stats: DataFrame) -> DataFrame:
     log-sum-exp is shifted by the row maximum for stability.
     """
     z = standardized_pairs(joined, stats)
-    # Row maximum, then log-sum-exp, then the loss: each step is its own
-    # projection so no lambda re-evaluates a whole-array expression.
-    z = z.select("model_id", "y", "y_hat", F.array_max("y_hat").alias("_m"))
-    z = z.select(
-        "model_id", "y", "y_hat",
-        (F.col("_m") + F.log(
-            F.aggregate(F.col("y_hat"), F.lit(0.0), lambda acc, v: acc + F.exp(v - F.col("_m")))
-        )).alias("_lse"),
+    # One pass per row with an online log-sum-exp: the accumulator carries the
+    # running maximum, the sum of exp(z - max), the sum of y and of y * z, so
+    # no lambda refers to another per-row expression (which the optimizer would
+    # inline and re-evaluate for every element).
+    init = F.struct(
+        F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("se"), F.lit(0.0).alias("sy"), F.lit(0.0).alias("syz")
     )
-    row_loss = -F.aggregate(
-        F.arrays_zip(F.col("y").alias("a"), F.col("y_hat").alias("b")),
-        F.lit(0.0),
-        lambda acc, p: acc + p["a"] * (p["b"] - F.col("_lse")),
+
+    def step(acc, p):
+        m = F.greatest(acc["m"], p["b"])
+        return F.struct(
+            m.alias("m"),
+            (acc["se"] * F.exp(acc["m"] - m) + F.exp(p["b"] - m)).alias("se"),
+            (acc["sy"] + p["a"]).alias("sy"),
+            (acc["syz"] + p["a"] * p["b"]).alias("syz"),
+        )
+
+    def finish(acc):
+        return acc["sy"] * (acc["m"] + F.log(acc["se"])) - acc["syz"]
+
+    row_loss = F.aggregate(
+        F.arrays_zip(F.col("y").alias("a"), F.col("y_hat").alias("b")), init, step, finish
     )
     per = z.select("model_id", row_loss.alias("loss"))
     return per.groupBy("model_id").agg(F.count("*").alias("n"), F.avg("loss").alias("loss"))

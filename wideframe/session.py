@@ -7,11 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast without measuring it
-# again. Every broadcast in the library is either bounded by the layout
-# width (statistics rows, model weights) or passes through
-# :func:`join_small`, which counts the candidate side first.
+# Largest side that a join may broadcast: at most this many rows and about
+# this many bytes, measured on the data. Every broadcast in the library is
+# either bounded by the layout width (statistics rows, model weights) or
+# passes through :func:`join_small`, which measures the candidate side first.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -48,19 +49,50 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _value_bytes(t) -> int:
+    """Rough in-memory size of one value: 8 for numbers and times, more for text and nesting."""
+    from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
+
+    if isinstance(t, (NumericType, BooleanType)):
+        return 8
+    if isinstance(t, (StringType, BinaryType)):
+        return 32
+    return 8 if t.typeName() in ("date", "timestamp", "timestamp_ntz") else 64
+
+
+def _estimated_bytes(small: DataFrame, limit: int) -> tuple[int, int]:
+    """``(rows, approximate bytes)`` of at most ``limit + 1`` rows of ``small``.
+
+    Scalars count a fixed size by type; arrays count their actual
+    elements, measured in the same pass as the rows.
+    """
+    from pyspark.sql.types import ArrayType
+
+    arrays = [f for f in small.schema.fields if isinstance(f.dataType, ArrayType)]
+    fixed = sum(_value_bytes(f.dataType) for f in small.schema.fields if not isinstance(f.dataType, ArrayType))
+    aggs = [F.count("*").alias("n")] + [
+        F.coalesce(F.sum(F.size(F.col(f.name))), F.lit(0)).alias(f"e{i}") for i, f in enumerate(arrays)
+    ]
+    row = small.limit(limit + 1).agg(*aggs).first()
+    n = int(row["n"])
+    elements = sum(int(row[f"e{i}"]) * _value_bytes(f.dataType.elementType) for i, f in enumerate(arrays))
+    return n, n * (fixed + 16) + elements
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "inner",
     limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it small.
+    """Join, broadcasting ``small`` only when a measurement proves it small.
 
-    Above ``limit`` rows the join falls back to Spark's shuffle join (with
-    adaptive execution free to re-plan it).
+    Above ``limit`` rows or ``byte_limit`` estimated bytes the join falls
+    back to Spark's shuffle join (with adaptive execution free to re-plan it).
     """
-    n = small.limit(limit + 1).count()
-    if n <= limit:
+    n, size = _estimated_bytes(small, limit)
+    if n <= limit and size <= byte_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
