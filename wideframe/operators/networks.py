@@ -46,20 +46,34 @@ LN_EPS = 1e-5
 BN_EPS = 1e-5
 
 
+def load_models(model_params: DataFrame, model_ids) -> dict[str, tuple[str, dict[str, np.ndarray]]]:
+    """``{model_id: (architecture, {name: tensor})}`` of the requested models.
+
+    One aggregate checks the sizes (each model and all together must stay
+    within :data:`MAX_MODEL_VALUES`) before one collect brings the tensors
+    to the driver. Repeated parameter rows of a model are copies.
+    """
+    ids = list(dict.fromkeys(model_ids))
+    m = model_params.where(F.col("model_id").isin(ids))
+    sizes = {
+        r["model_id"]: int(r["v"])
+        for r in m.groupBy("model_id").agg(F.sum(F.size("values")).alias("v")).collect()
+    }
+    missing = [i for i in ids if i not in sizes]
+    if missing:
+        raise KeyError(f"no parameters stored for model {missing[0]!r}")
+    if sum(sizes.values()) > MAX_MODEL_VALUES:
+        raise ValueError(f"models {ids} hold {sum(sizes.values())} values, above {MAX_MODEL_VALUES}")
+    out: dict[str, tuple[str, dict[str, np.ndarray]]] = {}
+    for r in m.select("model_id", "architecture", "name", "shape", "values").collect():
+        arch, tensors = out.setdefault(r["model_id"], (r["architecture"], {}))
+        tensors[r["name"]] = np.asarray(r["values"], dtype=np.float64).reshape([int(d) for d in r["shape"]])
+    return {i: out[i] for i in ids}
+
+
 def load_params(model_params: DataFrame, model_id: str) -> tuple[str, dict[str, np.ndarray]]:
     """``(architecture, {name: tensor})`` of one stored model, after a size check."""
-    m = model_params.where(F.col("model_id") == model_id)
-    size = m.agg(F.sum(F.size("values")).alias("v"), F.count("*").alias("n")).first()
-    if not size["n"]:
-        raise KeyError(f"no parameters stored for model {model_id!r}")
-    if size["v"] > MAX_MODEL_VALUES:
-        raise ValueError(f"model {model_id!r} has {size['v']} values, above {MAX_MODEL_VALUES}")
-    rows = m.select("architecture", "name", "shape", "values").collect()
-    tensors = {
-        r["name"]: np.asarray(r["values"], dtype=np.float64).reshape([int(s) for s in r["shape"]])
-        for r in rows
-    }
-    return rows[0]["architecture"], tensors
+    return load_models(model_params, [model_id])[model_id]
 
 
 PARAMS_SCHEMA = "model_id string, architecture string, name string, shape array<int>, values array<double>"

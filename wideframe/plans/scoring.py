@@ -24,8 +24,7 @@ CANDIDATES = ("linear_a", "mlp_b", "kan_c", "cnn_d")
 
 
 def models(spark: SparkSession, data_dir: str, ids) -> dict:
-    params = load(spark, data_dir, MODEL_PARAMS)
-    return {m: nn.load_params(params, m) for m in ids}
+    return nn.load_models(load(spark, data_dir, MODEL_PARAMS), ids)
 
 
 def test_features(spark: SparkSession, data_dir: str) -> DataFrame:
