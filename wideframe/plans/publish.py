@@ -26,8 +26,8 @@ from wideframe.operators import metrics as mt
 from wideframe.operators import networks as nn
 from wideframe.operators import publish as pb
 from wideframe.operators import sampling as sp
-from wideframe.plans.profiling import packed_distinct, sample_stats, samples
-from wideframe.session import join_small, new_output_dir
+from wideframe.plans.profiling import sample_stats, samples
+from wideframe.session import cut_lineage, join_small, new_output_dir
 from wideframe.sources.tables import load, packed_samples
 
 TEST_INPUTS = "test_inputs"
@@ -35,17 +35,30 @@ TARGET_WEIGHTS = "target_weights"
 MODEL_PARAMS = "model_params"
 
 
+def calibration_rows(spark, data_dir, n: int = 16348, seed: int = 2024) -> DataFrame:
+    """``draw, x, y`` of a seeded draw of ``n`` training samples with replacement.
+
+    Only the drawn samples are packed and de-duplicated (a semi join with
+    the at most ``n`` drawn ids comes first), so the wide table is never
+    shuffled whole. The result holds ``n`` rows whatever the table size; it
+    is spread over the cluster's cores and checkpointed, since the scoring
+    and the truth both read it.
+    """
+    raw = samples(spark, data_dir)
+    draws = sp.bootstrap_rows(sp.distinct_ids(raw, ATMOS), n, seed, ATMOS)
+    drawn = draws.select("sample_id").distinct()
+    d = packed_samples(join_small(raw, drawn, "sample_id", "left_semi"), ATMOS)
+    rows = join_small(draws.select("sample_id", "draw"), d, "sample_id")
+    rows = rows.select(F.col("draw").cast("string").alias("draw"), "x", "y")
+    return cut_lineage(rows.repartition(spark.sparkContext.defaultParallelism, "draw"))
+
+
 def calibration_mask(spark, data_dir, model, stats, n: int = 16348, seed: int = 2024) -> DataFrame:
     """``model_id, weak`` from a seeded bootstrap of the training samples."""
-    params = param_row(stats)
-    draws = sp.bootstrap_rows(sp.distinct_ids(samples(spark, data_dir), ATMOS), n, seed, ATMOS)
-    d = packed_distinct(spark, data_dir)
-    rows = join_small(d, draws.select("sample_id", "draw"), "sample_id")
-    x = preprocess(rows.select(F.col("draw").cast("string").alias("sample_id"), "x"), params, arrays=("x",))
-    scored = nn.score(x, model, ATMOS)
-    raw = mt.inverse_scale(scored, stats)
-    truth = rows.select(F.col("draw").cast("string").alias("sample_id"), "y")
-    joined = raw.withColumnRenamed("y", "y_hat").join(truth, "sample_id")
+    rows = calibration_rows(spark, data_dir, n, seed).withColumnRenamed("draw", "sample_id")
+    x = preprocess(rows.select("sample_id", "x"), param_row(stats), arrays=("x",))
+    raw = mt.inverse_scale(nn.score(x, model, ATMOS), stats)
+    joined = raw.withColumnRenamed("y", "y_hat").join(rows.select("sample_id", "y"), "sample_id")
     return mt.weak_mask(joined, ATMOS)
 
 
@@ -59,8 +72,10 @@ def publish_predictions_job(
 ) -> DataFrame:
     """Run the publishing pipeline for one stored model and return the written table."""
     stats = sample_stats(spark, data_dir)
-    model = {model_id: nn.load_params(load(spark, data_dir, MODEL_PARAMS), model_id)}
-    mask = calibration_mask(spark, data_dir, model, stats, seed=seed)
+    model = nn.load_models(load(spark, data_dir, MODEL_PARAMS), [model_id])
+    # The mask is one small row per model but costs a draw, a scoring pass and
+    # an aggregation; it is read twice (measured, then joined), so compute it once.
+    mask = cut_lineage(calibration_mask(spark, data_dir, model, stats, seed=seed))
     raw_inputs = load(spark, data_dir, TEST_INPUTS)
     x = preprocess(packed_samples(raw_inputs, ATMOS, targets=False, distinct=False), param_row(stats), arrays=("x",))
     pred = mt.inverse_scale(nn.score(x, model, ATMOS), stats)
