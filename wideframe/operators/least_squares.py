@@ -44,10 +44,10 @@ def cross_products(
     cluster, not with the input. ``A`` is symmetric: each task ships its
     upper triangle and ``B``, in fixed-size chunks.
     """
-    src = xy.select("x", "y")
+    # coalesce never adds partitions, so no count of the current ones is needed
+    # (which under adaptive execution would run the upstream stages an extra time).
     cap = max_partitions or xy.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() > cap:
-        src = src.coalesce(cap)
+    src = xy.select("x", "y").coalesce(cap)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
