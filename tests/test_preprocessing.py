@@ -124,3 +124,18 @@ def test_fit_regressor_beats_stored_linear_in_sample(spark, data_root):
     fit = load_params(model, "fit_linear")
     stored = load_params(spark.read.parquet(f"{d}/model_params.parquet"), "linear_a")
     assert mean_r2(forward(*fit, x)) >= mean_r2(forward(*stored, x)) - 1e-9
+
+
+@pytest.mark.parametrize("rows, cols, ridge", [(200, 10, 0.0), (20, 50, 0.0), (200, 10, 0.5), (20, 50, 0.5)])
+def test_solve_gives_least_squares_predictions(rows, cols, ridge):
+    rng = np.random.default_rng(rows + cols)
+    x = rng.normal(size=(rows, cols))
+    x[:, 3] = 0.0
+    x[:, 5] = 2.5
+    y = rng.normal(size=(rows, 4))
+    z = np.hstack([np.ones((rows, 1)), x])
+    w, c = ls.solve(z.T @ z, z.T @ y, ridge)
+    reg = np.eye(cols + 1) * ridge
+    reg[0, 0] = 0.0
+    ref = np.linalg.lstsq(z.T @ z + reg, z.T @ y, rcond=None)[0]
+    assert np.allclose(x @ w.T + c, z @ ref, atol=1e-8)

@@ -49,3 +49,13 @@ def test_join_small_broadcasts_only_measured_small_sides(spark):
         assert ss.join_small(big, wide, "k").count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_one_level_sum_when_tasks_are_few(spark):
+    rng = np.random.default_rng(6)
+    vectors = [(rng.normal(size=300), 1 + i) for i in range(vs.REDUCE_FAN_IN)]
+    parts = _partials(spark, vectors, chunk=64)
+    one, n1 = vs.sum_partials(parts, max_tasks=vs.REDUCE_FAN_IN)
+    two, n2 = vs.sum_partials(parts)
+    assert n1 == n2 == sum(k for _, k in vectors)
+    assert np.allclose(one, two, atol=1e-9)

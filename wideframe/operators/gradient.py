@@ -238,10 +238,12 @@ def epoch_step(
     return batches.select("batch_id", "x", "y").mapInArrow(run, OUT_SCHEMA)
 
 
-def average_weights(out: DataFrame, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def average_weights(
+    out: DataFrame, like: dict[str, np.ndarray], max_tasks: int | None = None
+) -> dict[str, np.ndarray]:
     """Row-weighted mean of the tasks' weights, summed chunk by chunk in two levels."""
     w = out.where(F.col("kind") == "weights").select("chunk", "bucket", "n", "v")
-    summed = vs.sum_partials(w)
+    summed = vs.sum_partials(w, max_tasks)
     if summed is None:
         raise ValueError("no training rows")
     flat, n = summed
@@ -274,7 +276,7 @@ def train(
         spread = rows.repartition(parts, "batch_id").sortWithinPartitions("batch_id")
         out = cut_lineage(epoch_step(spread, params, n_in, n_out, lr, True))
         logs.append(_metrics(out, "train", e))
-        params = average_weights(out, params)
+        params = average_weights(out, params, parts)
         if val_batches is not None and (e + 1) % val_every == 0:
             vparts = partitions or val_batches.sparkSession.sparkContext.defaultParallelism
             vspread = val_batches.repartition(vparts, "batch_id").sortWithinPartitions("batch_id")

@@ -72,7 +72,7 @@ def cross_products(
         tid = TaskContext.get().partitionId() if TaskContext.get() else 0
         yield vs.partial_rows(np.concatenate([upper, b.reshape(-1)]), n, tid)
 
-    summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA))
+    summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA), max_tasks=cap)
     if summed is None:
         raise ValueError("no complete rows to fit")
     flat, n = summed
@@ -86,10 +86,43 @@ def cross_products(
 
 
 def solve(a: np.ndarray, b: np.ndarray, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """``(W, c)`` minimising ``|Y - c - X W^T|^2 + ridge |W|^2``; W is ``(t, p)``."""
-    reg = np.eye(a.shape[0]) * ridge
+    """``(W, c)`` minimising ``|Y - c - X W^T|^2 + ridge |W|^2``; W is ``(t, p)``.
+
+    Without ridge, columns that are constant over the fitted rows are
+    collinear with the intercept and get weight 0 (any minimiser gives the
+    same predictions). The rest is solved by LU when a Cholesky factorisation
+    shows it positive definite and the normal equations then hold to
+    rounding; otherwise by a symmetric eigendecomposition, which gives the
+    minimum-norm solution (the singular values below ``p * eps`` of the
+    largest are dropped, as a least-squares solver would).
+    """
+    p = a.shape[0]
+    reg = np.eye(p) * ridge
     reg[0, 0] = 0.0
-    coef, *_ = np.linalg.lstsq(a + reg, b, rcond=None)
+    keep = np.ones(p, dtype=bool)
+    n = a[0, 0]
+    if ridge == 0.0 and n > 0:
+        mean = a[0] / n
+        second = np.diag(a) / n
+        spread = second - mean**2
+        keep = spread > 1e-12 * np.maximum(second, 1e-300)
+        keep[0] = True
+    idx = np.flatnonzero(keep)
+    ar, br = (a + reg)[np.ix_(idx, idx)], b[idx]
+    coef_r = None
+    try:
+        np.linalg.cholesky(ar)
+        coef_r = np.linalg.solve(ar, br)
+        if not np.allclose(ar @ coef_r, br, rtol=1e-6, atol=1e-8 * max(1.0, np.abs(br).max())):
+            coef_r = None
+    except np.linalg.LinAlgError:
+        coef_r = None
+    if coef_r is None:
+        w, v = np.linalg.eigh(ar)
+        ok = w > w.max() * len(w) * np.finfo(np.float64).eps
+        coef_r = (v[:, ok] / w[ok]) @ (v[:, ok].T @ br)
+    coef = np.zeros((p, b.shape[1]))
+    coef[idx] = coef_r
     return coef[1:].T.copy(), coef[0].copy()
 
 

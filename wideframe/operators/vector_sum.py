@@ -69,16 +69,20 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def sum_partials(parts: DataFrame) -> tuple[np.ndarray, int] | None:
+def sum_partials(parts: DataFrame, max_tasks: int | None = None) -> tuple[np.ndarray, int] | None:
     """``(sum of the tasks' vectors, sum of their row counts)``, or None without partials.
 
     ``parts`` has :data:`PARTIAL_SCHEMA`; every task emits every chunk, so
-    each chunk's ``n`` is the total row count.
+    each chunk's ``n`` is the total row count. When the caller knows that
+    at most :data:`REDUCE_FAN_IN` tasks emitted partials (``max_tasks``),
+    every bucket holds one task and the first level is skipped.
     """
-    level1 = parts.groupBy("chunk", "bucket").applyInArrow(_add, _SUM_SCHEMA)
+    level1 = parts
+    if max_tasks is None or max_tasks > REDUCE_FAN_IN:
+        level1 = parts.groupBy("chunk", "bucket").applyInArrow(_add, _SUM_SCHEMA)
     total = level1.groupBy("chunk").applyInArrow(_add, _SUM_SCHEMA)
-    rows = total.orderBy("chunk").collect()
-    if not rows:
+    table = total.orderBy("chunk").toArrow()
+    if table.num_rows == 0:
         return None
-    flat = np.concatenate([np.asarray(r["v"], dtype=np.float64) for r in rows])
-    return flat, int(rows[0]["n"])
+    flat = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return np.asarray(flat, dtype=np.float64), int(table.column("n")[0].as_py())
