@@ -18,12 +18,16 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when that setting is
-    absent (a local session) does it fall back to a fresh temporary folder,
-    which it then records in the session so later calls agree.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session
+    (master ``local[...]``) without that setting falls back to a fresh
+    temporary folder, recorded in the session so later calls agree; on a
+    cluster a machine-local folder would not be shared, so the setting is
+    required there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="wideframe-")
