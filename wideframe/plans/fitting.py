@@ -45,7 +45,7 @@ def fit_regressor_job(
     xy = complete_standardized(spark, data_dir)
     w, c, _ = _fit(xy, ridge)
     out = out_path or new_output_dir(spark, "fit_regressor")
-    ls.as_model_rows(spark, FIT_MODEL_ID, w, c).write.mode("overwrite").parquet(out)
+    ls.as_model_rows(spark, FIT_MODEL_ID, w, c).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -69,13 +69,13 @@ def train_linear_emulator_job(
     out = out_dir or new_output_dir(spark, "linear_emulator")
     xy = complete_standardized(spark, data_dir)
     split = sp.train_val_split(xy.select("sample_id"), 0.8, seed, ATMOS)
-    split.write.mode("overwrite").parquet(f"{out}/split")
+    split.write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     tagged = xy.join(split, "sample_id")
     train = tagged.where(F.col("split") == "train")
     val = tagged.where(F.col("split") == "val")
     w, c, n_train = _fit(train, ridge)
-    ls.as_model_rows(spark, FIT_MODEL_ID, w, c).write.mode("overwrite").parquet(f"{out}/weights")
+    ls.as_model_rows(spark, FIT_MODEL_ID, w, c).write.parquet(f"{out}/weights")
     pred = ls.predict(val, w, c, ATMOS.n_features, keep=("sample_id",))
     scored = pred.join(val.select("sample_id", "y"), "sample_id")
     counts = split.groupBy().agg(
@@ -133,7 +133,7 @@ def train_network_gradient_job(
     out = out_dir or new_output_dir(spark, "train_network")
     xy = complete_standardized(spark, data_dir).select("sample_id", "x", "y")
     split = sp.train_val_split(xy.select("sample_id"), 0.8, seed, ATMOS)
-    split.write.mode("overwrite").parquet(f"{out}/split")
+    split.write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     tagged = xy.join(split, "sample_id")
 
@@ -146,7 +146,7 @@ def train_network_gradient_job(
     params, logs = gd.train(
         rows_of_epoch, val, ATMOS.n_features, ATMOS.n_targets, epochs, hidden, lr, seed, layer_norm=layer_norm
     )
-    params_frame(spark, "fit_mlp", "mlp", params).write.mode("overwrite").parquet(f"{out}/weights")
+    params_frame(spark, "fit_mlp", "mlp", params).write.parquet(f"{out}/weights")
     log = logs[0]
     for extra in logs[1:]:
         log = log.unionByName(extra)
@@ -157,5 +157,5 @@ def train_network_gradient_job(
         F.lit(run_id).alias("run_id"), F.lit("mlp").alias("model_name"), "stage", "epoch", "batch_id",
         F.col("n").cast("bigint"), "loss", "r2", F.lit(stamp).cast("timestamp").alias("logged_at"),
     )
-    log.write.mode("overwrite").parquet(f"{out}/log")
+    log.write.parquet(f"{out}/log")
     return spark.read.parquet(f"{out}/log")

@@ -86,12 +86,14 @@ def profile_samples_job(
 ) -> DataFrame:
     """Statistics table of the samples, written once and reused while complete.
 
-    The table lives at ``stats_path`` (default: a stable path in the shared
-    work folder). A saved table is reused only if it covers every variable
-    and was computed from the same input files.
+    The table lives at ``stats_path`` (default: the path in the shared work
+    folder keyed by the input files, which the scaling jobs reuse too). A
+    saved table is reused only if it covers every variable and was computed
+    from the same input files; otherwise a fresh one is written beside it.
     """
-    path = stats_path or f"{work_dir(spark)}/stats/{SAMPLES}_stats.parquet"
-    return stats_store.get_or_compute_stats(spark, samples(spark, data_dir), path, ATMOS)
+    if stats_path:
+        return stats_store.get_or_compute_stats(spark, samples(spark, data_dir), stats_path, ATMOS)
+    return sample_stats(spark, data_dir)
 
 
 def stats_wide_layout_job(
@@ -129,21 +131,19 @@ def new_blocks_update(
 
 
 def add_blocks_to_stats(
-    spark: SparkSession, stored_path: str, new_rows: DataFrame, layout=ATMOS
+    spark: SparkSession, stored_path: str, new_rows: DataFrame, layout=ATMOS, out_path: str | None = None
 ) -> DataFrame:
-    """Merge new blocks into the statistics stored at ``stored_path`` and replace them.
+    """Merge new blocks into the statistics stored at ``stored_path``; write the result anew.
 
-    The update is materialised in the shared work folder before the stored
-    table is overwritten, so the overwrite never reads its own output.
+    The updated table goes to ``out_path`` (default: a fresh folder in the
+    shared work folder); the stored table is left as it is, so a failed
+    update never loses it and the next update starts from the new path.
     """
     stored = spark.read.parquet(stored_path)
     updated = new_blocks_update(stored, new_rows, layout)
-    staged = new_output_dir(spark, "stats_update")
-    updated.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).coalesce(1).write.mode("overwrite").parquet(stored_path)
-    return spark.read.parquet(stored_path).select(
-        "role", "pos", "name", "n", "min", "max", "mean", "var"
-    )
+    out = out_path or new_output_dir(spark, "stats_update") + "/stats.parquet"
+    updated.coalesce(1).write.parquet(out)
+    return spark.read.parquet(out).select("role", "pos", "name", "n", "min", "max", "mean", "var")
 
 
 def rows_of_blocks(df: DataFrame, block_ids: DataFrame, layout=ATMOS) -> DataFrame:

@@ -86,5 +86,5 @@ def publish_predictions_job(
                                 on_missing_weights)
     ruled = pb.override_rule(weighted.join(pb.rule_values(raw_inputs, ATMOS), "sample_id"), ATMOS)
     out = out_path or new_output_dir(spark, "predictions") + "/predictions.parquet"
-    pb.wide_predictions(ruled, ATMOS).write.mode("overwrite").parquet(out)
+    pb.wide_predictions(ruled, ATMOS).write.parquet(out)
     return spark.read.parquet(out)

@@ -118,5 +118,5 @@ def write_subset_job(
     chosen = sp.subset_top_up(d, n, seed, ATMOS).select("sample_id")
     rows = samples(spark, data_dir).join(chosen, "sample_id", "left_semi").dropDuplicates(["sample_id"])
     out = out_path or new_output_dir(spark, "subset") + "/subset.parquet"
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     return spark.read.parquet(out)

@@ -28,7 +28,7 @@ def epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_train_log_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the curated log (one line per key) and return it as written."""
     out = out_path or new_output_dir(spark, "curated_train_log")
-    curated(spark, data_dir).write.mode("overwrite").parquet(out)
+    curated(spark, data_dir).write.parquet(out)
     return spark.read.parquet(out).select(*tl.LOG_COLUMNS)
 
 

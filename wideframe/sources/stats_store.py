@@ -57,10 +57,9 @@ def input_fingerprint(df: DataFrame) -> str:
 
 
 def save_stats(stats: DataFrame, path: str, source: str = "") -> None:
+    """Write a statistics table to a new path (an existing one is never replaced)."""
     _require_parquet(path)
-    stats.select(*STATS_COLUMNS, F.lit(source).alias("source")).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(path)
+    stats.select(*STATS_COLUMNS, F.lit(source).alias("source")).coalesce(1).write.parquet(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -100,13 +99,20 @@ def get_or_compute_stats(
 ) -> DataFrame:
     """Statistics of ``samples``, reusing a complete saved table for the same input.
 
-    Recomputes (one scan) and rewrites ``path`` when the saved table is
-    missing, incomplete or was computed from other input files.
+    Computes them (one scan) when the table at ``path`` is missing,
+    incomplete or was computed from other input files. A missing table is
+    written at ``path``; an existing one is never replaced or removed, so
+    the fresh table goes beside it (``<path stem>-<unique id>.parquet``).
     """
     _require_parquet(path)
     source = source or input_fingerprint(samples)
-    if not stats_complete(spark, path, source, layout):
-        save_stats(column_stats(samples, layout), path, source)
+    if stats_complete(spark, path, source, layout):
+        return load_stats(spark, path)
+    if _path_exists(spark, path):
+        import uuid
+
+        path = f"{path.rstrip('/')[: -len('.parquet')]}-{uuid.uuid4().hex}.parquet"
+    save_stats(column_stats(samples, layout), path, source)
     return load_stats(spark, path)
 
 
@@ -132,7 +138,7 @@ def save_wide(stats: DataFrame, path_by_role: dict[str, str], layout: Layout = A
     for role, path in path_by_role.items():
         _require_parquet(path)
     for role, path in path_by_role.items():
-        to_wide(stats, role, layout).coalesce(1).write.mode("overwrite").parquet(path)
+        to_wide(stats, role, layout).coalesce(1).write.parquet(path)
 
 
 def wide_to_long(wide: DataFrame, role: str, layout: Layout = ATMOS) -> DataFrame:

@@ -12,8 +12,8 @@ would drop rows it considers late, and every row must count.
 * :func:`start_profile` keeps per-variable mergeable statistics
   (``n, min, max, mean, var``). Each trigger computes the partial
   statistics of its new samples only and merges them into the previous
-  version, written as ``v=<trigger>``; a replayed trigger rewrites its own
-  version from the one before it, so restarts never double count.
+  version, written once as ``v=<trigger>``; a replayed trigger finds its
+  version complete and skips it, so restarts never double count.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from wideframe.functions.scaling import preprocess
 from wideframe.layout import ATMOS, Layout
 from wideframe.operators import stats as st
 from wideframe.sources.tables import packed_samples
+from wideframe.streaming.versions import complete_versions, write_once
 
 PARTIAL_COLUMNS = ["role", "pos", "name", "n", "min", "max", "mean", "var"]
 
@@ -65,21 +66,10 @@ def start_standardize(
 
 def _latest_version(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
     """The statistics version written by the latest trigger before ``before``, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for s in fs.listStatus(path):
-        name = s.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if v < before:
-                versions.append(v)
+    versions = {k: v for k, v in complete_versions(spark, out_dir, "v").items() if k < before}
     if not versions:
         return None
-    return spark.read.parquet(f"{out_dir}/v={max(versions)}")
+    return spark.read.parquet(versions[max(versions)])
 
 
 def start_profile(
@@ -100,7 +90,7 @@ def start_profile(
         fresh = st.partial_stats(batch, layout)
         old = _latest_version(spark, out_dir, batch_id)
         merged = fresh if old is None else st.merge_stats(old.select(*PARTIAL_COLUMNS), fresh)
-        merged.select(*PARTIAL_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+        write_once(spark, merged.select(*PARTIAL_COLUMNS).coalesce(1), out_dir, "v", batch_id)
 
     return (
         packed.writeStream.foreachBatch(update)

@@ -14,9 +14,9 @@ An epoch's state holds one entry per batch of that epoch, independent of
 how many runs exist. For large deployments use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
 
-Every trigger writes its updated epochs into its own ``batch=<id>``
-sub-folder of the output (overwritten if the trigger is replayed), and
-:func:`read_epochs` resolves the newest row per epoch.
+Every trigger writes its updated epochs once into its own ``batch=<id>``
+sub-folder of the output (a replayed trigger whose output is complete is
+skipped), and :func:`read_epochs` resolves the newest row per epoch.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wideframe.operators.train_log import EPOCH_KEY
+from wideframe.streaming.versions import complete_versions, write_once
 
 OUTPUT_SCHEMA = "run_id string, stage string, epoch int, n_batches bigint, loss double, r2 double"
 STATE_SCHEMA = (
@@ -108,7 +109,7 @@ def start(
     lines = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        write_once(spark, batch, out_dir, "batch", batch_id)
 
     w = epoch_updates(lines).writeStream.outputMode("update").foreachBatch(write)
     w = w.option("checkpointLocation", checkpoint_dir)
@@ -118,7 +119,10 @@ def start(
 
 def read_epochs(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest summary per epoch from the stream's output folder."""
-    raw = spark.read.parquet(out_dir)
+    paths = list(complete_versions(spark, out_dir, "batch").values())
+    if not paths:
+        raise FileNotFoundError(f"no epoch summaries written under {out_dir}")
+    raw = spark.read.option("basePath", out_dir).parquet(*paths)
     cols = ["n_batches", "loss", "r2"]
     latest = raw.groupBy(*EPOCH_KEY).agg(
         F.max(F.struct(F.col("batch"), *[F.col(c) for c in cols])).alias("v")
