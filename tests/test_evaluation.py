@@ -103,3 +103,15 @@ def test_mean_fallback_replaces_only_weak(spark, medium):
             continue
         changed += sum(1 for a, b in zip(v, out[k]) if not (a == b or (a != a and b != b)))
     assert changed > 0
+
+
+def test_batch_metrics_over_many_small_batches(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    got = ev.batch_metrics_job(spark, d, batch_size=7)
+    sql = ev.BATCH_METRICS_SQL.replace("1024", "7")
+    assert "7" in sql and "1024" not in sql
+    want = duck(d, sql)
+    assert len(want) > 20
+    assert rows_close(spark_rows(got), want)

@@ -224,13 +224,15 @@ def batch_metrics(
 ) -> DataFrame:
     """Loss and clipped mean R² of each fixed-size batch of a model's rows in sample order.
 
-    Rows are ranked per model by sample id with the distributed ranker,
-    so batches need no single-task sort; a batch's rows sit in one or two
-    range partitions, which makes the map-side partial sums nearly final.
+    Only the narrow ``(model_id, sample_id)`` keys of complete rows are
+    ranked (per model, by sample id) with the distributed ranker, so its
+    checkpoint holds keys, not the standardized arrays; the ranks are then
+    joined to the rows and the batch sums combine map-side.
     """
     sid = layout.id_col
     z = standardized_pairs(joined, stats).select("model_id", sid, "y", "y_hat")
-    ranked = rank_rows(z, order=[sid], group=["model_id"])
+    keys = complete_rows(joined).select("model_id", sid)
+    ranked = z.join(rank_rows(keys, order=[sid], group=["model_id"]), ["model_id", sid])
     b = ranked.withColumn("batch_id", F.floor(F.col("rank") / batch_size).cast("bigint"))
     s = target_sums(b, ["model_id", "batch_id"])
     sc = clipped_score(F.col("ss_tot"), F.col("ss_res"))
