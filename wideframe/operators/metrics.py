@@ -295,15 +295,16 @@ def bootstrap_pairs(
 ) -> DataFrame:
     """``n`` rows per model drawn uniformly with replacement (all rows when fewer exist).
 
-    Rows are ranked per model; draw ``d`` picks rank
-    ``hash(seed, model, d) mod N``. The draw table is generated from the
-    per-model counts (one row per model), so nothing passes through the
-    driver, and it is joined back by ``(model_id, rank)``. Its size is
-    bounded by ``n`` times the number of models.
+    Only the ``(model_id, sample_id)`` keys are ranked per model; draw ``d``
+    picks rank ``hash(seed, model, d) mod N``. The draw table is generated
+    from the per-model counts (one row per model), so nothing passes
+    through the driver. The chosen keys with their multiplicities (at most
+    ``n`` per model) reach the wide rows through a measured broadcast join,
+    so the rows are never ranked, checkpointed or shuffled for the draw.
     """
     sid = layout.id_col
-    rows = joined.where(F.col("y_hat").isNotNull()).select("model_id", sid, "y", "y_hat")
-    ranked = rank_rows(rows, order=[sid], group=["model_id"])
+    rows = joined.where(F.col("y_hat").isNotNull())
+    ranked = rank_rows(rows.select("model_id", sid), order=[sid], group=["model_id"])
     counts = ranked.groupBy("model_id").agg(F.count("*").alias("N"))
     draws = counts.select(
         "model_id", "N",
@@ -316,7 +317,8 @@ def bootstrap_pairs(
         .alias("rank"),
     )
     mult = picked.groupBy("model_id", "rank").agg(F.count("*").alias("w"))
-    out = join_small(ranked, mult, ["model_id", "rank"])
+    chosen = join_small(ranked, mult, ["model_id", "rank"]).select("model_id", sid, "w")
+    out = join_small(rows.select("model_id", sid, "y", "y_hat"), chosen, ["model_id", sid])
     return out.select(
         "model_id", sid, "y", "y_hat",
         F.explode(F.array_repeat(F.lit(1), F.col("w").cast("int"))).alias("_copy"),
