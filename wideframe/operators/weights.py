@@ -9,9 +9,11 @@ Issues per sample id:
 * ``null_weight`` — a NULL weight cell (``column`` names the first one by
   position over the sample's rows).
 
-Weight rows are packed into one array and repartitioned once by the id;
-both aggregations and the outer join with the ids to score then reuse that
-partitioning, so the job shuffles each table exactly once.
+Weight rows are packed into one array and counted per ``(id, weights)``
+with a map-side partial aggregate, so copies of a row collapse inside each
+task before any shuffle: an id repeated across a third of the table still
+moves one row per task, never its copies into one task. Only the distinct
+rows reach the per-id count and the outer join with the ids to score.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def validate_weights(weights: DataFrame, rows: DataFrame, layout: Layout = ATMOS
     """``sample_id, issue, column`` with one row per problem found."""
     sid = layout.id_col
     names = layout.targets
-    w = weights.select(sid, pack(names).alias("w")).repartition(sid)
+    w = weights.select(sid, pack(names).alias("w"))
     first_null = F.array_position(F.transform("w", lambda v: v.isNull()), True)
     per_row = w.groupBy(sid, "w").agg(F.count("*").alias("c"))
     per_id = per_row.groupBy(sid).agg(
