@@ -18,7 +18,7 @@ from wideframe.operators import sampling as sp
 from wideframe.operators.networks import params_frame, rbf
 from wideframe.plans.profiling import packed_distinct, sample_stats
 from wideframe.functions.scaling import param_row, preprocess
-from wideframe.session import new_output_dir
+from wideframe.session import cut_lineage, new_output_dir
 from wideframe.sources.tables import string_array
 
 FIT_MODEL_ID = "fit_linear"
@@ -135,7 +135,10 @@ def train_network_gradient_job(
     split = sp.train_val_split(xy.select("sample_id"), 0.8, seed, ATMOS)
     split.write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
-    tagged = xy.join(split, "sample_id")
+    # The prepared rows (distinct, complete, standardized, tagged) are written
+    # once; every epoch then reads them instead of repeating the scan, the
+    # de-duplicating shuffle and the scaling.
+    tagged = cut_lineage(xy.join(split, "sample_id"))
 
     def rows_of_epoch(e: int) -> DataFrame:
         b = sp.assign_batches(split, e, seed, batch_size, ATMOS).where(F.col("split") == "train")
