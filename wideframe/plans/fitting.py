@@ -76,8 +76,8 @@ def train_linear_emulator_job(
     val = tagged.where(F.col("split") == "val")
     w, c, n_train = _fit(train, ridge)
     ls.as_model_rows(spark, FIT_MODEL_ID, w, c).write.parquet(f"{out}/weights")
-    pred = ls.predict(val, w, c, ATMOS.n_features, keep=("sample_id",))
-    scored = pred.join(val.select("sample_id", "y"), "sample_id")
+    # The targets ride through the scoring batches, so no join back by id.
+    scored = ls.predict(val, w, c, ATMOS.n_features, keep=("sample_id", "y"))
     counts = split.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "val").alias("n_val"),
@@ -100,8 +100,7 @@ def fit_rbf_regressor_job(
     xy = complete_standardized(spark, data_dir)
     cap = max_partitions or spark.sparkContext.defaultParallelism
     w, c, _ = _fit(xy, ridge, expand=rbf, max_partitions=cap)
-    pred = ls.predict(xy, w, c, ATMOS.n_features, expand=rbf, keep=("sample_id",))
-    scored = pred.join(xy.select("sample_id", "y"), "sample_id")
+    scored = ls.predict(xy, w, c, ATMOS.n_features, expand=rbf, keep=("sample_id", "y"))
     r2 = _per_target_r2(scored)
     return r2.select(F.col("pos").cast("int"), "name", F.col("r2").alias("train_r2"))
 
