@@ -78,6 +78,8 @@ def _all(rule: Rule) -> Column:
 
 def _histogram(rows: DataFrame, thresholds: dict[str, list[float]]) -> dict[tuple[str, int], tuple[int, int]]:
     """Bad and good rows by feature and number of thresholds reached; at most features x thresholds rows."""
+    if not any(thresholds.values()):
+        return {}
 
     def cell(feature: str, cuts: list[float]) -> Column:
         reached = F.filter(F.array(*map(F.lit, cuts)), lambda t: t <= F.col(feature))
