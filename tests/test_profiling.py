@@ -111,12 +111,12 @@ def test_scaling_statistics_are_reused_until_the_input_changes(spark, data_root,
     d = tmp_path / "data"
     d.mkdir()
     target = d / "atmos_samples.parquet"
-    shutil.copy(os.path.join(data_root, "sf0.001", "atmos_samples.parquet"), target)
+    shutil.copyfile(os.path.join(data_root, "sf0.001", "atmos_samples.parquet"), target)
     first = sorted(tuple(r) for r in profiling.sample_stats(spark, str(d)).collect())
     again = profiling.sample_stats(spark, str(d))
     assert sorted(tuple(r) for r in again.collect()) == first
     time.sleep(1.1)
-    shutil.copy(os.path.join(data_root, "sf0.01", "atmos_samples.parquet"), target)
+    shutil.copyfile(os.path.join(data_root, "sf0.01", "atmos_samples.parquet"), target)
     fresh = sorted(tuple(r) for r in profiling.sample_stats(spark, str(d)).collect())
     want = sorted(tuple(r) for r in st.column_stats(spark.read.parquet(str(target)), ATMOS).collect())
     assert fresh != first and rows_close(fresh, want)

@@ -78,6 +78,7 @@ def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) ->
     aggs = [
         F.count_if(ok).alias("n"),
         F.var_pop(F.when(ok, F.col("y"))).alias("_vp"),
+        (F.min(F.when(ok, F.col("y"))) < F.max(F.when(ok, F.col("y")))).alias("_varies"),
         F.sum(F.when(ok, (F.col("y") - F.col("yh")) * (F.col("y") - F.col("yh")))).alias("_sr"),
     ]
     if count_rows:
@@ -85,7 +86,8 @@ def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) ->
     m = e.groupBy(*keys, "pos").agg(*aggs)
     out = [
         *keys, "pos", "n",
-        F.coalesce(F.col("_vp") * F.col("n"), F.lit(0.0)).alias("ss_tot"),
+        # Partial variances merge with rounding errors; a constant target has exactly none.
+        F.when(F.col("_varies"), F.col("_vp") * F.col("n")).otherwise(F.lit(0.0)).alias("ss_tot"),
         F.coalesce(F.col("_sr"), F.lit(0.0)).alias("ss_res"),
     ]
     if count_rows:
@@ -286,7 +288,7 @@ def r2_level_profile(r2: DataFrame, layout: Layout = ATMOS) -> DataFrame:
             "variable"
         ),
         (F.col("pos") % lv).cast("int").alias("level"),
-        F.greatest(F.lit(0.0), F.col("r2")).alias("r2"),
+        F.when(F.col("r2").isNotNull(), F.greatest(F.lit(0.0), F.col("r2"))).alias("r2"),
     )
 
 

@@ -173,7 +173,8 @@ _PROFILE_VALUES = ", ".join(
     f"({i}, '{n}')" for i, n in enumerate(ATMOS.profiles("target"))
 )
 R2_LEVEL_PROFILE_SQL = _SUMS + f"""
-SELECT model_id, pv.variable, (pos % {ATMOS.levels})::INTEGER AS level, greatest(0.0, r2) AS r2
+SELECT model_id, pv.variable, (pos % {ATMOS.levels})::INTEGER AS level,
+       CASE WHEN r2 IS NOT NULL THEN greatest(0.0, r2) END AS r2
 FROM r JOIN (VALUES {_PROFILE_VALUES}) AS pv(k, variable) ON pv.k = pos // {ATMOS.levels}
 """
 

@@ -12,6 +12,7 @@ Two on-disk shapes exist:
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +34,20 @@ def input_fingerprint(df: DataFrame) -> str:
     Files are listed once per folder (not one status call per file), and
     only the hash is stored, whatever the number of files.
     """
-    files = sorted(df.inputFiles())
-    listing = files
-    try:
-        sc = df.sparkSession.sparkContext
-        jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-        by_dir: dict[str, set[str]] = {}
-        for f in files:
-            folder, name = f.rsplit("/", 1)
-            by_dir.setdefault(folder, set()).add(name)
-        listing = []
-        for d, names in sorted(by_dir.items()):
-            path = jvm.org.apache.hadoop.fs.Path(d)
-            for st in path.getFileSystem(conf).listStatus(path):
-                name = st.getPath().getName()
-                if name in names:
-                    listing.append(f"{d}/{name}:{st.getLen()}:{st.getModificationTime()}")
-        if len(listing) != len(files):
-            listing = files + listing
-    except Exception:
-        listing = files
+    files = [unquote(f) for f in df.inputFiles()]
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    by_dir: dict[str, set[str]] = {}
+    for f in files:
+        folder, name = f.rsplit("/", 1)
+        by_dir.setdefault(folder, set()).add(name)
+    listing = []
+    for d, names in by_dir.items():
+        path = jvm.org.apache.hadoop.fs.Path(d)
+        for st in path.getFileSystem(conf).listStatus(path):
+            name = st.getPath().getName()
+            if name in names:
+                listing.append(f"{d}/{name}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(listing)).encode()).hexdigest()
 
 

@@ -32,11 +32,10 @@ PARTIAL_COLUMNS = ["role", "pos", "name", "n", "min", "max", "mean", "var"]
 
 def _source(spark: SparkSession, folder: str, schema, pattern: str | None, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(schema)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    # The pattern names tables, which are single files or folders of part files.
+    return r.parquet(f"{folder}/{pattern}" if pattern else folder)
 
 
 def start_standardize(

@@ -99,14 +99,12 @@ def start(
     """Start the stream over the Parquet log files in the folder ``source``.
 
     ``file_pattern`` (a glob such as ``train_log*.parquet``) restricts which
-    files of the folder belong to the log.
+    files, or folders of part files, belong to the log.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
+    lines = reader.parquet(f"{source}/{file_pattern}" if file_pattern else source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_once(spark, batch, out_dir, "batch", batch_id)
