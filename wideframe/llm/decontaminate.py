@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideframe.llm.common import full_text, indices, let, read_documents, saved
+from wideframe.session import join_small
 
 UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks years "
@@ -25,6 +26,7 @@ UNIT = rf"(?<=> ?)\b(?:{'|'.join(UNITS)})\b"
 # A capitalised word inside a sentence.
 NAME = r"\p{Lu}(?<=[\p{L}\p{N},;>] .)\p{Ll}++(?!\p{L})"
 TOKEN = r"<[^>]*+>|[a-z0-9\x{80}-\x{10FFFF}]++"
+MOST_IDS = 2_000_000  # document ids that may be broadcast; more are joined by a shuffle
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, settings:
     )
     found = saved(found, "benchmark-alignments")
 
-    held = documents.select("doc_id", "text").join(found.groupBy("doc_id").agg(F.collect_set(
-        F.struct("item_id", "shift")).alias("found")), "doc_id")
+    # Few documents have an alignment; only their texts should be shuffled.
+    hit = join_small(
+        documents.select("doc_id", "text"), found.select("doc_id").distinct(), "doc_id", "left_semi", limit=MOST_IDS
+    )
+    held = hit.join(found.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("found")), "doc_id")
     words = held.select("doc_id", "found", canonical_words(full_text(), True).alias("document"))
     aligned = words.select("doc_id", "document", F.explode("found").alias("f")).join(
         items.select(F.col("item_id").alias("item"), "question"), F.col("f.item_id") == F.col("item")
