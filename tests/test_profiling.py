@@ -18,6 +18,7 @@ from wideframe.sources import stats_store
     [
         (profiling.column_stats_job, profiling.COLUMN_STATS_SQL),
         (profiling.column_extremes_job, profiling.COLUMN_EXTREMES_SQL),
+        (profiling.input_drift_job, profiling.INPUT_DRIFT_SQL),
         (profiling.constant_columns_job, profiling.CONSTANT_COLUMNS_SQL),
         (profiling.missing_value_report_job, profiling.MISSING_VALUE_REPORT_SQL),
         (profiling.block_moments_job, profiling.BLOCK_MOMENTS_SQL),
@@ -101,6 +102,19 @@ def test_profile_reuses_complete_table(spark, small, tmp_path):
     spark.read.parquet(path).where("pos > 0").write.mode("overwrite").parquet(f"{tmp_path}/part.parquet")
     again = profiling.profile_samples_job(spark, small, f"{tmp_path}/part.parquet")
     assert again.count() == ATMOS.n_features + ATMOS.n_targets
+    # The fresh version beside it is found by the next call.
+    assert len(stats_store.versions(spark, f"{tmp_path}/part.parquet")) == 2
+    profiling.profile_samples_job(spark, small, f"{tmp_path}/part.parquet")
+    assert len(stats_store.versions(spark, f"{tmp_path}/part.parquet")) == 2
+
+
+def test_updated_statistics_are_what_readers_see(spark, medium, tmp_path):
+    rows = spark.read.parquet(f"{medium}/atmos_samples.parquet")
+    half = F.crc32("sample_id") % 2 == 0
+    path = f"{tmp_path}/stats.parquet"
+    stats_store.save_stats(st.column_stats(rows.where(half)), path)
+    profiling.add_blocks_to_stats(spark, path, rows.where(~half))
+    assert rows_close(spark_rows(stats_store.load_stats(spark, path)), spark_rows(st.column_stats(rows)))
 
 
 def test_scaling_statistics_are_reused_until_the_input_changes(spark, data_root, tmp_path):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.operators import vector_sum as vs
-from wideframe.operators.networks import array_matrix, list_column, params_frame
+from wideframe.operators.networks import array_matrix, list_column, params_frame, sliced
 
 def _identity(x: np.ndarray) -> np.ndarray:
     return x
@@ -38,23 +38,22 @@ def cross_products(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """``(A, B, n)`` with ``A = Z^T Z``, ``B = Z^T Y`` for ``Z = [1, expand(X)]``.
 
-    ``xy`` holds ``x`` and ``y`` arrays. ``max_partitions`` (default: the
-    session's default parallelism) caps the number of tasks that build a
-    partial, without a shuffle, so the partials shipped grow with the
-    cluster, not with the input. ``A`` is symmetric: each task ships its
-    upper triangle and ``B``, in fixed-size chunks.
+    ``xy`` holds ``x`` and ``y`` arrays. Every task builds a partial of its rows;
+    ``max_partitions`` merges tasks first, without a shuffle, for designs so
+    wide that the partials would outweigh the input. ``A`` is symmetric: each
+    task ships its upper triangle and ``B``, in fixed-size chunks that are
+    summed in two levels.
     """
-    # coalesce never adds partitions, so no count of the current ones is needed
-    # (which under adaptive execution would run the upstream stages an extra time).
-    cap = max_partitions or xy.sparkSession.sparkContext.defaultParallelism
-    src = xy.select("x", "y").coalesce(cap)
+    src = xy.select("x", "y")
+    if max_partitions:
+        src = src.coalesce(max_partitions)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         a = b = None
         n = 0
-        for rb in batches:
+        for rb in sliced(batches):
             xm = array_matrix(rb.column("x"), n_features)
             ym = array_matrix(rb.column("y"), n_targets)
             ok = ~(np.isnan(xm).any(axis=1) | np.isnan(ym).any(axis=1))
@@ -72,7 +71,7 @@ def cross_products(
         tid = TaskContext.get().partitionId() if TaskContext.get() else 0
         yield vs.partial_rows(np.concatenate([upper, b.reshape(-1)]), n, tid)
 
-    summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA), max_tasks=cap)
+    summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA), max_tasks=max_partitions)
     if summed is None:
         raise ValueError("no complete rows to fit")
     flat, n = summed
@@ -139,7 +138,7 @@ def predict(
     schema_in = x.select(*cols).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
+        for rb in sliced(batches):
             xm = array_matrix(rb.column("x"), n_features)
             ok = ~np.isnan(xm).any(axis=1)
             z = expand(np.where(ok[:, None], xm, 0.0)) @ w.T + c

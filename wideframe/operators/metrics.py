@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wideframe.functions.ranking import rank_rows, seeded_key
 from wideframe.functions.scaling import param_row, postprocess_targets, with_params
 from wideframe.layout import ATMOS, Layout
-from wideframe.session import join_small
+from wideframe.session import cut_lineage, join_small
 from wideframe.sources.tables import pack, string_array, valid
 
 
@@ -357,7 +357,8 @@ def mean_fallback(
     bounded by the layout and the model count; the predictions are never
     shuffled.
     """
-    mask = mask if mask is not None else weak_mask(joined, layout)
+    # The mask is read twice (measured, then joined) and costs a whole evaluation.
+    mask = mask if mask is not None else cut_lineage(weak_mask(joined, layout))
     means = param_row(stats).select("y_mean")
     p = join_small(preds.select("model_id", layout.id_col, "y_hat"), mask, "model_id", "left")
     p = with_params(p, means)

@@ -1,30 +1,31 @@
 """Scoring stored neural networks over a cluster.
 
 A model is a set of named, row-major tensors (``name, shape, values``) as
-stored in a parameter table. Its size is bounded by the architecture, not
-by the data, and is checked before it is shipped to the executors inside
-the scoring function. Rows are scored in Arrow batches with
-``mapInArrow``: each batch of standardized feature arrays becomes one
-matrix and every layer is one matrix operation, so the Python cost is per
-batch, not per row.
+stored in a parameter table. Its size is set by the architecture, not by
+the data; Spark ships it to the executors with the scoring function. Rows
+are scored in Arrow batches with ``mapInArrow``, :data:`SLICE_ROWS` at a
+time: a slice of standardized feature arrays becomes one matrix and every
+layer is one matrix operation, so the Python cost is per slice, not per
+row, and what the layers need does not grow with the batch.
 
 Architectures (names follow the stored parameter names):
 
 * ``mlp`` — ``layers.k`` in index order; a 2-D weight is a linear layer
   ``W v + b``, a 1-D weight a layer norm; a gap in the indices after a
   layer stands for a ReLU.
-* ``fastkan`` — per layer: layer norm, eight Gaussian bumps per value
-  (centres on [-2, 2]) through ``spline_linear`` (no bias), plus
-  ``base_linear`` of the SiLU of the layer input.
-* ``cnn`` — the 556 features arranged as 25 channels x 60 levels; two
-  kernel-3 convolutions with zero padding, ReLU then batch norm between
+* ``fastkan`` — per layer: layer norm, Gaussian bumps per value (centres
+  ``rbf.grid`` if stored, else eight on [-2, 2]) through ``spline_linear``
+  (no bias), plus, if stored, ``base_linear`` of the SiLU of the layer input.
+* ``cnn`` — the 556 features arranged as 25 channels x 60 levels; any
+  number of convolutions with zero padding, ReLU then batch norm between
   them; 6 profile channels flattened level-major plus 8 channels averaged
   over levels.
-* ``transformer`` — linear embedding, post-norm encoder layers (a
-  one-token sequence, so attention returns the projected value), final
-  layer norm, linear output.
+* ``transformer`` — linear embedding, post-norm encoder layers and, if
+  stored, decoder layers (a one-token sequence, so attention returns the
+  projected value), each stack with a final layer norm, linear output.
 
-A row with a missing feature gets a NULL output.
+A row with a missing feature gets a NULL output. Parameters that an
+architecture does not use are an error.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ from pyspark.sql import functions as F
 from wideframe.layout import ATMOS, Layout
 from wideframe.operators.reshape import rbf_grid
 
-# Largest model, in stored values, that is shipped to executors with the
-# scoring function (8 bytes each: 400 MB).
-MAX_MODEL_VALUES = 50_000_000
+SLICE_ROWS = 1024
+# Parameters that networks store but do not need for scoring.
+NOT_SCORED = "num_batches_tracked"
 LN_EPS = 1e-5
 BN_EPS = 1e-5
 
@@ -49,30 +50,27 @@ BN_EPS = 1e-5
 def load_models(model_params: DataFrame, model_ids) -> dict[str, tuple[str, dict[str, np.ndarray]]]:
     """``{model_id: (architecture, {name: tensor})}`` of the requested models.
 
-    One aggregate checks the sizes (each model and all together must stay
-    within :data:`MAX_MODEL_VALUES`) before one collect brings the tensors
-    to the driver. Repeated parameter rows of a model are copies.
+    Repeated parameter rows of a model are copies.
     """
     ids = list(dict.fromkeys(model_ids))
-    m = model_params.where(F.col("model_id").isin(ids))
-    sizes = {
-        r["model_id"]: int(r["v"])
-        for r in m.groupBy("model_id").agg(F.sum(F.size("values")).alias("v")).collect()
-    }
-    missing = [i for i in ids if i not in sizes]
+    table = (
+        model_params.where(F.col("model_id").isin(ids))
+        .select("model_id", "architecture", "name", "shape", F.col("values").cast("array<double>").alias("values"))
+        .toArrow()
+    )
+    out: dict[str, tuple[str, dict[str, np.ndarray]]] = {}
+    heads = table.drop_columns(["values"]).to_pylist()
+    for r, values in zip(heads, table.column("values")):
+        _, tensors = out.setdefault(r["model_id"], (r["architecture"], {}))
+        tensors[r["name"]] = values.values.to_numpy(zero_copy_only=False).reshape([int(d) for d in r["shape"]])
+    missing = [i for i in ids if i not in out]
     if missing:
         raise KeyError(f"no parameters stored for model {missing[0]!r}")
-    if sum(sizes.values()) > MAX_MODEL_VALUES:
-        raise ValueError(f"models {ids} hold {sum(sizes.values())} values, above {MAX_MODEL_VALUES}")
-    out: dict[str, tuple[str, dict[str, np.ndarray]]] = {}
-    for r in m.select("model_id", "architecture", "name", "shape", "values").collect():
-        arch, tensors = out.setdefault(r["model_id"], (r["architecture"], {}))
-        tensors[r["name"]] = np.asarray(r["values"], dtype=np.float64).reshape([int(d) for d in r["shape"]])
     return {i: out[i] for i in ids}
 
 
 def load_params(model_params: DataFrame, model_id: str) -> tuple[str, dict[str, np.ndarray]]:
-    """``(architecture, {name: tensor})`` of one stored model, after a size check."""
+    """``(architecture, {name: tensor})`` of one stored model."""
     return load_models(model_params, [model_id])[model_id]
 
 
@@ -137,10 +135,10 @@ def forward_mlp(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return v
 
 
-def rbf(u: np.ndarray) -> np.ndarray:
-    """``phi[:, 8 i + g] = exp(-((u_i - c_g) / h)^2)``."""
-    centres, h = rbf_grid()
-    c = np.asarray(centres)
+def rbf(u: np.ndarray, grid: np.ndarray | None = None) -> np.ndarray:
+    """``phi[:, G i + g] = exp(-((u_i - c_g) / h)^2)`` for ``G`` evenly spaced centres, ``h`` apart."""
+    c = np.asarray(rbf_grid()[0] if grid is None else grid)
+    h = (c[-1] - c[0]) / (len(c) - 1)
     phi = np.exp(-(((u[:, :, None] - c[None, None, :]) / h) ** 2))
     return phi.reshape(u.shape[0], -1)
 
@@ -150,9 +148,10 @@ def forward_kan(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     for k in _indexed_layers(p):
         pre = f"layers.{k}."
         u = layer_norm(v, p[pre + "layernorm.weight"], p[pre + "layernorm.bias"])
-        spline = rbf(u) @ p[pre + "spline_linear.weight"].T
-        base = linear(silu(v), p[pre + "base_linear.weight"], p.get(pre + "base_linear.bias"))
-        v = spline + base
+        out = rbf(u, p.get(pre + "rbf.grid")) @ p[pre + "spline_linear.weight"].T
+        if pre + "base_linear.weight" in p:
+            out = out + linear(silu(v), p[pre + "base_linear.weight"], p.get(pre + "base_linear.bias"))
+        v = out
     return v
 
 
@@ -178,33 +177,61 @@ def conv1d(v: np.ndarray, w: np.ndarray, b: np.ndarray | None) -> np.ndarray:
     return out + b[None, :, None] if b is not None else out
 
 
+BN_PARTS = ("running_mean", "running_var", "weight", "bias")
+
+
+def batch_norm(v: np.ndarray, mean: np.ndarray, var: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Scale and shift each channel of ``(n, C, L)`` by its stored statistics."""
+    mean, var, w, b = (a[None, :, None] for a in (mean, var, w, b))
+    return (v - mean) / np.sqrt(var + BN_EPS) * w + b
+
+
 def forward_cnn(p: dict[str, np.ndarray], x: np.ndarray, layout: Layout = ATMOS) -> np.ndarray:
     v = level_channels(x, layout)
-    v = conv1d(v, p["conv.0.weight"], p.get("conv.0.bias"))
-    v = np.maximum(v, 0.0)
-    v = (v - p["bn.0.running_mean"][None, :, None]) / np.sqrt(p["bn.0.running_var"][None, :, None] + BN_EPS)
-    v = v * p["bn.0.weight"][None, :, None] + p["bn.0.bias"][None, :, None]
-    v = conv1d(v, p["conv.1.weight"], p.get("conv.1.bias"))
+    idx = _indexed_layers(p, "conv.")
+    for k in idx:
+        v = conv1d(v, p[f"conv.{k}.weight"], p.get(f"conv.{k}.bias"))
+        if k != idx[-1]:
+            v = batch_norm(np.maximum(v, 0.0), *[p[f"bn.{k}.{n}"] for n in BN_PARTS])
     n_prof = len(layout.profiles("target"))
     prof = v[:, :n_prof, :].transpose(0, 2, 1).reshape(v.shape[0], -1)
     scal = v[:, n_prof:, :].mean(axis=2)
     return np.concatenate([prof, scal], axis=1)
 
 
+def _attend(p: dict[str, np.ndarray], pre: str, v: np.ndarray) -> np.ndarray:
+    """Attention to a single token: its projected value."""
+    d = v.shape[1]
+    w, b = p[pre + "in_proj_weight"], p[pre + "in_proj_bias"]
+    value = linear(v, w[2 * d :], b[2 * d :])
+    return linear(value, p[pre + "out_proj.weight"], p[pre + "out_proj.bias"])
+
+
+def _norm(p: dict[str, np.ndarray], name: str, v: np.ndarray) -> np.ndarray:
+    return layer_norm(v, p[name + ".weight"], p[name + ".bias"])
+
+
+def _transformer_stack(
+    p: dict[str, np.ndarray], stack: str, h: np.ndarray, memory: np.ndarray | None = None
+) -> np.ndarray:
+    """Post-norm layers of the encoder or, with the encoder's output as ``memory``, the decoder."""
+    for k in _indexed_layers(p, f"{stack}.layers."):
+        pre = f"{stack}.layers.{k}."
+        h = _norm(p, pre + "norm1", h + _attend(p, pre + "self_attn.", h))
+        last = "norm2"
+        if memory is not None:
+            h = _norm(p, pre + "norm2", h + _attend(p, pre + "multihead_attn.", memory))
+            last = "norm3"
+        inner = np.maximum(linear(h, p[pre + "linear1.weight"], p[pre + "linear1.bias"]), 0.0)
+        h = _norm(p, pre + last, h + linear(inner, p[pre + "linear2.weight"], p[pre + "linear2.bias"]))
+    return _norm(p, f"{stack}.norm", h) if f"{stack}.norm.weight" in p else h
+
+
 def forward_transformer(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    h = linear(x, p["embedding.weight"], p.get("embedding.bias"))
-    d = h.shape[1]
-    for k in _indexed_layers(p, "encoder.layers."):
-        pre = f"encoder.layers.{k}."
-        w_in, b_in = p[pre + "self_attn.in_proj_weight"], p[pre + "self_attn.in_proj_bias"]
-        value = linear(h, w_in[2 * d: 3 * d], b_in[2 * d: 3 * d])
-        sa = linear(value, p[pre + "self_attn.out_proj.weight"], p[pre + "self_attn.out_proj.bias"])
-        h = layer_norm(h + sa, p[pre + "norm1.weight"], p[pre + "norm1.bias"])
-        ff = linear(np.maximum(linear(h, p[pre + "linear1.weight"], p[pre + "linear1.bias"]), 0.0),
-                    p[pre + "linear2.weight"], p[pre + "linear2.bias"])
-        h = layer_norm(h + ff, p[pre + "norm2.weight"], p[pre + "norm2.bias"])
-    if "encoder.norm.weight" in p:
-        h = layer_norm(h, p["encoder.norm.weight"], p["encoder.norm.bias"])
+    embedded = linear(x, p["embedding.weight"], p.get("embedding.bias"))
+    h = _transformer_stack(p, "encoder", embedded)
+    if _indexed_layers(p, "decoder.layers."):
+        h = _transformer_stack(p, "decoder", embedded, memory=h)
     return linear(h, p["fc_out.weight"], p.get("fc_out.bias"))
 
 
@@ -216,10 +243,38 @@ FORWARD = {
 }
 
 
+class _Read(dict):
+    """Parameters that remember which of them were read."""
+
+    def __init__(self, params: dict[str, np.ndarray]):
+        super().__init__(params)
+        self.names: set[str] = set()
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        self.names.add(name)
+        return super().__getitem__(name)
+
+    def get(self, name: str, default: np.ndarray | None = None) -> np.ndarray | None:
+        return self[name] if name in self else default
+
+
 def forward(architecture: str, params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Outputs of a network for the rows of ``x``; parameters it has no use for are an error."""
     if architecture not in FORWARD:
         raise ValueError(f"unknown architecture {architecture!r}")
-    return FORWARD[architecture](params, x)
+    read = _Read(params)
+    out = FORWARD[architecture](read, x)
+    unused = sorted(n for n in params if n not in read.names and not n.endswith(NOT_SCORED))
+    if unused:
+        raise ValueError(f"{architecture} networks do not use {', '.join(unused)}")
+    return out
+
+
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most :data:`SLICE_ROWS`."""
+    for b in batches:
+        for start in range(0, b.num_rows, SLICE_ROWS):
+            yield b.slice(start, SLICE_ROWS)
 
 
 def array_matrix(col: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -257,13 +312,13 @@ def score(
 ) -> DataFrame:
     """``model_id, sample_id, z`` for every row of ``x`` (``sample_id, x``) and model.
 
-    All models are evaluated on each Arrow batch in one pass over the rows.
+    All models are evaluated on each slice of rows in one pass.
     """
     sid = id_col or layout.id_col
     width = layout.n_features
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in sliced(batches):
             xm = array_matrix(b.column("x"), width)
             ok = ~np.isnan(xm).any(axis=1)
             xz = np.where(ok[:, None], xm, 0.0)
@@ -289,7 +344,7 @@ def squared_error_sums(
     nf, nt = layout.n_features, layout.n_targets
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in sliced(batches):
             xm = array_matrix(b.column("x"), nf)
             ym = array_matrix(b.column("y"), nt)
             ok = ~(np.isnan(xm).any(axis=1) | np.isnan(ym).any(axis=1))

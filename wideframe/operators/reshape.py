@@ -64,7 +64,6 @@ def levels_to_targets(level_rows: DataFrame, layout: Layout = ATMOS, order: str
     """
     n_prof = len(layout.profiles("target"))
     n_chan = target_level_channels(layout)
-    L = layout.levels
     g = level_rows.groupBy(layout.id_col).agg(
         F.array_sort(
             F.collect_list(F.struct("level", F.array(*[F.col(f"c{c}") for c in range(n_chan)]).alias("v")))
@@ -72,9 +71,11 @@ def levels_to_targets(level_rows: DataFrame, layout: Layout = ATMOS, order: str
         *[F.avg(F.col(f"c{n_prof + k}")).alias(f"s{k}") for k in range(n_chan - n_prof)],
     )
     if order == "variable":
-        prof = F.expr(f"transform(sequence(0, {n_prof * L - 1}), i -> rows[i % {L}].v[i div {L}])")
+        # One-element array: binds the sorted rows once instead of sorting them for every profile.
+        by_profile = f"flatten(transform(sequence(0, {n_prof - 1}), p -> transform(r, x -> x.v[p])))"
+        prof = F.expr(f"transform(array(rows), r -> {by_profile})[0]")
     elif order == "level":
-        prof = F.expr(f"transform(sequence(0, {n_prof * L - 1}), i -> rows[i div {n_prof}].v[i % {n_prof}])")
+        prof = F.expr(f"flatten(transform(rows, x -> slice(x.v, 1, {n_prof})))")
     else:
         raise ValueError("order must be 'variable' or 'level'")
     scal = F.array(*[F.col(f"s{k}") for k in range(n_chan - n_prof)])

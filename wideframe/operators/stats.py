@@ -252,9 +252,9 @@ def merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def partial_stats(samples: DataFrame, layout: Layout = ATMOS) -> DataFrame:
+def partial_stats(samples: DataFrame, layout: Layout = ATMOS, dedup: bool = True) -> DataFrame:
     """``role, pos, name, n, min, max, mean, var`` over distinct samples: the mergeable state."""
-    s = column_stats(samples, layout)
+    s = column_stats(samples, layout, dedup)
     return s.select("role", "pos", "name", "n", "min", "max", "mean", "var")
 
 

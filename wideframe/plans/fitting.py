@@ -18,6 +18,7 @@ from wideframe.operators import sampling as sp
 from wideframe.operators.networks import params_frame, rbf
 from wideframe.plans.profiling import packed_distinct, sample_stats
 from wideframe.functions.scaling import param_row, preprocess
+from wideframe.operators.train_log import epoch_values
 from wideframe.session import cut_lineage, new_output_dir
 from wideframe.sources.tables import string_array
 
@@ -94,12 +95,10 @@ def fit_rbf_regressor_job(
     """Least squares on eight Gaussian bumps per standardized feature; training R² per target.
 
     The expanded design has ``8 p + 1`` columns, so each partial system is
-    large; ``max_partitions`` (default: the session's default parallelism)
-    caps how many tasks build one.
+    large; ``max_partitions`` (default: no limit) caps how many tasks build one.
     """
     xy = complete_standardized(spark, data_dir)
-    cap = max_partitions or spark.sparkContext.defaultParallelism
-    w, c, _ = _fit(xy, ridge, expand=rbf, max_partitions=cap)
+    w, c, _ = _fit(xy, ridge, expand=rbf, max_partitions=max_partitions)
     scored = ls.predict(xy, w, c, ATMOS.n_features, expand=rbf, keep=("sample_id", "y"))
     r2 = _per_target_r2(scored)
     return r2.select(F.col("pos").cast("int"), "name", F.col("r2").alias("train_r2"))
@@ -122,8 +121,9 @@ def train_network_gradient_job(
     reshuffled every epoch, validation batches are fixed and scored every
     third epoch. Hidden layers are Linear, LayerNorm, ReLU (as the stored
     ``mlp`` networks), 556-1024-512-368 by default. The log has the
-    training-log columns; the final weights are written as a parameter
-    table (model ``fit_mlp``, architecture ``mlp``) below ``out_dir``.
+    training-log columns; the means of every epoch (``epochs``) and the
+    final weights (``weights``, a parameter table with model ``fit_mlp``,
+    architecture ``mlp``) are written below ``out_dir``.
     """
     from datetime import datetime, timezone
 
@@ -160,4 +160,6 @@ def train_network_gradient_job(
         F.col("n").cast("bigint"), "loss", "r2", F.lit(stamp).cast("timestamp").alias("logged_at"),
     )
     log.write.parquet(f"{out}/log")
-    return spark.read.parquet(f"{out}/log")
+    log = spark.read.parquet(f"{out}/log")
+    epoch_values(log).write.parquet(f"{out}/epochs")
+    return log

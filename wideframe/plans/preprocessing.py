@@ -17,7 +17,7 @@ from wideframe.operators import reshape, weights
 from wideframe.operators import stats as st
 from wideframe.plans import sql_text as sql
 from wideframe.plans.profiling import _STATS_BODY, packed_distinct, sample_stats, samples
-from wideframe.sources.tables import load
+from wideframe.sources.tables import load, pack, read_table
 
 TEST_INPUTS = "test_inputs"
 TARGET_WEIGHTS = "target_weights"
@@ -72,6 +72,21 @@ def moisture_rule_override_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.moisture_rule(load(spark, data_dir, TEST_INPUTS), ATMOS)
 
 
+
+def delivered_values(spark: SparkSession, inputs_path: str, weights_path: str) -> DataFrame:
+    """Rows to score and their weights from files of any readable format, Arrow IPC included.
+
+    Returns ``source`` (``test_inputs`` or ``target_weights``), ``sample_id``
+    and ``values``, the features or weights in documented order, one row per
+    row of either input.
+    """
+
+    def rows(path: str, source: str, names: list[str]) -> DataFrame:
+        return read_table(spark, path).select(F.lit(source).alias("source"), "sample_id", pack(names).alias("values"))
+
+    return rows(inputs_path, "test_inputs", ATMOS.features).unionAll(rows(weights_path, "target_weights", ATMOS.targets))
+
+
 def validate_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems of the weight table: missing, orphan, repeated, conflicting rows, NULL cells."""
     return weights.validate_weights(

@@ -15,7 +15,7 @@ from wideframe.operators import stats as st
 from wideframe.plans import sql_text as sql
 from wideframe.session import join_small, new_output_dir, work_dir
 from wideframe.sources import stats_store
-from wideframe.sources.tables import load, packed_samples
+from wideframe.sources.tables import load, pack, packed_samples, valid
 
 SAMPLES = "atmos_samples"
 
@@ -89,7 +89,8 @@ def profile_samples_job(
     The table lives at ``stats_path`` (default: the path in the shared work
     folder keyed by the input files, which the scaling jobs reuse too). A
     saved table is reused only if it covers every variable and was computed
-    from the same input files; otherwise a fresh one is written beside it.
+    from the same input files; otherwise a fresh version is written beside
+    it, which later calls find.
     """
     if stats_path:
         return stats_store.get_or_compute_stats(spark, samples(spark, data_dir), stats_path, ATMOS)
@@ -133,19 +134,56 @@ def new_blocks_update(
 def add_blocks_to_stats(
     spark: SparkSession, stored_path: str, new_rows: DataFrame, layout=ATMOS, out_path: str | None = None
 ) -> DataFrame:
-    """Merge new blocks into the statistics stored at ``stored_path``; write the result anew.
+    """Merge new blocks into the statistics stored at ``stored_path``.
 
-    The updated table goes to ``out_path`` (default: a fresh folder in the
-    shared work folder); the stored table is left as it is, so a failed
-    update never loses it and the next update starts from the new path.
+    The result becomes the newest version of that table, which the next
+    update and :func:`stats_store.load_stats` read (or goes to ``out_path``).
+    Older versions stay, so a failed update never loses them.
     """
-    stored = spark.read.parquet(stored_path)
+    stored = spark.read.parquet(stats_store.versions(spark, stored_path)[0])
     updated = new_blocks_update(stored, new_rows, layout)
-    out = out_path or new_output_dir(spark, "stats_update") + "/stats.parquet"
-    updated.coalesce(1).write.parquet(out)
+    out = out_path or stats_store.new_version(spark, stored_path)
+    stats_store.save_stats(st.complete_stats(updated), out)
     return spark.read.parquet(out).select("role", "pos", "name", "n", "min", "max", "mean", "var")
 
 
+def input_drift(train_stats: DataFrame, inputs: DataFrame, layout=ATMOS) -> DataFrame:
+    """How far the rows to score lie from the training samples, per feature.
+
+    Returns ``pos, name, n_train, n_test`` (valid values), ``n_missing``,
+    ``n_outside`` (valid values beyond the training extremes, NULL without
+    training values) and ``mean_shift`` (difference of the means in training
+    standard deviations, NULL for a constant feature or without values). One
+    scan; the extremes travel as one row, so nothing but counts is shuffled.
+    """
+    train = train_stats.where("role = 'feature'")
+    # One row per feature: its size is fixed by the layout.
+    limits = F.broadcast(train.select("pos", "name", "n", "min", "max", "mean", "std"))
+    arrays = inputs.select(pack(layout.features).alias("x"))
+    values = arrays.select(F.posexplode("x").alias("pos", "v")).withColumn("v", valid(F.col("v")))
+    outside = (F.col("v") < F.col("min")) | (F.col("v") > F.col("max"))
+    seen = values.join(limits.select("pos", "min", "max"), "pos").groupBy("pos").agg(
+        F.count("v").alias("n_test"),
+        F.count_if(F.col("v").isNull()).alias("n_missing"),
+        F.count_if(outside).alias("n_outside"),
+        F.avg("v").alias("test_mean"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_test", "n_missing")]
+    return limits.join(seen, "pos", "left").select(
+        F.col("pos").cast("int").alias("pos"),
+        "name",
+        F.col("n").alias("n_train"),
+        *counts,
+        F.when(F.col("n") > 0, F.coalesce("n_outside", F.lit(0))).alias("n_outside"),
+        F.when(F.col("min") < F.col("max"), (F.col("test_mean") - F.col("mean")) / F.col("std")).alias("mean_shift"),
+    )
+
+
+def input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the rows to score from the distinct training samples."""
+    return input_drift(sample_stats(spark, data_dir), load(spark, data_dir, "test_inputs"))
+
+
 def rows_of_blocks(df: DataFrame, block_ids: DataFrame, layout=ATMOS) -> DataFrame:
     """Rows of ``df`` whose block is listed in ``block_ids`` (a one-column table)."""
     return join_small(df, block_ids, layout.block_col, "left_semi")
@@ -185,6 +223,20 @@ FROM f
 """
 
 _ALL_CELLS = sql.cells("atmos_samples", [])
+INPUT_DRIFT_SQL = _STATS_BODY + f"""
+, t AS (
+  SELECT name, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM test_inputs UNPIVOT INCLUDE NULLS (value FOR name IN ({sql.quoted(ATMOS.features)}))
+)
+SELECT f.pos::INTEGER AS pos, f.name, f.n AS n_train, count(v)::BIGINT AS n_test,
+       (count(*) - count(v))::BIGINT AS n_missing,
+       CASE WHEN f.n > 0 THEN count(*) FILTER (WHERE v < f.min OR v > f.max)::BIGINT END AS n_outside,
+       CASE WHEN f.min < f.max THEN (avg(v) - f.mean) / f.std END AS mean_shift
+FROM f JOIN t ON t.name = f.name
+WHERE f.role = 'feature'
+GROUP BY f.pos, f.name, f.n, f.min, f.max, f.mean, f.std
+"""
+
 COLUMN_EXTREMES_SQL = f"""
 SELECT vars.role, vars.pos::INTEGER AS pos, vars.name, min(v) AS min, max(v) AS max,
        max(v) - min(v) AS range

@@ -2,9 +2,9 @@
 
 The pipeline, in order:
 
-1. calibration: a seeded draw of 16,348 training samples with replacement
-   is scored; targets the model predicts worse than their mean there are
-   weak;
+1. calibration: all training samples are scored (or, on request, a seeded
+   draw of them with replacement); targets the model predicts worse than
+   their mean there are weak;
 2. the rows to score are standardized and scored, and the predictions are
    mapped back to physical units (constant targets return as their
    constant);
@@ -35,7 +35,7 @@ TARGET_WEIGHTS = "target_weights"
 MODEL_PARAMS = "model_params"
 
 
-def calibration_rows(spark, data_dir, n: int = 16348, seed: int = 2024) -> DataFrame:
+def calibration_draw(spark, data_dir, n: int, seed: int = 2024) -> DataFrame:
     """``draw, x, y`` of a seeded draw of ``n`` training samples with replacement.
 
     Only the drawn samples are packed and de-duplicated (a semi join with
@@ -53,9 +53,12 @@ def calibration_rows(spark, data_dir, n: int = 16348, seed: int = 2024) -> DataF
     return cut_lineage(rows.repartition(spark.sparkContext.defaultParallelism, "draw"))
 
 
-def calibration_mask(spark, data_dir, model, stats, n: int = 16348, seed: int = 2024) -> DataFrame:
-    """``model_id, weak`` from a seeded bootstrap of the training samples."""
-    rows = calibration_rows(spark, data_dir, n, seed).withColumnRenamed("draw", "sample_id")
+def calibration_mask(spark, data_dir, model, stats, n: int | None = None, seed: int = 2024) -> DataFrame:
+    """``model_id, weak`` from all distinct training samples, or from a seeded draw of ``n``."""
+    if n is None:
+        rows = packed_samples(samples(spark, data_dir), ATMOS)
+    else:
+        rows = calibration_draw(spark, data_dir, n, seed).withColumnRenamed("draw", "sample_id")
     x = preprocess(rows.select("sample_id", "x"), param_row(stats), arrays=("x",))
     raw = mt.inverse_scale(nn.score(x, model, ATMOS), stats)
     joined = raw.withColumnRenamed("y", "y_hat").join(rows.select("sample_id", "y"), "sample_id")
@@ -68,14 +71,18 @@ def publish_predictions_job(
     model_id: str = "mlp_b",
     out_path: str | None = None,
     on_missing_weights: str = "unweighted",
+    calibration: int | None = None,
     seed: int = 2024,
 ) -> DataFrame:
-    """Run the publishing pipeline for one stored model and return the written table."""
+    """Run the publishing pipeline for one stored model and return the written table.
+
+    ``calibration`` draws so many training samples to judge weak targets by; by default all count.
+    """
     stats = sample_stats(spark, data_dir)
     model = nn.load_models(load(spark, data_dir, MODEL_PARAMS), [model_id])
-    # The mask is one small row per model but costs a draw, a scoring pass and
+    # The mask is one small row per model but costs a scoring pass and
     # an aggregation; it is read twice (measured, then joined), so compute it once.
-    mask = cut_lineage(calibration_mask(spark, data_dir, model, stats, seed=seed))
+    mask = cut_lineage(calibration_mask(spark, data_dir, model, stats, calibration, seed))
     raw_inputs = load(spark, data_dir, TEST_INPUTS)
     x = preprocess(packed_samples(raw_inputs, ATMOS, targets=False, distinct=False), param_row(stats), arrays=("x",))
     pred = mt.inverse_scale(nn.score(x, model, ATMOS), stats)

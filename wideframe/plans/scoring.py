@@ -2,7 +2,7 @@
 
 Features are standardized with the statistics of the distinct training
 samples; the networks return standardized targets. Models are loaded once
-on the driver (bounded by their size, which is checked) and shipped inside
+on the driver (their size is set by the architecture) and shipped inside
 the scoring function; the rows are scored in Arrow batches on executors.
 """
 

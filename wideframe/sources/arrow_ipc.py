@@ -1,10 +1,11 @@
 """Arrow IPC (``.arrow`` / ``.feather``) files as a Spark data source.
 
 Spark has no built-in reader for Arrow IPC files, so this registers one
-with PySpark's Python data source API. Each input partition is one record
-batch of one file, so a large file is read by many tasks in parallel and
-no task holds more than a batch. Batches reach Spark as Arrow data, with
-no per-row conversion.
+with PySpark's Python data source API. Each input partition is one file,
+read batch by batch, so no task holds more than a batch and planning lists
+the folder but opens only one file, for the schema. Columns are taken by
+name, whatever their order in a file. Batches reach Spark as Arrow data,
+with no per-row conversion.
 
 Options: ``path`` (a file or a folder of such files; local or a URI).
 """
@@ -52,22 +53,18 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(fs.open_input_file(p))
 
 
-class _Batch(InputPartition):
-    def __init__(self, path: str, index: int):
-        super().__init__((path, index))
-        self.path = path
-        self.index = index
-
-
 class _Reader(DataSourceReader):
-    def __init__(self, files: list[str]):
+    def __init__(self, files: list[str], columns: list[str]):
         self.files = files
+        self.columns = columns
 
-    def partitions(self) -> list[_Batch]:
-        return [_Batch(f, i) for f in self.files for i in range(_open(f).num_record_batches)]
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(f) for f in self.files]
 
-    def read(self, partition: _Batch) -> Iterator[pa.RecordBatch]:
-        yield _open(partition.path).get_batch(partition.index)
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        file = _open(partition.value)
+        for i in range(file.num_record_batches):
+            yield file.get_batch(i).select(self.columns)
 
 
 class ArrowIpcSource(DataSource):
@@ -79,7 +76,7 @@ class ArrowIpcSource(DataSource):
         return from_arrow_schema(_open(_files(self.options["path"])[0]).schema)
 
     def reader(self, schema) -> _Reader:
-        return _Reader(_files(self.options["path"]))
+        return _Reader(_files(self.options["path"]), schema.names)
 
 
 def register_arrow_source(spark: SparkSession) -> None:

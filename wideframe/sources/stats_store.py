@@ -12,6 +12,8 @@ Two on-disk shapes exist:
 from __future__ import annotations
 
 import hashlib
+import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,19 +66,46 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def load_stats(spark: SparkSession, path: str) -> DataFrame:
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The table at ``path`` and the later versions written beside it, newest first.
+
+    A version is named ``<path stem>-<unique id>.parquet`` and counts once
+    its files are committed.
+    """
     _require_parquet(path)
-    return spark.read.parquet(path).select(*STATS_COLUMNS)
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = base.getParent()
+    if not fs.exists(folder):
+        return []
+    name = re.compile(re.escape(base.getName()[: -len(".parquet")]) + r"(-[0-9a-f]{32})?\.parquet")
+    found = [s for s in fs.listStatus(folder) if name.fullmatch(s.getPath().getName())]
+    written = [
+        s for s in found if s.isFile() or any(f.getPath().getName().startswith("part-") for f in fs.listStatus(s.getPath()))
+    ]
+    newest = sorted(written, key=lambda s: (s.getModificationTime(), s.getPath().getName()), reverse=True)
+    return [s.getPath().toString() for s in newest]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """Where the next table of ``path`` goes: there if nothing is, else beside it."""
+    _require_parquet(path)
+    if not _path_exists(spark, path):
+        return path
+    return f"{path.rstrip('/')[: -len('.parquet')]}-{uuid.uuid4().hex}.parquet"
+
+
+def load_stats(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the statistics stored at ``path``."""
+    found = versions(spark, path)
+    if not found:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(found[0]).select(*STATS_COLUMNS)
 
 
 def stats_complete(spark: SparkSession, path: str, source: str, layout: Layout = ATMOS) -> bool:
     """True when ``path`` holds one row per variable of ``layout`` computed from ``source``."""
-    if not _path_exists(spark, path):
-        return False
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return False
+    df = spark.read.parquet(path)
     if "source" not in df.columns:
         return False
     row = df.agg(
@@ -94,21 +123,17 @@ def get_or_compute_stats(
 ) -> DataFrame:
     """Statistics of ``samples``, reusing a complete saved table for the same input.
 
-    Computes them (one scan) when the table at ``path`` is missing,
-    incomplete or was computed from other input files. A missing table is
-    written at ``path``; an existing one is never replaced or removed, so
-    the fresh table goes beside it (``<path stem>-<unique id>.parquet``).
+    Computes them (one scan) when no version of the table at ``path`` is
+    complete and computed from these input files. Existing versions are never
+    replaced or removed; the fresh table is a new one (see :func:`versions`).
     """
-    _require_parquet(path)
     source = source or input_fingerprint(samples)
-    if stats_complete(spark, path, source, layout):
-        return load_stats(spark, path)
-    if _path_exists(spark, path):
-        import uuid
-
-        path = f"{path.rstrip('/')[: -len('.parquet')]}-{uuid.uuid4().hex}.parquet"
-    save_stats(column_stats(samples, layout), path, source)
-    return load_stats(spark, path)
+    for version in versions(spark, path):
+        if stats_complete(spark, version, source, layout):
+            return spark.read.parquet(version).select(*STATS_COLUMNS)
+    fresh = new_version(spark, path)
+    save_stats(column_stats(samples, layout), fresh, source)
+    return spark.read.parquet(fresh).select(*STATS_COLUMNS)
 
 
 def to_wide(stats: DataFrame, role: str, layout: Layout = ATMOS) -> DataFrame:

@@ -86,7 +86,7 @@ def start_profile(
     packed = packed_samples(rows, layout, distinct=False).dropDuplicates([layout.id_col])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = st.partial_stats(batch, layout)
+        fresh = st.partial_stats(batch, layout, dedup=False)
         old = _latest_version(spark, out_dir, batch_id)
         merged = fresh if old is None else st.merge_stats(old.select(*PARTIAL_COLUMNS), fresh)
         write_once(spark, merged.select(*PARTIAL_COLUMNS).coalesce(1), out_dir, "v", batch_id)
