@@ -133,6 +133,14 @@ def test_passages_of_earlier_documents_go(docs):
         assert (got[i]["n_words"], got[i]["kept_text"]) == (len(words), kept)
 
 
+def test_a_common_passage_in_many_documents_removes_nothing(spark):
+    # Made-up words: 49 common ones, one short of a repeat, among words that no other document has.
+    common = F.lit(" ".join(WORDS[:49]))
+    own = [F.concat_ws(" ", F.transform(F.sequence(F.lit(a), F.lit(a + 39)), lambda k: F.concat_ws("x", "id", k))) for a in (0, 40)]
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", own[0], common, own[1]).alias("text"))
+    assert substring_dedup.remove_repeats(docs).where("n_removed > 0").count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = [None, "", "x" * 99, "x" * 99, "é" * 60, "é" * 60, "<p>\r\n\r\n</p>" * 20, "é" * 60]
     pages = spark.createDataFrame([(9 - i, "http://a\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -2,16 +2,20 @@
 
 The edges of a token De Bruijn graph are the runs of ``WINDOW`` consecutive
 words. Neighbouring edges of one document that share their smallest inner
-k-mer are stored as one path (the usual super-k-mer compaction), so a text of
-n words becomes about n / 18 rows instead of n. Paths meet by that k-mer; an
-edge is repeated when an earlier document has it on a path of the same k-mer.
-Repeated edges that follow each other are joined into spans of source
-coordinates, and a join by document removes the words they cover.
+k-mer form one path (the usual super-k-mer compaction), so a text of n words
+becomes about n / 18 rows instead of n. A path whose words also stand in an
+earlier document is repeated as a whole. Where a k-mer has paths of different
+words, the first document of each such path lists its single edges, and these
+are compared with each other. Words are compared by 128-bit BLAKE2 digests of
+the words themselves; k-mer hashes only say what to compare. All groups are
+plain minima, which tasks combine before the shuffle, so a passage or k-mer
+that stands in very many documents fills no task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -64,87 +68,96 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return result
 
 
-def paths(text: str, window: int = WINDOW, inner: int = INNER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compacted paths of a text: their k-mers, the first edge of each, and a 32-bit hash of every edge."""
-    words = word_hashes(text.encode())
+def paths(text: bytes, window: int = WINDOW, inner: int = INNER) -> tuple[np.ndarray, np.ndarray]:
+    """Compacted paths of a text: their k-mers, and the first edge of each with the number of edges at the end."""
+    words = word_hashes(text)
     n = len(words) - window + 1
     if n < 1:
-        none = np.zeros(0, dtype=np.uint64)
-        return none, none.astype(np.int64), none.astype(np.uint32)
+        return np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
     at = np.arange(len(words) - inner + 1)
-    kmers = _range_hashes(words, at, at + inner)
-    least = _sliding_min(kmers, window - inner + 1)
-    at = np.arange(n)
-    edges = (_range_hashes(words, at, at + window) >> np.uint64(32)).astype(np.uint32)
+    least = _sliding_min(_range_hashes(words, at, at + inner), window - inner + 1)
     first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    return least[first], first, edges
+    return least[first].view(np.int64), np.concatenate((first, [n]))
+
+
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Digest of the words ``start .. end-1`` for each pair, whatever space stands between them."""
+    words = text.split()
+    joined = b" ".join(words)
+    at = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)))
+    return [
+        blake2b(joined[a:b], digest_size=16).digest() for a, b in zip(at[starts].tolist(), (at[ends] - 1).tolist())
+    ]
 
 
 def _path_rows(documents: DataFrame, window: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
-            for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                kmers, first, edges = paths(text.as_py(), window)
-                if not len(kmers):
-                    continue
-                offsets = np.concatenate((first, [len(edges)])).astype(np.int32) * 4
-                packed = pa.Array.from_buffers(
-                    pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(edges)]
-                )
+            for doc_id, value in zip(b["doc_id"].to_pylist(), b["text"]):
+                text = value.as_py().encode()
+                kmers, first = paths(text, window)
+                if len(kmers):
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(kmers),
+                            pa.array(_digests(text, first[:-1], first[1:] + window - 1), pa.binary()),
+                            pa.array(np.full(len(kmers), doc_id, dtype=np.int64)),
+                            pa.array(first[:-1].astype(np.int32)),
+                            pa.array(first[1:].astype(np.int32)),
+                        ],
+                        names=["kmer", "digest", "doc_id", "start", "end"],
+                    )
+
+    return documents.mapInArrow(batches, "kmer long, digest binary, doc_id long, start int, end int")
+
+
+def _edge_rows(documents: DataFrame, window: int) -> DataFrame:
+    """Every single edge on the paths of the k-mers in ``kmers``."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in rows:
+            for doc_id, value, wanted in zip(b["doc_id"].to_pylist(), b["text"], b["kmers"]):
+                text = value.as_py().encode()
+                kmers, first = paths(text, window)
+                chosen = np.isin(kmers, wanted.values.to_numpy(zero_copy_only=False))
+                start = np.flatnonzero(np.repeat(chosen, np.diff(first)))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(kmers.view(np.int64)),
-                        pa.array(np.full(len(first), doc_id, dtype=np.int64)),
-                        pa.array(first.astype(np.int32)),
-                        packed,
+                        pa.array(_digests(text, start, start + window), pa.binary()),
+                        pa.array(np.full(len(start), doc_id, dtype=np.int64)),
+                        pa.array(start.astype(np.int32)),
+                        pa.array((start + 1).astype(np.int32)),
                     ],
-                    names=["kmer", "doc_id", "first", "edges"],
+                    names=["digest", "doc_id", "start", "end"],
                 )
 
-    return documents.mapInArrow(batches, "kmer long, doc_id long, first int, edges binary")
+    return documents.mapInArrow(batches, "digest binary, doc_id long, start int, end int")
 
 
-def _repeated_spans(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of edges that an earlier document has; rows come sorted by k-mer and document.
-
-    Remembers the edges of one k-mer only.
-    """
-    kmer, doc, seen, fresh = None, None, set(), set()
-    for b in rows:
-        out: list[tuple[int, int, int]] = []
-        edges_of = b["edges"]
-        for i, (k, d, first) in enumerate(zip(*(b[c].to_pylist() for c in ("kmer", "doc_id", "first")))):
-            if k != kmer:
-                kmer, doc, seen, fresh = k, d, set(), set()
-            elif d != doc:
-                seen |= fresh
-                doc, fresh = d, set()
-            edges = np.frombuffer(edges_of[i].as_buffer(), dtype=np.uint32).tolist()
-            if seen:
-                start = None
-                for j, e in enumerate(edges):
-                    if e in seen:
-                        start = j if start is None else start
-                    elif start is not None:
-                        out.append((d, first + start, first + j))
-                        start = None
-                if start is not None:
-                    out.append((d, first + start, first + len(edges)))
-            fresh.update(edges)
-        if out:
-            ids, starts, ends = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                names=["doc_id", "start", "end"],
-            )
+def _later(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans of ``rows`` whose key has an earlier document in ``firsts``."""
+    shared = firsts.where("first_doc < last_doc").select(*keys, "first_doc")
+    return rows.join(shared, keys).where("doc_id > first_doc").select("doc_id", "start", "end")
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans ``(doc_id, start, end)`` of edges that also start in a document with a smaller id."""
-    found = _path_rows(documents, window)
-    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = found.repartition(n, "kmer").sortWithinPartitions("kmer", "doc_id")
-    return together.mapInArrow(_repeated_spans, "doc_id long, start int, end int")
+    ends = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    found = saved(_path_rows(documents, window), "text-paths")
+    variants = saved(found.groupBy("kmer", "digest").agg(*ends), "path-variants")
+    # Later copies of a path are repeated as a whole, so only its first document needs a closer look.
+    mixed = saved(
+        variants.groupBy("kmer").agg(F.min("first_doc").alias("a"), F.max("first_doc").alias("b")).where("a < b").select("kmer"),
+        "mixed-kmers",
+    )
+    closer = (
+        variants.join(mixed, "kmer", "left_semi")
+        .groupBy(F.col("first_doc").alias("doc_id"))
+        .agg(F.collect_set("kmer").alias("kmers"))
+    )
+    edges = saved(_edge_rows(documents.join(closer, "doc_id"), window), "text-edges")
+    edge_firsts = saved(edges.groupBy("digest").agg(*ends).where("first_doc < last_doc"), "repeated-edges")
+    return _later(found, variants, ["kmer", "digest"]).union(_later(edges, edge_firsts, ["digest"]))
 
 
 def _remove(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
