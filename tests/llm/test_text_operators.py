@@ -216,6 +216,19 @@ def test_questions_are_found_with_other_numbers(spark):
     assert got[1]["n_changed"] == 0 < got[2]["n_changed"]
 
 
+def test_questions_are_found_with_words_put_in_or_replaced(spark):
+    # Made-up questions and edited copies of them.
+    question = "A train leaves the old station at 9 and runs 120 km to Hilltown, where Anna waits for hours in the rain."
+    inserted = question.replace("and runs", "and then quickly runs")
+    longer_name = question.replace("where Anna", "where Anna Maria Berta")
+    replaced = question.replace("old", "new").replace("runs", "goes").replace("rain", "snow")
+    bench = spark.createDataFrame([(7, question), (8, "How many moons does the planet have?")], "item_id long, text string")
+    rows = [(10 * k + j, prose(k, j) + " " + x) for k, x in enumerate((inserted, longer_name, replaced)) for j in range(1, 7)]
+    rows += [(90, "so how many moons does the planet have then"), (91, "how many moons does the sun have then")]
+    got = decontaminate.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(d, 7) for d, _ in rows[:-2]} | {(90, 8)}
+
+
 def test_personal_data(docs):
     got = by_id(pii.personal_data_report(docs))
     assert len(got) == len(TEXTS)

@@ -2,9 +2,10 @@
 
 Texts are brought into a canonical form: numbers, units and names become
 typed placeholders. Windows of canonical words are hash-joined with those of
-the benchmark. A hit counts when the windows of one alignment cover most of
-the question and its slots are filled consistently: equal values in the
-question stand for equal values in the document.
+the benchmark. A hit counts when an alignment and those near it, which words
+put in or left out give rise to, cover most of the question and its slots are
+filled consistently: equal values in the question stand for equal values in
+the document.
 """
 
 from __future__ import annotations
@@ -33,31 +34,36 @@ MOST_IDS = 2_000_000  # document ids that may be broadcast; more are joined by a
 class Settings:
     """``window`` words per hashed window; a hit needs ``coverage`` of a question's words in place.
 
-    Questions of fewer than ``2 * window - 1`` words are too short to tell
-    from ordinary text and are not searched.
+    Questions of fewer than ``2 * window - 1`` words must stand in a document
+    as a whole. Around each alignment, others up to ``drift`` words away count too.
     """
 
     window: int = 6
     coverage: float = 0.6
+    drift: int = 8
 
 
 def canonical_words(text: Column, with_values: bool = False) -> Column:
-    """Lower-case words with typed placeholders, which keep what they replace if ``with_values``."""
+    """Lower-case words with typed placeholders, which keep what they replace if ``with_values``.
+
+    Neighbouring placeholders of one type become one, so a name may have any number of words.
+    """
     value = "$0" if with_values else ""
     plain = F.replace(text, F.lit("<"), F.lit(" "))
     numbers = F.regexp_replace(plain, NUMBER, f"<#{value}>")
     units = F.when(F.contains(numbers, F.lit("<#")), F.regexp_replace(numbers, UNIT, f"<~{value}>")).otherwise(numbers)
     names = F.regexp_replace(units, NAME, f"<@{value}>")
-    return F.regexp_extract_all(F.lower(names), F.lit(TOKEN), F.lit(0))
+    inner, space = ("[^<>]{0,99}", " ") if with_values else ("", "")
+    between = "|".join(rf"(?<=<{t}{inner}>)[^<>\p{{L}}\p{{N}}]{{1,3}}<{t}" for t in "#~@")
+    merged = F.regexp_replace(names, f">(?:{between})", space)
+    return F.regexp_extract_all(F.lower(merged), F.lit(TOKEN), F.lit(0))
 
 
-def _hashes(words: Column, size: int, step: int) -> Column:
-    """``(at, h)``: start and hash of every ``step``-th window of ``size`` words."""
+def _hashes(words: Column, size: int) -> Column:
+    """``(at, h)``: start and hash of every window of ``size`` words."""
     return F.transform(
-        indices(F.floor((F.size(words) - size) / step).cast("int") + 1),
-        lambda i: F.struct(
-            (i * step).alias("at"), F.xxhash64(*[F.get(words, i * step + k) for k in range(size)]).alias("h")
-        ),
+        indices(F.size(words) - size + 1),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(words, i + k) for k in range(size)]).alias("h")),
     )
 
 
@@ -74,28 +80,69 @@ def _consistent(pairs: Column) -> Column:
     )
 
 
+def _aligned_pairs(question: Column, document: Column, shifts: Column) -> Column:
+    """Question words ``q`` and the document words ``d`` they stand for, at most one each.
+
+    Any equal word counts at the first shift; at the others only runs of three
+    or more do, as single common words meet by chance.
+    """
+
+    def runs(same: Column) -> Column:
+        def at(i: Column) -> Column:
+            return F.coalesce(F.get(same, i), F.lit(False))
+
+        def strength(x: Column, i: Column) -> Column:
+            run = (at(i - 2) & at(i - 1)) | (at(i - 1) & at(i + 1)) | (at(i + 1) & at(i + 2))
+            return F.when(~F.coalesce(x, F.lit(False)), 0).when(run, 2).otherwise(1)
+
+        return F.transform(same, strength)
+
+    def pairs(found: Column) -> Column:
+        def pair(q: Column, i: Column) -> Column:
+            place = F.array_position(F.transform(found, lambda f: F.get(f, i)), 2).cast("int") - 1
+            d = let(place, lambda k: F.when(k >= 0, F.get(document, i + F.get(shifts, k))).when(
+                F.get(F.get(found, F.lit(0)), i) == 1, F.get(document, i + F.get(shifts, F.lit(0)))))
+            return F.struct(q.alias("q"), d.alias("d"))
+
+        return F.filter(F.transform(question, pair), lambda p: p["d"].isNotNull())
+
+    found = F.transform(
+        shifts,
+        lambda s: let(F.transform(question, lambda q, i: _kind(q) == _kind(F.get(document, i + s))), runs),
+    )
+    return let(found, pairs)
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Pairs of document and benchmark question that it holds, whole or with other slot values.
 
-    Documents are cut into windows side by side, questions into windows at
-    every word, so a passage of ``2 * window - 1`` words has a window in
-    common with its question wherever it stands. Each alignment found is then
-    compared word by word. Returns ``doc_id, item_id, coverage, n_changed``
-    (slots with another value), one row per pair. Null and empty texts hold
-    nothing and are not found; ids are taken to be distinct.
+    Documents and questions are cut into windows at every word; short
+    questions are one window. Each alignment found is then compared word by
+    word, together with those near it. Returns ``doc_id, item_id, coverage,
+    n_changed`` (slots with another value), one row per pair. Null and empty
+    texts hold nothing and are not found; ids are taken to be distinct.
     """
     size = settings.window
     items = benchmark.select(
         "item_id", canonical_words(full_text()).alias("w"), canonical_words(full_text(), True).alias("question")
-    ).where(F.size("w") >= 2 * size - 1)
-    windows = items.select("item_id", F.explode(let(F.col("w"), lambda w: _hashes(w, size, 1))).alias("x"))
-    questions = windows.select("item_id", F.col("x.at").alias("q_at"), "x.h")
+    ).where(F.size("w") > 0)
+    n = F.size("w")
+    short = sorted(r["n"] for r in items.where(n < 2 * size - 1).select(n.alias("n")).distinct().collect())
+    hashes = F.when(n >= 2 * size - 1, _hashes(F.col("w"), size))
+    for k in short:
+        hashes = hashes.when(n == k, _hashes(F.col("w"), k))
+    questions = items.select("item_id", F.explode(hashes).alias("x")).select(
+        "item_id", F.col("x.at").alias("q_at"), "x.h"
+    )
+    windows = documents.select(
+        "doc_id",
+        F.explode(
+            let(canonical_words(full_text()), lambda w: F.concat(*[_hashes(w, k) for k in sorted({size, *short})]))
+        ).alias("x"),
+    ).select("doc_id", "x.*")
+    # The benchmark's windows are few beside those of the documents, which should not be shuffled.
     found = (
-        documents.select(
-            "doc_id", F.explode(let(canonical_words(full_text()), lambda w: _hashes(w, size, size))).alias("x")
-        )
-        .select("doc_id", "x.*")
-        .join(questions, "h")
+        join_small(windows, questions, "h", limit=MOST_IDS)
         .select("doc_id", "item_id", (F.col("at") - F.col("q_at")).alias("shift"))
         .distinct()
     )
@@ -105,17 +152,27 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, settings:
     hit = join_small(
         documents.select("doc_id", "text"), found.select("doc_id").distinct(), "doc_id", "left_semi", limit=MOST_IDS
     )
-    held = hit.join(found.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift")).alias("found")), "doc_id")
+    shifts = found.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
+    held = hit.join(shifts.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shifts")).alias("found")), "doc_id")
     words = held.select("doc_id", "found", canonical_words(full_text(), True).alias("document"))
-    aligned = words.select("doc_id", "document", F.explode("found").alias("f")).join(
-        items.select(F.col("item_id").alias("item"), "question"), F.col("f.item_id") == F.col("item")
+    aligned = (
+        words.select("doc_id", "document", F.explode("found").alias("f"))
+        .select("doc_id", "document", F.col("f.item_id").alias("item"), F.col("f.shifts").alias("others"))
+        .join(items.select(F.col("item_id").alias("item"), "question"), "item")
+        .select("*", F.explode("others").alias("shift"))
+    )
+    n, drift = F.size("question"), settings.drift
+    others = F.filter(F.col("others"), lambda s: F.abs(s - F.col("shift")) <= n)
+    beside = F.sequence(F.col("shift") - drift, F.col("shift") + drift)
+    near = F.when(n < 2 * size - 1, F.array("shift")).otherwise(
+        F.array_distinct(F.concat(F.array("shift"), others, beside))
+    )
+    matched = aligned.select(
+        "doc_id",
+        F.col("item").alias("item_id"),
+        n.alias("n"),
+        let(near, lambda s: _aligned_pairs(F.col("question"), F.col("document"), s)).alias("pairs"),
     )
-    pairs = F.transform("question", lambda q, i: F.struct(
-        q.alias("q"),
-        F.when(i + F.col("f.shift") >= 0, F.get("document", i + F.col("f.shift"))).alias("d"),
-    ))
-    matched = aligned.select("doc_id", F.col("item").alias("item_id"), F.size("question").alias("n"), let(
-        pairs, lambda p: F.filter(p, lambda x: _kind(x["q"]) == _kind(x["d"]))).alias("pairs"))
     slots = matched.select(
         "doc_id",
         "item_id",
