@@ -102,6 +102,18 @@ def test_license_phrases_are_all_found(docs):
     assert got[10]["base_labels"] == "apache,gpl,mit"
 
 
+def test_notices_get_the_licence_they_name(spark):
+    notices = {
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl",
+        "Licensed under the Apache License, Version 2.0": "apache",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = by_id(license_scan.scan_licenses(docs))
+    assert [got[i]["labels"] for i in range(len(notices))] == list(notices.values())
+
+
 def test_near_duplicates_match_all_pairs(docs):
     got = by_id(simhash.near_duplicates(docs))
     prints = {i: simhash.fingerprint(t) for i, t in enumerate(TEXTS)}

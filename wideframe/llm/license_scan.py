@@ -28,13 +28,16 @@ class Template:
     """A notice to look for.
 
     A ``phrase`` must stand word for word; other templates match blocks that
-    hold at least ``containment`` of their distinct words.
+    hold at least ``containment`` of their distinct words and, as notices of
+    different licences share most words, the licence's ``name``: a pattern
+    for the block's lower-case words, joined by single spaces.
     """
 
     label: str
     text: str
     containment: float = 0.8
     phrase: bool = False
+    name: str = ""
 
     def words(self) -> list[str]:
         return re.findall(r"[a-z0-9]+", self.text.lower())
@@ -45,12 +48,16 @@ TEMPLATES = (
     Template("apache", "apache license", 1.0, True),
     Template("gpl", "general public license", 1.0, True),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Template("apache", "Licensed under the Apache License, Version 2.0"),
-    Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    Template("apache", "Licensed under the Apache License, Version 2.0", name=r"\bapache\b"),
+    Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+             name=r"\bgeneral public license\b|\bgnu\b"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template("mpl", "subject to the terms of the Mozilla Public License, v. 2.0", name=r"\bmozilla\b"),
+    Template("mpl", "Licensed under the Mozilla Public License, Version 2.0", name=r"\bmozilla\b"),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", name=r"\bby nc\b"),
+    Template("cc-by", "Licensed under CC BY 4.0", name=r"\bcc by [0-9]"),
+    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License",
+             name=r"\battribution (?:[0-9]|international|license)"),
 )
 
 
@@ -75,16 +82,16 @@ def _template_rows(spark: SparkSession, templates: tuple[Template, ...], order:
         tokens = sorted(set(t.words()), key=order.__getitem__)
         need = math.ceil(t.containment * len(tokens) - 1e-9)
         for p, token in enumerate(tokens[: len(tokens) - need + 1]):
-            rows.append((t.label, t.phrase, t.words(), tokens, need, p, token))
+            rows.append((t.label, t.phrase, t.name, t.words(), tokens, need, p, token))
     return spark.createDataFrame(
         rows,
-        "label string, phrase boolean, template_words array<string>, template_tokens array<string>, "
+        "label string, phrase boolean, name string, template_words array<string>, template_tokens array<string>, "
         "need int, p int, token string",
     )
 
 
 def matching_blocks(documents: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
-    """Every pair of text block and template that meets the template's containment.
+    """Every pair of text block and template that meets the template's containment and holds its name.
 
     Blocks overlap so far that any passage up to one and a half times the
     longest template lies in one of them. Returns ``doc_id, start`` (of the
@@ -120,7 +127,8 @@ def matching_blocks(documents: DataFrame, templates: tuple[Template, ...] = TEMP
     )
     common = F.size(F.array_intersect("tokens", "template_tokens"))
     first = F.array_position("tokens", F.element_at(F.array_intersect("template_tokens", "tokens"), 1)) - 1
-    return candidates.where((common >= F.col("need")) & (F.col("q") == first)).select(
+    named = (F.col("name") == "") | F.rlike(F.array_join("block", " "), F.col("name"))
+    return candidates.where((common >= F.col("need")) & (F.col("q") == first)).where(named).select(
         "doc_id",
         "start",
         F.lit(stride).alias("stride"),
