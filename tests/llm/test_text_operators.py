@@ -228,6 +228,14 @@ def test_questions_are_found_with_other_numbers(spark):
     assert got[1]["n_changed"] == 0 < got[2]["n_changed"]
 
 
+def test_different_values_of_a_question_may_become_equal(spark):
+    question = "In the basket there lie 3 apples beside 5 pears, so how much fruit does the basket hold?"
+    same = question.replace("3", "4").replace("5", "4")
+    docs = spark.createDataFrame([(1, "So. " + same)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert by_id(decontaminate.contaminated_documents(docs, bench))[1]["n_changed"] == 2
+
+
 def test_questions_are_found_with_words_put_in_or_replaced(spark):
     # Made-up questions and edited copies of them.
     question = "A train leaves the old station at 9 and runs 120 km to Hilltown, where Anna waits for hours in the rain."

@@ -73,11 +73,8 @@ def _kind(word: Column) -> Column:
 
 
 def _consistent(pairs: Column) -> Column:
-    """Do slot values ``(q, d)`` map one to one?"""
-    n = F.size(F.array_distinct(pairs))
-    return (F.size(F.array_distinct(F.transform(pairs, lambda p: p["q"]))) == n) & (
-        F.size(F.array_distinct(F.transform(pairs, lambda p: p["d"]))) == n
-    )
+    """Do equal question values ``q`` stand for equal document values ``d``? Different ones may become equal."""
+    return F.size(F.array_distinct(F.transform(pairs, lambda p: p["q"]))) == F.size(F.array_distinct(pairs))
 
 
 def _aligned_pairs(question: Column, document: Column, shifts: Column) -> Column:
