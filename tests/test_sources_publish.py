@@ -64,3 +64,18 @@ def test_apply_weights_by_id(spark):
     bad = w.unionByName(spark.createDataFrame([("a", *([3.0] * len(names)))], schema))
     with pytest.raises(ValueError):
         pb.apply_weights(preds, bad)
+
+
+def test_large_arrow_files_are_read_in_parts(tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    from wideframe.sources import arrow_ipc
+
+    table = pa.table({"x": list(range(1000))})
+    with pa.ipc.new_file(str(tmp_path / "t.arrow"), table.schema) as out:
+        out.write_table(table, max_chunksize=90)
+    monkeypatch.setattr(arrow_ipc, "PART_BYTES", 2000)
+    reader = arrow_ipc.ArrowIpcSource({"path": str(tmp_path)}).reader(arrow_ipc.from_arrow_schema(table.schema))
+    parts = [[x for b in reader.read(p) for x in b["x"].to_pylist()] for p in reader.partitions()]
+    assert len(parts) > 1 and max(map(len, parts)) < 500
+    assert sorted(sum(parts, [])) == list(range(1000))

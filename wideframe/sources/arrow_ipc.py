@@ -1,9 +1,10 @@
 """Arrow IPC (``.arrow`` / ``.feather``) files as a Spark data source.
 
 Spark has no built-in reader for Arrow IPC files, so this registers one
-with PySpark's Python data source API. Each input partition is one file,
-read batch by batch, so no task holds more than a batch and planning lists
-the folder but opens only one file, for the schema. Columns are taken by
+with PySpark's Python data source API. A file has one input partition per
+``PART_BYTES`` of its size; the k-th of n reads every n-th record batch, so no
+task holds more than a batch, large files are read by many tasks, and planning
+lists the folder but opens only one file, for the schema. Columns are taken by
 name, whatever their order in a file. Batches reach Spark as Arrow data,
 with no per-row conversion.
 
@@ -22,6 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 
 FORMAT = "arrow_ipc"
+PART_BYTES = 128 * 1024 * 1024
 
 
 _SUFFIXES = (".arrow", ".feather", ".ipc")
@@ -32,20 +34,21 @@ def _fs(path: str):
     return pafs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path))
 
 
-def _files(path: str) -> list[str]:
+def _files(path: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the file or of all such files in the folder."""
     fs, p = _fs(path)
     info = fs.get_file_info(p)
     if info.type == pafs.FileType.Directory:
         sel = pafs.FileSelector(p, recursive=False)
-        found = sorted(i.path for i in fs.get_file_info(sel) if i.path.endswith(_SUFFIXES))
+        found = sorted((i.path, i.size) for i in fs.get_file_info(sel) if i.path.endswith(_SUFFIXES))
     elif info.type == pafs.FileType.File:
-        found = [p]
+        found = [(p, info.size)]
     else:
         found = []
     if not found:
         raise FileNotFoundError(path)
     prefix = path.split("://", 1)[0] + "://" if "://" in path else ""
-    return [prefix + f if prefix and "://" not in f else f for f in found]
+    return [(prefix + f if prefix and "://" not in f else f, size) for f, size in found]
 
 
 def _open(path: str) -> pa.ipc.RecordBatchFileReader:
@@ -54,16 +57,18 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, files: list[str], columns: list[str]):
+    def __init__(self, files: list[tuple[str, int]], columns: list[str]):
         self.files = files
         self.columns = columns
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(f) for f in self.files]
+        parts = [(f, max(1, -(-size // PART_BYTES))) for f, size in self.files]
+        return [InputPartition((f, k, n)) for f, n in parts for k in range(n)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        file = _open(partition.value)
-        for i in range(file.num_record_batches):
+        path, k, n = partition.value
+        file = _open(path)
+        for i in range(k, file.num_record_batches, n):
             yield file.get_batch(i).select(self.columns)
 
 
@@ -73,7 +78,7 @@ class ArrowIpcSource(DataSource):
         return FORMAT
 
     def schema(self):
-        return from_arrow_schema(_open(_files(self.options["path"])[0]).schema)
+        return from_arrow_schema(_open(_files(self.options["path"])[0][0]).schema)
 
     def reader(self, schema) -> _Reader:
         return _Reader(_files(self.options["path"]), schema.names)
