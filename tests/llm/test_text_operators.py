@@ -262,7 +262,7 @@ def test_personal_data(docs):
 def test_mix_meets_budget_and_repeats(spark):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    settings = mixing.Settings(budget=1.5, max_repeats=3.0, max_entropy=1.0)
+    settings = mixing.Settings(budget=1.5, max_repeats=3.0, target_entropy=1.0)
     mix = mixing.mix_sources(docs, settings)
     used = {r["source"]: r["n"] for r in mix.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
     assert abs(sum(used.values()) - 60_000) <= 40

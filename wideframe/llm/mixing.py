@@ -1,71 +1,102 @@
 """Mix sources to target weights under a token budget.
 
 Each source's share of all tokens is raised to one exponent and normalised.
-Exponent 1 keeps the shares, 0 makes them equal; bisection finds the smallest
-one at which no source has to repeat more often than allowed and the mix is
-at most as even as wanted. A source then gives whole passes over its documents
-and a last, partial pass: its documents lie in blocks, blocks come in random
-order, and the pass stops at the document that uses up the budget.
+Exponent 1 keeps the shares, smaller ones even them out, larger ones favour
+large sources. Bisection finds the exponent at which the mix has the wanted
+entropy, or the one nearest to it at which no source repeats more often than
+allowed. A source then gives whole passes over its documents and a last,
+partial pass: its documents lie in blocks, blocks come in random order, and
+the pass stops at the document that uses up the budget.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wideframe.llm.common import WORD, full_text, read_documents, saved
+from wideframe.session import join_small
 
-BISECTIONS = 50
+# Each round of the search tries so many exponents in one pass over the sources.
+TRIALS = 32
+ROUNDS = 7
+FIRST_TRIALS = [0.0, *(2.0**i for i in range(-6, 21))]
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``budget`` is a share of all tokens; ``max_entropy`` a share of the largest possible entropy."""
+    """``budget`` is a share of all tokens; ``target_entropy`` a share of the largest possible entropy."""
 
     budget: float = 1.0
     max_repeats: float = 4.0
-    max_entropy: float = 0.95
+    target_entropy: float = 0.95
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.budget > self.max_repeats:
+            raise ValueError(f"a budget of {self.budget} passes needs max_repeats of at least as much")
 
-def _weights(shares: Column, exponent: Column) -> Column:
-    powers = F.transform(shares, lambda s: F.pow(s, exponent))
-    return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, x: a + x))
+
+def _mixes(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:
+    """Entropy of the mix, and the largest weight per share, at each exponent.
+
+    ``shares`` holds ``x``, the logarithm of a source's share over the largest
+    one. Both follow from two sums over the sources, so these stay apart.
+    """
+    powers = [F.exp(F.col("x") * e) for e in exponents]
+    sums = shares.agg(
+        F.max("share"), F.min("x"), *[F.sum(p) for p in powers], *[F.sum(p * F.col("x")) for p in powers]
+    ).first()
+    largest, least_x, n = sums[0], sums[1], len(exponents)
+    found = []
+    for k, e in enumerate(exponents):
+        total, weighted = sums[2 + k], sums[2 + n + k]
+        most = max(1.0, math.exp(min((e - 1) * least_x, 700.0)))
+        found.append((math.log(total) - e * weighted / total, most / (total * largest)))
+    return found
+
+
+def _first_fit(shares: DataFrame, trials: list[float], fits: Callable[[float, float], bool]) -> float | None:
+    """The first exponent in the range of ``trials`` from which on the mix fits."""
+    for _ in range(ROUNDS):
+        k = next((i for i, mix in enumerate(_mixes(shares, trials)) if fits(*mix)), None)
+        if k is None or k == 0:
+            return None if k is None else trials[0]
+        low, high = trials[k - 1], trials[k]
+        trials = [low + (high - low) * i / TRIALS for i in range(TRIALS + 1)]
+    return trials[-1]
 
 
 def source_weights(sizes: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """``source, tokens, exponent, weight`` from ``sizes(source, tokens)``, one row per source.
+    """``source, tokens, total, exponent, weight`` from ``sizes(source, tokens)``, one row per source.
 
-    All sources meet in one row; a corpus has few of them. Sources without
-    tokens are left out.
+    Sources without tokens are left out. Where no exponent gives the target
+    entropy, as between sources of one size, the shares stay as they are.
     """
-    listed = sizes.where("tokens > 0").agg(
-        F.sort_array(F.collect_list(F.struct("source", "tokens"))).alias("sources"), F.sum("tokens").alias("total")
+    sizes = sizes.where("tokens > 0")
+    total, largest, n = sizes.agg(F.sum("tokens"), F.max("tokens"), F.count("*")).first()
+    shares = sizes.select(
+        "source", "tokens", F.lit(total).alias("total"), (F.col("tokens") / F.lit(total)).alias("share"),
+        F.ln(F.col("tokens") / F.lit(largest)).alias("x"),
     )
-    shares = listed.withColumn("shares", F.transform("sources", lambda s: s["tokens"] / F.col("total")))
-
-    def too_flat(exponent: Column) -> Column:
-        w = _weights(F.col("shares"), exponent)
-        entropy = -F.aggregate(w, F.lit(0.0), lambda a, x: a + x * F.ln(x))
-        repeats = F.array_max(F.zip_with(w, "shares", lambda x, s: x * settings.budget / s))
-        most = settings.max_entropy * F.ln(F.size("shares"))
-        return (repeats > settings.max_repeats) | (entropy > most + 1e-12)
-
-    def halve(acc: Column, _: Column) -> Column:
-        middle = (acc["low"] + acc["high"]) / 2
-        return F.when(too_flat(middle), F.struct(middle.alias("low"), acc["high"].alias("high"))).otherwise(
-            F.struct(acc["low"].alias("low"), middle.alias("high"))
-        )
-
-    start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
-    steps = F.sequence(F.lit(1), F.lit(BISECTIONS))
-    found = shares.withColumn("exponent", F.aggregate(steps, start, halve, lambda acc: acc["high"]))
-    weighted = found.withColumn("weights", _weights(F.col("shares"), F.col("exponent")))
-    return weighted.select("total", "exponent", F.explode(F.arrays_zip("sources", "weights")).alias("x")).select(
-        "x.sources.source", "x.sources.tokens", "total", "exponent", F.col("x.weights").alias("weight")
+    exponent = 1.0
+    if n > 1:
+        target = settings.target_entropy * math.log(n) + 1e-12
+        exponent = _first_fit(shares, FIRST_TRIALS, lambda entropy, _: entropy <= target)
+        exponent = 1.0 if exponent is None else exponent
+        if _mixes(shares, [exponent])[0][1] * settings.budget > settings.max_repeats:
+            toward = [exponent + (1.0 - exponent) * i / TRIALS for i in range(TRIALS + 1)]
+            limit = settings.max_repeats * (1 + 1e-9)
+            exponent = _first_fit(shares, toward, lambda _, repeats: repeats * settings.budget <= limit)
+    power = F.exp(F.col("x") * exponent)
+    norm = shares.agg(F.sum(power)).first()[0]
+    return shares.select(
+        "source", "tokens", "total", F.lit(exponent).alias("exponent"), (power / F.lit(norm)).alias("weight")
     )
 
 
@@ -76,7 +107,8 @@ def mix_sources(documents: DataFrame, settings: Settings = Settings()) -> DataFr
     [0, 1): reading the rows by ``place`` gives every stretch of the mix the
     target weights. Tokens are words. Null sources form one source; documents
     without words take no budget and come once per whole pass, sources without
-    any words are left out. An empty table gives no rows. Repeated rows are documents of their own.
+    any words are left out. An empty table gives no rows. Repeated rows and
+    rows without id are documents of their own.
 
     Per source and block, and then within the one block where the budget ends,
     running sums find the last document. The number of blocks grows with the
@@ -88,8 +120,8 @@ def mix_sources(documents: DataFrame, settings: Settings = Settings()) -> DataFr
         "doc_id",
         F.coalesce("source", F.lit("")).alias("source"),
         F.regexp_count(full_text(), F.lit(WORD)).cast("long").alias("n_tokens"),
-        F.xxhash64("doc_id", seed).alias("h"),
-    )
+        F.monotonically_increasing_id().alias("row"),
+    ).withColumn("h", F.xxhash64(F.coalesce("doc_id", "row"), seed))
     docs = saved(docs, "mix-documents")
     per_source = docs.groupBy("source").agg(
         F.sum("n_tokens").alias("tokens"), F.ceil(F.sqrt(F.count("*"))).alias("n_blocks")
@@ -106,7 +138,7 @@ def mix_sources(documents: DataFrame, settings: Settings = Settings()) -> DataFr
         ),
         "mix-plan",
     )
-    placed = docs.join(plan, "source").withColumn("block", F.xxhash64(F.pmod("h", "n_blocks"), "source", seed))
+    placed = join_small(docs, plan, "source").withColumn("block", F.xxhash64(F.pmod("h", "n_blocks"), "source", seed))
 
     in_order = Window.partitionBy("source").orderBy("block")
     blocks = placed.groupBy("source", "block", "left").agg(F.sum("n_tokens").alias("tokens"))
@@ -115,25 +147,27 @@ def mix_sources(documents: DataFrame, settings: Settings = Settings()) -> DataFr
         .where((F.col("before") < F.col("left")) & (F.col("before") + F.col("tokens") >= F.col("left")))
         .select("source", F.col("block").alias("last_block"), "before")
     )
-    within = Window.partitionBy("source").orderBy("h", "doc_id")
+    last_blocks = saved(last_blocks, "mix-last-blocks")
+    within = Window.partitionBy("source").orderBy("h", "row")
     last = (
-        placed.join(last_blocks, "source")
+        join_small(placed, last_blocks, "source")
         .where("block = last_block")
         .withColumn("used", F.col("before") + F.sum("n_tokens").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("used") <= F.col("left"))
         .groupBy("source")
-        .agg(F.max("h").alias("last_h"))
+        .agg(F.max(F.struct("h", "row")).alias("last_row"))
     )
     ends = last_blocks.drop("before").join(last, "source", "left")
     partial = (F.col("block") < F.col("last_block")) | (
-        (F.col("block") == F.col("last_block")) & (F.col("h") <= F.col("last_h"))
+        (F.col("block") == F.col("last_block")) & (F.struct("h", "row") <= F.col("last_row"))
     )
     times = F.col("passes") + F.when(partial, 1).otherwise(0)
-    used = placed.join(ends, "source", "left").withColumn("times", times).where("times > 0")
+    ends = saved(ends, "mix-ends")
+    used = join_small(placed, ends, "source", "left").withColumn("times", times).where("times > 0")
     rows = used.select("*", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("pass"))
     # Passes follow each other; within one, blocks and their documents come in random order.
     parts = F.lit(1 << 20)
-    in_pass = (F.pmod(F.xxhash64("block", "pass"), parts) + F.pmod(F.xxhash64("h", "pass"), parts) / parts) / parts
+    in_pass = (F.pmod(F.xxhash64("block", "pass"), parts) + F.pmod(F.xxhash64("h", "row", "pass"), parts) / parts) / parts
     length = F.least(F.lit(1.0), F.col("rounds") - F.col("pass"))
     place = (F.col("pass") + in_pass * length) / F.col("rounds")
     return rows.select("doc_id", "source", "n_tokens", "pass", place.alias("place"))

@@ -8,27 +8,30 @@ is a Spark conditional expression that people can read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideframe.llm.common import read_documents, saved
-from wideframe.llm.text_stats import text_stats
+from wideframe.llm.common import full_text, let, read_documents, saved
+from wideframe.llm.text_stats import count_in, counted, text_stats
+from wideframe.session import join_small
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
+# What rules may ask about: a count, as it is or per unit of another one.
 FEATURES = {
-    "n_words": "CAST(n_words AS DOUBLE)",
-    "mean_word_chars": "word_chars / greatest(n_words, 1)",
-    "symbol_share": "n_symbols / greatest(word_chars, 1)",
-    "upper_share": "n_upper / greatest(word_chars, 1)",
-    "digit_share": "n_digits / greatest(word_chars, 1)",
-    "exclamation_share": "n_exclamations / greatest(word_chars, 1)",
-    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "n_words": ("n_words", None),
+    "mean_word_chars": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "upper_share": ("n_upper", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "exclamation_share": ("n_exclamations", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
 }
 
 
@@ -56,8 +59,8 @@ class Condition:
     threshold: float
     above: bool
 
-    def column(self) -> Column:
-        f = F.col(self.feature)
+    def column(self, value: Callable[[str], Column] = F.col) -> Column:
+        f = value(self.feature)
         return f >= self.threshold if self.above else f < self.threshold
 
     def __str__(self) -> str:
@@ -67,13 +70,23 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def with_features(stats: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of the rules, from the counts of ``text_stats``."""
-    return stats.select("doc_id", *[F.expr(f"CAST({e} AS DOUBLE)").alias(n) for n, e in FEATURES.items()])
+def features(count: Callable[[str], Column]) -> Column:
+    """The features of the rules, from the counts of a text."""
 
+    def feature(name: str, per: str | None) -> Column:
+        value = count(name).cast("double")
+        return value / F.greatest(count(per), F.lit(1)) if per else value
 
-def _all(rule: Rule) -> Column:
-    return reduce(Column.__and__, [c.column() for c in rule], F.lit(True))
+    return F.struct(*[feature(*parts).alias(n) for n, parts in FEATURES.items()])
+
+
+def fails_limits(count: Callable[[str], Column]) -> Column:
+    """Is a text too short, or does too much of it repeat itself?"""
+    return (count("n_words") < MIN_WORDS) | (100 * count("n_repeat_words") > MAX_REPEAT_PERCENT * count("n_words"))
+
+
+def _all(rule: Rule, value: Callable[[str], Column] = F.col) -> Column:
+    return reduce(Column.__and__, [c.column(value) for c in rule], F.lit(True))
 
 
 def _histogram(rows: DataFrame, thresholds: dict[str, list[float]]) -> dict[tuple[str, int], tuple[int, int]]:
@@ -121,18 +134,22 @@ def _prune(rule: Rule, held_back: DataFrame) -> tuple[Rule, int, int]:
     return parts[k], row[k], row[len(parts) + k]
 
 
-def learn_rules(features: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> list[Rule]:
+def learn_rules(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> list[Rule]:
     """Learn rejecting rules from ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
-    Rows without a feature row or label are left out. No labels, or none that
-    are bad, give no rules.
+    Only labelled documents that keep the fixed limits count, as rules judge
+    no others. No labels, or none that are bad, give no rules.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     n = known.count()
     if n > settings.max_labelled:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * settings.max_labelled / n))
+    texts = join_small(documents.select("doc_id", "text"), known, "doc_id", limit=2 * settings.max_labelled)
+    stats = text_stats(texts.select(F.struct("doc_id", "bad").alias("doc_id"), "text"))
     rows = saved(
-        known.join(features, "doc_id").withColumn("held_back", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0),
+        stats.where(~fails_limits(F.col))
+        .select("doc_id.*", features(F.col).alias("f"))
+        .select("bad", "f.*", (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0).alias("held_back")),
         "quality-labelled",
     )
     quantiles = [i / settings.thresholds for i in range(1, settings.thresholds)]
@@ -161,11 +178,11 @@ def learn_rules(features: DataFrame, labels: DataFrame, settings: Settings = Set
     return rules
 
 
-def verdict(rules: list[Rule]) -> Column:
+def verdict(rules: list[Rule], value: Callable[[str], Column] = F.col) -> Column:
     """The text of the first rule that rejects a row, or null."""
     result = F.lit(None).cast("string")
     for rule in reversed(rules):
-        result = F.when(_all(rule), F.lit(" and ".join(map(str, rule)))).otherwise(result)
+        result = F.when(_all(rule, value), F.lit(" and ".join(map(str, rule)))).otherwise(result)
     return result
 
 
@@ -178,21 +195,32 @@ def judge_documents(documents: DataFrame, labels: DataFrame, settings: Settings
     its words in repeated five-word windows; null and empty texts fail. An
     empty table gives an empty result.
     """
-    stats = saved(text_stats(documents), "text-stats")
-    rules = learn_rules(with_features(stats), labels, settings)
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    )
-    features = [F.expr(f"CAST({e} AS DOUBLE)").alias(f"f_{n}") for n, e in FEATURES.items()]
-    named = stats.select("*", *features).select(
+    rules = learn_rules(documents, labels, settings)
+    judged = text_stats(documents).select(
         F.struct("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").alias("s"),
-        failed.alias("base_failed"),
-        *[F.col(f"f_{n}").alias(n) for n in FEATURES],
+        fails_limits(F.col).alias("base_failed"),
+        let(features(F.col), lambda f: verdict(rules, f.getField)).alias("rule"),
     )
-    judged = named.select("s", "base_failed", verdict(rules).alias("rule"))
     return judged.select("s.*", "base_failed", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge_documents` keeps, with all their columns.
+
+    The verdict is one expression over the text, so texts are judged and
+    handed on in the scan that reads them.
+    """
+    rules = learn_rules(documents, labels, settings)
+
+    def is_good(counts: Column) -> Column:
+        def count(name: str) -> Column:
+            return count_in(counts, name)
+
+        return ~fails_limits(count) & let(features(count), lambda f: verdict(rules, f.getField)).isNull()
+
+    return documents.where(let(counted(full_text()), is_good))
+
+
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by rules learned from the quality labels."""
     return judge_documents(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))

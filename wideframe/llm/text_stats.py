@@ -19,18 +19,19 @@ NOT_COUNTED = r"[^#*$%&|<>!0-9\p{Lu}]++"
 POSITION_BITS = 30
 # Up to so many repeated windows, looking each one up is faster than a second sort.
 LOOKUP_LIMIT = 32
-COUNTS = (
-    "n_chars",
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_upper",
-    "n_digits",
-    "n_exclamations",
-    "n_lines",
-    "n_dup_lines",
-    "n_repeat_words",
-)
+# Every count and the part of the text it is taken from.
+COUNTS = {
+    "n_chars": "text",
+    "n_words": "words",
+    "word_chars": "words",
+    "n_symbols": "characters",
+    "n_upper": "characters",
+    "n_digits": "characters",
+    "n_exclamations": "characters",
+    "n_lines": "lines",
+    "n_dup_lines": "lines",
+    "n_repeat_words": "words",
+}
 
 
 def _covered_words(starts: Column, size: int) -> Column:
@@ -88,15 +89,8 @@ def repeated_words(w: Column, size: int = REPEAT_WINDOW) -> Column:
     return let(hashes, of_hashes)
 
 
-def text_stats(documents: DataFrame) -> DataFrame:
-    """Statistics of every whole text, one row per row of ``documents``.
-
-    Returns ``doc_id`` and the counts ``n_chars, n_words, word_chars,
-    n_symbols, n_upper, n_digits, n_exclamations, n_lines, n_dup_lines,
-    n_repeat_words``. Lines are counted when they hold a word; a duplicate
-    line equals an earlier one. Null texts count as empty: all zero.
-    """
-    text = F.col("text")
+def counted(text: Column) -> Column:
+    """All counts of a text as one nested value; :func:`count_in` reads them."""
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.rlike(line, F.lit(WORD)))
 
     def of_characters(c: Column) -> Column:
@@ -119,12 +113,26 @@ def text_stats(documents: DataFrame) -> DataFrame:
             repeated_words(w).alias("n_repeat_words"),
         )
 
-    parts = documents.select("doc_id", full_text().alias("text")).select(
-        "doc_id",
-        F.length(text).alias("n_chars"),
-        let(F.regexp_replace(text, NOT_COUNTED, ""), of_characters).alias("c"),
-        let(lines, of_lines).alias("l"),
-        let(words(text), of_words).alias("w"),
+    return F.struct(
+        F.struct(F.length(text).alias("n_chars")).alias("text"),
+        let(F.regexp_replace(text, NOT_COUNTED, ""), of_characters).alias("characters"),
+        let(lines, of_lines).alias("lines"),
+        let(words(text), of_words).alias("words"),
     )
-    flat = parts.select("doc_id", "n_chars", "w.*", "c.*", "l.*")
-    return flat.select("doc_id", *[F.col(n).cast("long").alias(n) for n in COUNTS])
+
+
+def count_in(counts: Column, name: str) -> Column:
+    """One of ``COUNTS`` from the value of :func:`counted`."""
+    return counts[COUNTS[name]][name].cast("long")
+
+
+def text_stats(documents: DataFrame) -> DataFrame:
+    """Statistics of every whole text, one row per row of ``documents``.
+
+    Returns ``doc_id`` and the counts ``n_chars, n_words, word_chars,
+    n_symbols, n_upper, n_digits, n_exclamations, n_lines, n_dup_lines,
+    n_repeat_words``. Lines are counted when they hold a word; a duplicate
+    line equals an earlier one. Null texts count as empty: all zero.
+    """
+    counts = documents.select("doc_id", full_text().alias("text")).select("doc_id", counted(F.col("text")).alias("counts"))
+    return counts.select("doc_id", *[count_in(F.col("counts"), n).alias(n) for n in COUNTS])
