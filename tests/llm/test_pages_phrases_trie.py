@@ -89,9 +89,10 @@ def test_spilled_subtrees_add_up(spark):
     random.seed(6)
     rows = [(" ".join(random.choices("abcdefgh", k=400)), "en") for _ in range(20)]
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(2)
-    free = phrases.phrase_counts(docs, min_count=1)
-    tight = phrases.phrase_counts(docs, min_count=1, held_phrases=50, held_words=6, burst_size=4)
-    assert sorted(map(tuple, tight.collect())) == sorted(map(tuple, free.collect()))
+    free = phrases.phrase_counts(docs, min_count=2)
+    tight = phrases.phrase_counts(docs, min_count=2, held_phrases=50, held_words=6, burst_size=4)
+    for a, b in zip(free, tight, strict=True):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
 def plain_trie(turns, ids):

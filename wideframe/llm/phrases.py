@@ -1,16 +1,25 @@
 """Phrases whose words stand together far more often than their parts would.
 
-Every task counts the phrases of its documents in a trie over word ids whose
-leaves are hash tables; a table that grows large bursts into one table per
-next word. When a task holds too many phrases, its largest subtrees leave it
-as sorted runs of partial counts, which Spark's shuffle merges.
+Every task counts the phrases of its documents in tries over word ids: the
+leaves are hash tables, and one that grows large bursts into a table per next
+digit of the ids. When a task holds too many phrases, its largest subtrees
+leave it as sorted runs of partial counts, which Spark's shuffle merges.
+
+Pairs are counted first. A phrase of three words can only be frequent if both
+its pairs are, so a second pass counts just those, known by a bit table of
+fixed size. The table may let rare phrases pass, which costs time but changes
+no result.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,178 +27,247 @@ from wideframe.llm.common import indices, read_documents, saved
 
 UNKNOWN_LANG = "und"
 MIN_COUNT = 10
-MAX_WORDS = 3
 TOP_PHRASES = 2000
 # A phrase is dropped when a longer one accounts for this share of its places, in percent.
 INSIDE_PERCENT = 50
 SCORE_SCALE = 1_000_000
 
 # Memory of one task: phrases held before subtrees are spilled, words known
-# before everything is, and entries of one hash table before it bursts.
-HELD_PHRASES = 1_000_000
+# before everything is, entries of one hash table before it bursts, and bytes
+# of text split into words at a time.
+HELD_PHRASES = 1_500_000
 HELD_WORDS = 1_000_000
-BURST_SIZE = 16_384
-RUN_ROWS = 50_000
+BURST_SIZE = 65_536
+CHUNK_BYTES = 1 << 20
 # Parts that make up more than this share of all words are broadcast: at most
 # this many for each length.
 BUSY_PARTS = 50_000
 
-PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+# A phrase is one number: three word ids of 21 bits, unused ones zero.
+ID_BITS = 21
+DIGIT_BITS = 7
+SKIP, END = 1, 2  # ids of the gap between two spaces and of the end of a piece
+PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
+FILTER_BITS = 27
 
 
 class _Node:
-    """Counts below one prefix: a hash table of rests, and children once it has burst."""
+    """Counts of the phrases that share their leading digits."""
 
-    __slots__ = ("children", "table")
+    __slots__ = ("children", "shift", "table")
 
-    def __init__(self) -> None:
-        self.table: dict[tuple[int, ...], int] = {}
+    def __init__(self, shift: int) -> None:
+        self.shift = shift
+        self.table: Counter[int] = Counter()
         self.children: dict[int, _Node] | None = None
 
-    def size(self) -> int:
-        return len(self.table) + sum(c.size() for c in (self.children or {}).values())
-
-    def burst(self) -> None:
-        """Give every next word a table of its own; the prefix itself stays here."""
-        table, self.children = self.table, {}
-        self.table = {(): table.pop(())} if () in table else {}
-        for rest, count in table.items():
-            self.children.setdefault(rest[0], _Node()).table[rest[1:]] = count
-
-    def items(self, prefix: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
-        for rest, count in self.table.items():
-            yield prefix + rest, count
-        for word, child in (self.children or {}).items():
-            yield from child.items((*prefix, word))
-
-
-class _PhraseTrie:
-    """Phrase counts of one task in bounded memory."""
+    def add(self, phrases: np.ndarray, burst_size: int) -> int:
+        """Count sorted phrases; returns how many are new."""
+        if self.children is not None:
+            return sum(self._child(d).add(part, burst_size) for d, part in self._parts(phrases))
+        before = len(self.table)
+        self.table.update(phrases.tolist())
+        new = len(self.table) - before
+        if len(self.table) > burst_size and self.shift > 0:
+            keys, counts = self.items()
+            self.table, self.children = Counter(), {}
+            at = 0
+            for digit, part in self._parts(keys):
+                self._child(digit).table = Counter(dict(zip(part.tolist(), counts[at : at + len(part)].tolist(), strict=True)))
+                at += len(part)
+        return new
+
+    def _child(self, digit: int) -> _Node:
+        return self.children.setdefault(digit, _Node(self.shift - DIGIT_BITS))
+
+    def _parts(self, phrases: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        digits = (phrases >> (self.shift - DIGIT_BITS)) & ((1 << DIGIT_BITS) - 1)
+        cuts = np.flatnonzero(np.diff(digits)) + 1
+        for part in np.split(phrases, cuts) if len(phrases) else ():
+            yield int((part[0] >> (self.shift - DIGIT_BITS)) & ((1 << DIGIT_BITS) - 1)), part
+
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases of one hash table in order, with their counts."""
+        keys = np.fromiter(self.table.keys(), np.int64, len(self.table))
+        counts = np.fromiter(self.table.values(), np.int64, len(self.table))
+        order = np.argsort(keys)
+        return keys[order], counts[order]
+
+    def leaves(self) -> Iterator[_Node]:
+        if self.children is None:
+            yield self
+        else:
+            for digit in sorted(self.children):
+                yield from self.children[digit].leaves()
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Places of word pairs in the bit table, from the words' hashes."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + np.uint64(0x7F4A7C15))
+    return (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - FILTER_BITS)
+
+
+class _Counts:
+    """Phrase counts of one task in bounded memory.
+
+    Without ``frequent`` it counts words and pairs, with it phrases of three
+    words whose pairs are both marked there.
+    """
 
-    def __init__(self, max_words: int, held_phrases: int, held_words: int, burst_size: int) -> None:
-        self.max_words, self.burst_size = max_words, burst_size
-        self.held_phrases, self.held_words = held_phrases, held_words
-        self.words: dict[bytes, int] = {}
-        self.roots: dict[str, _Node] = {}
+    def __init__(self, frequent: np.ndarray | None, held_phrases: int, held_words: int, burst_size: int) -> None:
+        self.frequent = frequent
+        self.held_phrases, self.held_words, self.burst_size = held_phrases, held_words, burst_size
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids: defaultdict[bytes, int] = defaultdict()
+        self.ids.default_factory = lambda: len(self.ids) + 1
+        self.ids[b""], self.ids[b"\n"] = SKIP, END
+        self.hashes = np.zeros(1, np.uint64)
+        self.roots: dict[tuple[str, int], _Node] = {}
         self.size = 0
 
-    def add(self, lang: str, piece: list[bytes]) -> None:
-        """Count all phrases of a piece of text."""
-        words = self.words
-        ids = tuple([words.setdefault(w, len(words)) for w in piece])
-        root = self.roots.get(lang)
-        if root is None:
-            root = self.roots[lang] = _Node()
-            root.children = {}
-        end = len(ids)
-        for i in range(end):
-            stop = min(end, i + self.max_words)
-            node, at = root, i
-            while node.children is not None and at < stop:
-                child = node.children.get(ids[at])
-                if child is None:
-                    child = node.children[ids[at]] = _Node()
-                node, at = child, at + 1
-                if node.children is not None:
-                    node.table[()] = node.table.get((), 0) + 1
-            if node.children is not None:
-                continue
-            table = node.table
-            before = len(table)
-            for k in range(at, stop + 1):
-                rest = ids[at:k]
-                table[rest] = table.get(rest, 0) + 1
-            self.size += len(table) - before
-            if len(table) > self.burst_size:
-                node.burst()
-
-    def full(self) -> bool:
-        return self.size > self.held_phrases or len(self.words) > self.held_words
-
-    def spill(self, everything: bool = False) -> Iterator[tuple[str, list[tuple[bytes, int, int]]]]:
-        """Remove subtrees, largest first, until half the room is free; each is a sorted run."""
-        everything = everything or len(self.words) > self.held_words
-        names = list(self.words)
-        subtrees = [
-            (child.size(), lang, word) for lang, root in self.roots.items() for word, child in root.children.items()
-        ]
-        for size, lang, word in sorted(subtrees, reverse=True):
-            if not everything and 2 * self.size <= self.held_phrases:
+    def _word_hashes(self) -> np.ndarray:
+        """Hashes of all known words by id."""
+        known = len(self.hashes) - 1
+        if known < len(self.ids):
+            fresh = list(self.ids)[known:]
+            more = np.fromiter((xxhash.xxh64_intdigest(w) for w in fresh), np.uint64, len(fresh))
+            self.hashes = np.concatenate([self.hashes, more])
+        return self.hashes
+
+    def add(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
+        """Count the phrases of lower-cased text whose pieces end in line feeds."""
+        ids = self.ids
+        words = text.replace(b"\n", b" \n ").split(b" ")
+        found = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+        found = found[found != SKIP]
+        is_word = found != END
+        pair = is_word[:-1] & is_word[1:]
+        if self.frequent is None:
+            one = found[is_word] << (2 * ID_BITS)
+            two = ((found[:-1] << (2 * ID_BITS)) | (found[1:] << ID_BITS))[pair]
+            phrases = {1: one, 2: two}
+        else:
+            hashes = self._word_hashes()[found]
+            slots = _pair_slots(hashes[:-1], hashes[1:])
+            pair &= (self.frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            both = pair[:-1] & pair[1:]
+            phrases = {3: ((found[:-2] << (2 * ID_BITS)) | (found[1:-1] << ID_BITS) | found[2:])[both]}
+        for size, codes in phrases.items():
+            root = self.roots.setdefault((lang, size), _Node(3 * ID_BITS))
+            self.size += root.add(np.sort(codes), self.burst_size)
+        if len(ids) > self.held_words or self.size > self.held_phrases:
+            yield from self.spill(everything=len(ids) > self.held_words)
+
+    def spill(self, everything: bool) -> Iterator[pa.RecordBatch]:
+        """Move out subtrees, largest first, until half the room is free; each is a sorted run."""
+        words = pa.array(self.ids, pa.binary())
+        leaves = [(len(leaf.table), lang, size, leaf) for (lang, size), root in self.roots.items() for leaf in root.leaves()]
+        for n, lang, size, leaf in sorted(leaves, key=lambda x: -x[0]):
+            if n == 0 or (not everything and 2 * self.size <= self.held_phrases):
                 break
-            child = self.roots[lang].children.pop(word)
-            self.size -= size
-            run = [(b" ".join([names[i] for i in ids]), len(ids), count) for ids, count in child.items((word,))]
-            run.sort()
-            yield lang, run
+            codes, counts = leaf.items()
+            leaf.table = Counter()
+            self.size -= n
+            parts = [words.take(pa.array(((codes >> (ID_BITS * (2 - k))) & ((1 << ID_BITS) - 1)) - 1)) for k in range(size)]
+            phrase = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, b" ")
+            yield _run(lang, phrase, size, pa.array(counts))
         if everything:
-            self.words, self.roots, self.size = {}, {}, 0
-
-
-def _counter(
-    max_words: int, held_phrases: int, held_words: int, burst_size: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Partial counts ``(lang, phrase, size, n)`` of one task; size 0 counts all words."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int, int]]:
-        trie = _PhraseTrie(max_words, held_phrases, held_words, burst_size)
-        totals: dict[str, int] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column("lang"), batch.column("text"), strict=True):
-                lang = lang.as_py()
-                for piece in text.as_py().lower().translate(PIECE_ENDS).split(b"\n"):
-                    found = piece.split()
-                    totals[lang] = totals.get(lang, 0) + len(found)
-                    trie.add(lang, found)
-                    if trie.full():
-                        for run_lang, run in trie.spill():
-                            yield from ((run_lang, *row) for row in run)
-        for run_lang, run in trie.spill(everything=True):
-            yield from ((run_lang, *row) for row in run)
-        yield from ((lang, b"", 0, n) for lang, n in totals.items())
+            self._forget()
+
+
+def _run(lang: str, phrase: pa.Array, size: int, n: pa.Array) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), phrase, pa.repeat(pa.scalar(size, pa.int32()), len(n)), n]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts by language in chunks of about one size; long texts are cut where a piece ends."""
+    held: dict[str, list[bytes]] = defaultdict(list)
+    size: Counter[str] = Counter()
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            text = text.as_py().lower().translate(PIECES)
+            at = 0
+            while len(text) - at > CHUNK_BYTES:
+                end = text.find(b"\n", at + CHUNK_BYTES)
+                end = len(text) if end < 0 else end
+                yield lang, text[at:end]
+                at = end
+            held[lang].append(text[at:])
+            size[lang] += len(text) - at
+            if size[lang] > CHUNK_BYTES:
+                yield lang, b"\n".join(held.pop(lang))
+                size[lang] = 0
+    for lang, texts in held.items():
+        yield lang, b"\n".join(texts)
+
+
+def _mark_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of the bit table and the bit that each pair sets in them."""
+    for batch in batches:
+        if batch.num_rows:
+            pairs = [p.split(b" ") for p in batch.column("phrase").to_pylist()]
+            hashes = [np.fromiter((xxhash.xxh64_intdigest(p[k]) for p in pairs), np.uint64, len(pairs)) for k in (0, 1)]
+            slots = _pair_slots(*hashes).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(slots >> 5), pa.array(1 << (slots & 31))], ["at", "bit"])
+
+
+def _frequent_pairs(pairs: DataFrame) -> np.ndarray:
+    """The bit table of frequent pairs, 16 MB for any corpus."""
+    marks = pairs.select(F.col("phrase").cast("binary").alias("phrase")).mapInArrow(_mark_pairs, "at long, bit long")
+    rows = marks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 5), "<u4")
+    table[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
+    return table.view(np.uint8)
+
+
+def _partial_counts(texts: DataFrame, frequent: np.ndarray | None, **limits: int) -> DataFrame:
+    shared = None if frequent is None else texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[str, bytes, int, int]] = []
+        counts = _Counts(None if shared is None else shared.value, **limits)
+        for lang, text in _chunks(batches):
+            yield from counts.add(lang, text)
+        yield from counts.spill(everything=True)
 
-        def packed() -> pa.RecordBatch:
-            types = [pa.string(), pa.binary(), pa.int32(), pa.int64()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*held, strict=True), types, strict=True)]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
-
-        for row in rows(batches):
-            held.append(row)
-            if len(held) == RUN_ROWS:
-                yield packed()
-                held = []
-        if held:
-            yield packed()
-
-    return count
+    return texts.mapInArrow(count, "lang string, phrase binary, size int, n bigint")
 
 
 def phrase_counts(
     docs: DataFrame,
     min_count: int = MIN_COUNT,
-    max_words: int = MAX_WORDS,
     held_phrases: int = HELD_PHRASES,
     held_words: int = HELD_WORDS,
     burst_size: int = BURST_SIZE,
-) -> DataFrame:
-    """``(lang, phrase, size, n)``: phrases that occur ``min_count`` times or more in a language.
+) -> tuple[DataFrame, DataFrame]:
+    """Frequent phrases ``(lang, phrase, size, n)`` of one to three words, and the words ``(lang, total)``.
 
-    One more row per language, with size 0, counts all its words. Partial
-    counts are merged by the whole phrase, so a very common first word is
-    spread over all tasks.
+    Partial counts are merged by the whole phrase, so a very common first
+    word is spread over all tasks.
     """
+    limits = {"held_phrases": held_phrases, "held_words": held_words, "burst_size": burst_size}
     texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    runs = texts.mapInArrow(
-        _counter(max_words, held_phrases, held_words, burst_size), "lang string, phrase binary, size int, n bigint"
-    )
-    merged = runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    frequent = merged.where((F.col("n") >= min_count) | (F.col("size") == 0))
-    return frequent.withColumn("phrase", F.col("phrase").cast("string"))
+
+    def merged(frequent: np.ndarray | None) -> DataFrame:
+        runs = _partial_counts(texts, frequent, **limits).repartition("lang", "phrase")
+        return runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+    # Rare words only count towards their language's total.
+    is_kept = (F.col("n") >= min_count) | (F.col("size") == 0)
+    known = merged(None).withColumn("is_rare", F.col("n") < min_count).where("size = 1 OR NOT is_rare")
+    summed = known.groupBy(
+        "lang", F.when(~F.col("is_rare"), F.col("phrase")).alias("phrase"), F.when(F.col("is_rare"), 0).otherwise(F.col("size")).alias("size")
+    ).agg(F.sum("n").alias("n"))
+    short = saved(summed.where(is_kept), "phrase-counts")
+    totals = short.where("size < 2").groupBy("lang").agg(F.sum("n").alias("total"))
+    short = short.where("size > 0")
+    long = saved(merged(_frequent_pairs(short.where("size = 2"))).where(is_kept), "phrase-counts")
+    return short.unionByName(long).withColumn("phrase", F.col("phrase").cast("string")), totals
 
 
 def _joined(words: Column, start: Column | int, length: Column) -> Column:
@@ -212,8 +290,8 @@ def _with_count(cuts: DataFrame, counts: DataFrame, busy: DataFrame, part: str,
     return found.unionByName(rest)
 
 
-def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP_PHRASES) -> DataFrame:
-    """The ``top`` phrases of two to ``max_words`` words in every language.
+def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES) -> DataFrame:
+    """The ``top`` phrases of two or three words in every language.
 
     Returns ``lang, rank, phrase, a, l, r, n, score``. A phrase occurs ``a``
     times; its weakest cut parts it into pieces that occur ``l`` and ``r``
@@ -225,10 +303,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     languages count as ``und``, null texts as empty, repeated rows count
     again, and no rows give no rows. Counts up to 10**15 are exact.
     """
-    counts = saved(phrase_counts(docs, min_count, max_words), "phrase-counts")
-    totals = counts.where("size = 0").select("lang", F.col("n").alias("total"))
-    phrases = counts.where("size > 0")
-    corpus = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
+    phrases, totals = phrase_counts(docs, min_count)
+    corpus = totals.agg(F.sum("total")).first()[0] or 0
     busy = phrases.where(F.col("n") * BUSY_PARTS > corpus)
 
     split = phrases.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
