@@ -43,6 +43,9 @@ CHUNK_BYTES = 1 << 20
 # this many for each length.
 BUSY_PARTS = 50_000
 
+# A language's phrases are ranked in so many shares before the final ranking.
+SHARES = 32
+
 # A phrase is one number: three word ids of 21 bits, unused ones zero.
 ID_BITS = 21
 DIGIT_BITS = 7
@@ -330,9 +333,15 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
         " div (cast(l AS decimal(15,0)) * cast(r AS decimal(15,0)))"
     )
     weakest = counted.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    by_lang = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # The best of each share first, so that no language's phrases meet in one task.
+    best_first = [F.desc("score"), F.desc("a"), "phrase"]
+    by_share = Window.partitionBy("lang", "share").orderBy(*best_first)
+    by_lang = Window.partitionBy("lang").orderBy(*best_first)
     ranked = (
         weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+        .withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+        .withColumn("rank", F.row_number().over(by_share))
+        .where(F.col("rank") <= top)
         .withColumn("rank", F.row_number().over(by_lang))
         .where(F.col("rank") <= top)
     )
