@@ -15,7 +15,9 @@ system is singular (constant features), the minimum-norm solution is used.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,59 +31,116 @@ def _identity(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def cross_products(
+@dataclass(frozen=True)
+class Products:
+    """Sums over some rows, with ``Z = [1, X]``: ``Z^T Z``, ``Z^T Y``, the summed squares of ``Y``, and the rows."""
+
+    a: np.ndarray
+    b: np.ndarray
+    yy: float
+    n: int
+
+    def __add__(self, other: Products) -> Products:
+        return Products(self.a + other.a, self.b + other.b, self.yy + other.yy, self.n + other.n)
+
+    def __sub__(self, other: Products) -> Products:
+        return Products(self.a - other.a, self.b - other.b, self.yy - other.yy, self.n - other.n)
+
+    def squared_error(self, w: np.ndarray, c: np.ndarray) -> float:
+        """Summed squared error of the predictions ``c + X W^T`` on these rows."""
+        coef = np.vstack([c, w.T])
+        return float(self.yy - 2 * np.sum(coef * self.b) + np.sum(coef * (self.a @ coef)))
+
+
+def fold_products(
     xy: DataFrame,
     n_features: int,
     n_targets: int,
+    n_folds: int = 1,
     expand: Callable[[np.ndarray], np.ndarray] = _identity,
     max_partitions: int | None = None,
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """``(A, B, n)`` with ``A = Z^T Z``, ``B = Z^T Y`` for ``Z = [1, expand(X)]``.
-
-    ``xy`` holds ``x`` and ``y`` arrays. Every task builds a partial of its rows;
-    ``max_partitions`` merges tasks first, without a shuffle, for designs so
-    wide that the partials would outweigh the input. ``A`` is symmetric: each
-    task ships its upper triangle and ``B``, in fixed-size chunks that are
-    summed in two levels.
+) -> list[Products]:
+    """The sums of every fold's complete rows, in one pass; ``Z = [1, expand(X)]``.
+
+    ``xy`` holds ``x`` and ``y`` arrays and, for more than one fold, ``fold``
+    from 0. Every task builds a partial of its rows; ``max_partitions`` merges
+    tasks first, without a shuffle, for designs so wide that the partials
+    would outweigh the input. ``Z^T Z`` is symmetric: each task ships its upper
+    triangle and the rest in fixed-size chunks that are summed in two levels.
     """
-    src = xy.select("x", "y")
+    src = xy.select("x", "y", *(["fold"] if n_folds > 1 else []))
     if max_partitions:
         src = src.coalesce(max_partitions)
+    p = 1 + expand(np.zeros((1, n_features))).shape[1]
+    k = p * (p + 1) // 2
+    length = k + p * n_targets + 2
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        a = b = None
-        n = 0
+        sums: dict[int, Products] = {}
         for rb in sliced(batches):
             xm = array_matrix(rb.column("x"), n_features)
             ym = array_matrix(rb.column("y"), n_targets)
             ok = ~(np.isnan(xm).any(axis=1) | np.isnan(ym).any(axis=1))
-            if not ok.any():
-                continue
-            z = expand(xm[ok])
-            z = np.hstack([np.ones((z.shape[0], 1)), z])
-            y = ym[ok]
-            a = z.T @ z if a is None else a + z.T @ z
-            b = z.T @ y if b is None else b + z.T @ y
-            n += int(ok.sum())
-        if a is None:
+            fold = rb.column("fold").to_numpy() if n_folds > 1 else np.zeros(len(ok), int)
+            for f in np.unique(fold[ok]).tolist():
+                rows = ok & (fold == f)
+                z = expand(xm[rows])
+                z = np.hstack([np.ones((z.shape[0], 1)), z])
+                y = ym[rows]
+                found = Products(z.T @ z, z.T @ y, float((y * y).sum()), len(y))
+                sums[f] = sums[f] + found if f in sums else found
+        if not sums:
             return
-        upper = a[np.triu_indices(a.shape[0])]
+        flat = np.zeros(n_folds * length)
+        for f, s in sums.items():
+            flat[f * length : (f + 1) * length] = np.concatenate([s.a[np.triu_indices(p)], s.b.reshape(-1), [s.yy, s.n]])
         tid = TaskContext.get().partitionId() if TaskContext.get() else 0
-        yield vs.partial_rows(np.concatenate([upper, b.reshape(-1)]), n, tid)
+        yield vs.partial_rows(flat, sum(s.n for s in sums.values()), tid)
 
     summed = vs.sum_partials(src.mapInArrow(partial, vs.PARTIAL_SCHEMA), max_tasks=max_partitions)
     if summed is None:
+        return [Products(np.zeros((p, p)), np.zeros((p, n_targets)), 0.0, 0) for _ in range(n_folds)]
+    out = []
+    for flat in summed[0].reshape(n_folds, length):
+        a = np.zeros((p, p))
+        a[np.triu_indices(p)] = flat[:k]
+        out.append(Products(a + np.triu(a, 1).T, flat[k:-2].reshape(p, n_targets), float(flat[-2]), round(flat[-1])))
+    return out
+
+
+def cross_products(
+    xy: DataFrame,
+    n_features: int,
+    n_targets: int,
+    expand: Callable[[np.ndarray], np.ndarray] = _identity,
+    max_partitions: int | None = None,
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """``(Z^T Z, Z^T Y, n)`` over all complete rows; see :func:`fold_products`."""
+    s = fold_products(xy, n_features, n_targets, 1, expand, max_partitions)[0]
+    if s.n == 0:
         raise ValueError("no complete rows to fit")
-    flat, n = summed
-    p = 1 + expand(np.zeros((1, n_features))).shape[1]
-    iu = np.triu_indices(p)
-    k = iu[0].size
-    a = np.zeros((p, p))
-    a[iu] = flat[:k]
-    a = a + np.triu(a, 1).T
-    return a, flat[k:].reshape(p, n_targets), n
+    return s.a, s.b, s.n
+
+
+def ridge_search(folds: list[Products], penalties: Sequence[float]) -> list[tuple[float, int, float]]:
+    """``(penalty, n, squared error)`` of predicting every fold from all the others.
+
+    The sums outside a fold are the total less its own, so no data are read
+    again. A fold without rows outside it is left out.
+    """
+    total = reduce(Products.__add__, folds)
+    out = []
+    for penalty in penalties:
+        n, error = 0, 0.0
+        for fold in folds:
+            outside = total - fold
+            if fold.n and outside.n:
+                n += fold.n
+                error += fold.squared_error(*solve(outside.a, outside.b, penalty))
+        out.append((penalty, n, error))
+    return out
 
 
 def solve(a: np.ndarray, b: np.ndarray, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:

@@ -54,8 +54,9 @@ def complete_rows(joined: DataFrame, col: str = "y") -> DataFrame:
 
 
 def _pairs(joined: DataFrame, keys: list[str], outer: bool = False) -> DataFrame:
-    """``(*keys, pos, y, yh)`` per row and target; missing values are NULL."""
-    zipped = F.arrays_zip(F.col("y").alias("y"), F.col("y_hat").alias("yh"))
+    """``(*keys, pos, y, yh)`` per row and target; missing values, also of a NULL ``y_hat``, are NULL."""
+    y_hat = F.coalesce("y_hat", F.array().cast("array<double>"))
+    zipped = F.arrays_zip(F.col("y").alias("y"), y_hat.alias("yh"))
     gen = F.posexplode_outer(zipped) if outer else F.posexplode(zipped)
     e = joined.select(*keys, gen.alias("pos", "p"))
     return e.select(
@@ -67,8 +68,7 @@ def _pairs(joined: DataFrame, keys: list[str], outer: bool = False) -> DataFrame
 def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) -> DataFrame:
     """``(*keys, pos, n, ss_tot, ss_res)`` over pairs where both values are valid.
 
-    Every ``(keys, pos)`` that has a joined row with a ``y_hat`` appears,
-    with ``n = 0`` and zero sums when no pair of that target is valid.
+    Every ``(keys, pos)`` that has a joined row appears, with ``n = 0`` and zero sums when no pair of that target is valid.
     With ``count_rows`` a ``rows`` column counts joined rows per key
     (including rows whose ``y_hat`` is NULL) on the ``pos = 0`` row, from
     the same scan.
@@ -156,8 +156,8 @@ def mse_loss(joined: DataFrame, stats: DataFrame, layout: Layout = ATMOS) -> Dat
     )
     return agg.select(
         "model_id", F.col("n_values").cast("bigint"),
-        (F.col("sr") / F.col("n_values")).alias("mse"),
-        (F.col("sr_std") / F.col("n_values")).alias("mse_std"),
+        F.when(F.col("n_values") > 0, F.col("sr") / F.col("n_values")).alias("mse"),
+        F.when(F.col("n_values") > 0, F.col("sr_std") / F.col("n_values")).alias("mse_std"),
     )
 
 
@@ -347,7 +347,12 @@ def weak_mask(joined: DataFrame, layout: Layout = ATMOS) -> DataFrame:
 
 
 def mean_fallback(
-    preds: DataFrame, joined: DataFrame | None, stats: DataFrame, layout: Layout = ATMOS, mask: DataFrame | None = None
+    preds: DataFrame,
+    joined: DataFrame | None,
+    stats: DataFrame,
+    layout: Layout = ATMOS,
+    mask: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Predictions with each weak target's element replaced by the raw target mean.
 
@@ -360,7 +365,7 @@ def mean_fallback(
     # The mask is read twice (measured, then joined) and costs a whole evaluation.
     mask = mask if mask is not None else cut_lineage(weak_mask(joined, layout))
     means = param_row(stats).select("y_mean")
-    p = join_small(preds.select("model_id", layout.id_col, "y_hat"), mask, "model_id", "left")
+    p = join_small(preds.select("model_id", layout.id_col, "y_hat", *keep), mask, "model_id", "left")
     p = with_params(p, means)
     y = F.transform(
         F.col("y_hat"),
@@ -368,7 +373,7 @@ def mean_fallback(
             F.coalesce(F.get(F.col("weak"), i), F.lit(False)), F.get(F.col("y_mean"), i)
         ).otherwise(v),
     )
-    return p.select("model_id", layout.id_col, y.alias("y_hat"))
+    return p.select("model_id", layout.id_col, y.alias("y_hat"), *keep)
 
 
 def inverse_scale(scaled: DataFrame, stats: DataFrame, col: str = "z", layout: Layout = ATMOS) -> DataFrame:

@@ -309,8 +309,9 @@ def score(
     models: dict[str, tuple[str, dict[str, np.ndarray]]],
     layout: Layout = ATMOS,
     id_col: str | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``model_id, sample_id, z`` for every row of ``x`` (``sample_id, x``) and model.
+    """``model_id, sample_id, z, *keep`` for every row of ``x`` (``sample_id, x, *keep``) and model.
 
     All models are evaluated on each slice of rows in one pass.
     """
@@ -325,12 +326,13 @@ def score(
             for model_id, (arch, params) in models.items():
                 z = forward(arch, params, xz)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([model_id] * len(b), type=pa.string()), b.column(sid), list_column(z, ok)],
-                    names=["model_id", sid, "z"],
+                    [pa.array([model_id] * len(b), type=pa.string()), b.column(sid), list_column(z, ok), *map(b.column, keep)],
+                    names=["model_id", sid, "z", *keep],
                 )
 
-    schema = f"model_id string, {sid} string, z array<double>"
-    return x.select(sid, "x").mapInArrow(run, schema)
+    kinds = dict(x.dtypes)
+    schema = f"model_id string, {sid} string, z array<double>" + "".join(f", `{k}` {kinds[k]}" for k in keep)
+    return x.select(sid, "x", *keep).mapInArrow(run, schema)
 
 
 def squared_error_sums(

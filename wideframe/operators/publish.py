@@ -9,7 +9,7 @@ with the rows to score), never aligned by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.layout import ATMOS, Layout
@@ -17,42 +17,46 @@ from wideframe.operators.reshape import MOISTURE_LEVELS, MOISTURE_STATE, MOISTUR
 from wideframe.sources.tables import pack, valid
 
 
-def weight_arrays(weights: DataFrame, layout: Layout = ATMOS) -> DataFrame:
-    """``sample_id, w`` with one row per id; raises if an id has differing rows."""
-    sid = layout.id_col
-    w = weights.select(sid, pack(layout.targets).alias("w")).dropDuplicates([sid, "w"])
-    clashes = w.groupBy(sid).count().where("count > 1").limit(5).collect()
-    if clashes:
-        raise ValueError(f"differing weight rows for {[r[sid] for r in clashes]}")
-    return w
+def weight_arrays(weights: DataFrame, layout: Layout = ATMOS, for_all: bool = False) -> DataFrame:
+    """``sample_id, w`` with one row per id, or with ``for_all`` one row in all.
+
+    Equal rows count once. Where they differ, the job that uses the weight
+    fails: the check is part of the plan and reads nothing beforehand.
+    """
+    keys = [] if for_all else [layout.id_col]
+    w = weights.select(*keys, pack(layout.targets).alias("w")).groupBy(*keys).agg(F.min("w").alias("w"), F.max("w").alias("other"))
+    name = F.lit("all samples") if for_all else F.col(layout.id_col)
+    differ = F.raise_error(F.concat(F.lit("weight rows differ for "), name))
+    return w.select(*keys, F.when(F.col("w").eqNullSafe(F.col("other")), F.col("w")).otherwise(differ).alias("w"))
 
 
 def apply_weights(
-    preds: DataFrame, weights: DataFrame, layout: Layout = ATMOS, on_missing: str = "unweighted"
+    preds: DataFrame, weights: DataFrame, layout: Layout = ATMOS, on_missing: str = "null", for_all: bool = False
 ) -> DataFrame:
-    """Multiply each prediction by the weight of the same id and target.
+    """Multiply each prediction in ``y`` by the weight of the same id and target.
 
-    ``on_missing`` decides rows without a weight row: ``'unweighted'``
-    keeps them as they are, ``'error'`` raises.
+    NULL in either gives NULL in that place, otherwise NaN gives NaN.
+    ``on_missing`` decides rows without a weight row: ``'null'`` empties all
+    their places, ``'unweighted'`` keeps them as they are, ``'error'`` fails.
+    With ``for_all``, ``weights`` holds one row that applies to every sample.
     """
-    sid = layout.id_col
-    w = weight_arrays(weights, layout)
-    j = preds.join(w, sid, "left")
-    if on_missing == "error":
-        missing = j.where(F.col("w").isNull()).select(sid).limit(5).collect()
-        if missing:
-            raise ValueError(f"no weight row for {[r[sid] for r in missing]}")
-    elif on_missing != "unweighted":
-        raise ValueError("on_missing must be 'unweighted' or 'error'")
-    y = F.when(F.col("w").isNull(), F.col("y")).otherwise(F.zip_with("y", "w", lambda a, b: a * b))
+    w = weight_arrays(weights, layout, for_all)
+    j = preds.crossJoin(F.broadcast(w)) if for_all else preds.join(w, layout.id_col, "left")
+    missing = {
+        "null": F.transform("y", lambda _: F.lit(None).cast("double")),
+        "unweighted": F.col("y"),
+        "error": F.raise_error(F.concat(F.lit("no weight row for "), F.col(layout.id_col))),
+    }
+    if on_missing not in missing:
+        raise ValueError(f"on_missing must be one of {', '.join(missing)}")
+    y = F.when(F.col("w").isNull(), missing[on_missing]).otherwise(F.zip_with("y", "w", lambda a, b: a * b))
     keep = [c for c in preds.columns if c != "y"]
     return j.select(*keep, y.alias("y"))
 
 
-def rule_values(raw: DataFrame, layout: Layout = ATMOS) -> DataFrame:
-    """``sample_id, rule``: the moisture-rule values from raw inputs, in level order."""
-    vals = [-valid(F.col(f"{MOISTURE_STATE}_{k}")) / F.lit(MOISTURE_TIMESCALE) for k in MOISTURE_LEVELS]
-    return raw.select(layout.id_col, F.array(*vals).alias("rule"))
+def rule_array() -> Column:
+    """The moisture rule's values from a row of raw inputs, in level order."""
+    return F.array(*[-valid(F.col(f"{MOISTURE_STATE}_{k}")) / F.lit(MOISTURE_TIMESCALE) for k in MOISTURE_LEVELS])
 
 
 def override_rule(df: DataFrame, layout: Layout = ATMOS) -> DataFrame:

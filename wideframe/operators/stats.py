@@ -294,7 +294,7 @@ def scale_report(stats: DataFrame) -> DataFrame:
 def dataset_size(
     samples: DataFrame, layout: Layout = ATMOS, batch_size: int = 4096, blocks=None
 ) -> DataFrame:
-    """Distinct samples per block and overall (``block_id`` NULL), with full batches.
+    """Distinct samples per block and overall (``block_id`` NULL, also for no blocks), with full batches.
 
     ``blocks`` restricts the count to the listed block ids; the filter
     reaches the Parquet scan.
@@ -303,9 +303,9 @@ def dataset_size(
     df = samples.select(layout.id_col, blk)
     if blocks is not None:
         df = df.where(F.col(blk).isin(list(blocks)))
-    d = df.dropDuplicates([layout.id_col])
-    per = d.rollup(blk).agg(F.count("*").alias("rows"))
-    return per.select(
+    per = df.dropDuplicates([layout.id_col]).groupBy(blk).agg(F.count("*").alias("rows"))
+    total = per.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).select(F.lit(None).alias(blk), "rows")
+    return per.unionByName(total).select(
         F.col(blk).cast("bigint").alias(blk),
         F.col("rows").cast("bigint"),
         F.floor(F.col("rows") / F.lit(batch_size)).cast("bigint").alias("full_batches"),

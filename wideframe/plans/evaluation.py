@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wideframe.layout import ATMOS
 from wideframe.operators import metrics as mt
+from wideframe.operators.blend import blend_models
 from wideframe.plans import sql_text as sql
 from wideframe.plans.profiling import sample_stats, samples
 from wideframe.sources.tables import load
@@ -96,6 +97,11 @@ def mean_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blend_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares blend of all stored models per target, beside the best single one."""
+    return blend_models(predictions(spark, data_dir), samples(spark, data_dir), ATMOS)
+
+
 # DuckDB statements stating what the evaluation jobs return.
 
 _PRED = "WITH " + sql.prediction_ctes(ATMOS)
@@ -130,9 +136,9 @@ SELECT model_id, count(score)::INTEGER AS n_targets, avg(score) AS r2 FROM r GRO
 """
 
 MSE_LOSS_SQL = _PRED + """
-SELECT model_id, count(*)::BIGINT AS n_values, avg((y - yh) * (y - yh)) AS mse,
+SELECT model_id, count(y - yh)::BIGINT AS n_values, avg((y - yh) * (y - yh)) AS mse,
        avg(((y - yh) / ts.s) * ((y - yh) / ts.s)) AS mse_std
-FROM e JOIN ts USING (pos) WHERE y IS NOT NULL AND yh IS NOT NULL GROUP BY model_id
+FROM e JOIN ts USING (pos) GROUP BY model_id
 """
 
 WEAK_TARGETS_SQL = _SUMS + """

@@ -8,6 +8,8 @@ stored networks, so the scoring jobs can use them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from wideframe.session import cut_lineage, new_output_dir
 from wideframe.sources.tables import string_array
 
 FIT_MODEL_ID = "fit_linear"
+RIDGE_MODEL_ID = "ridge_linear"
 
 
 def complete_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,34 @@ def fit_regressor_job(
     return spark.read.parquet(out)
 
 
+PENALTIES = (1.0, 10.0, 100.0, 1000.0, 10000.0)
+N_FOLDS = 5
+
+
+def tune_ridge_emulator_job(
+    spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = PENALTIES, out_path: str | None = None
+) -> DataFrame:
+    """Cross-validated loss of every ridge penalty; the model refitted with the best one is stored.
+
+    Folds are whole grid columns, so no column is both learned from and
+    tested on. Samples are read once for all folds, penalties and the refit.
+    The weights go to ``out_path`` as a parameter table.
+    """
+    d = packed_distinct(spark, data_dir, keep=("grid_col",))
+    xy = ls.row_filter_complete(preprocess(d, param_row(sample_stats(spark, data_dir))))
+    xy = xy.withColumn("fold", F.pmod("grid_col", F.lit(N_FOLDS)))
+    folds = ls.fold_products(xy, ATMOS.n_features, ATMOS.n_targets, N_FOLDS)
+    tried = [(p, n, error / (n * ATMOS.n_targets)) for p, n, error in ls.ridge_search(folds, penalties) if n]
+    best = min(tried, key=lambda r: (r[2], -r[0]))[0] if tried else None
+    if best is not None:
+        total = reduce(ls.Products.__add__, folds)
+        w, c = ls.solve(total.a, total.b, best)
+        out = out_path or new_output_dir(spark, "ridge_emulator")
+        ls.as_model_rows(spark, RIDGE_MODEL_ID, w, c).write.parquet(out)
+    rows = [(p, n, loss, p == best) for p, n, loss in tried]
+    return spark.createDataFrame(rows, "lambda double, n bigint, loss double, is_best boolean")
+
+
 def _per_target_r2(scored: DataFrame) -> DataFrame:
     """``pos, name, r2`` over rows with ``y`` and ``y_hat`` (one pseudo model)."""
     s = mt.target_sums(scored.withColumn("model_id", F.lit("m")), ["model_id"])

@@ -28,11 +28,12 @@ from wideframe.operators import publish as pb
 from wideframe.operators import sampling as sp
 from wideframe.plans.profiling import sample_stats, samples
 from wideframe.session import cut_lineage, join_small, new_output_dir
-from wideframe.sources.tables import load, packed_samples
+from wideframe.sources.tables import load, pack, packed_samples
 
 TEST_INPUTS = "test_inputs"
 TARGET_WEIGHTS = "target_weights"
-MODEL_PARAMS = "model_params"
+TRAINED_PARAMS = "trained_params"
+TEST_PREDICTIONS = "test_predictions"
 
 
 def calibration_draw(spark, data_dir, n: int, seed: int = 2024) -> DataFrame:
@@ -59,39 +60,56 @@ def calibration_mask(spark, data_dir, model, stats, n: int | None = None, seed:
         rows = packed_samples(samples(spark, data_dir), ATMOS)
     else:
         rows = calibration_draw(spark, data_dir, n, seed).withColumnRenamed("draw", "sample_id")
-    x = preprocess(rows.select("sample_id", "x"), param_row(stats), arrays=("x",))
-    raw = mt.inverse_scale(nn.score(x, model, ATMOS), stats)
-    joined = raw.withColumnRenamed("y", "y_hat").join(rows.select("sample_id", "y"), "sample_id")
-    return mt.weak_mask(joined, ATMOS)
+    x = preprocess(rows.select("sample_id", "x", F.col("y").alias("truth")), param_row(stats), arrays=("x",))
+    # The targets ride along with the rows that are scored, so nothing is joined back by id.
+    raw = mt.inverse_scale(nn.score(x, model, ATMOS, keep=("truth",)), stats)
+    return mt.weak_mask(raw.withColumnRenamed("y", "y_hat").withColumnRenamed("truth", "y"), ATMOS)
 
 
 def publish_predictions_job(
     spark: SparkSession,
     data_dir: str,
-    model_id: str = "mlp_b",
+    model_id: str = "linear_f",
     out_path: str | None = None,
-    on_missing_weights: str = "unweighted",
+    on_missing_weights: str = "null",
     calibration: int | None = None,
     seed: int = 2024,
+    params_table: str = TRAINED_PARAMS,
 ) -> DataFrame:
     """Run the publishing pipeline for one stored model and return the written table.
 
     ``calibration`` draws so many training samples to judge weak targets by; by default all count.
     """
     stats = sample_stats(spark, data_dir)
-    model = nn.load_models(load(spark, data_dir, MODEL_PARAMS), [model_id])
+    model = nn.load_models(load(spark, data_dir, params_table), [model_id])
     # The mask is one small row per model but costs a scoring pass and
     # an aggregation; it is read twice (measured, then joined), so compute it once.
     mask = cut_lineage(calibration_mask(spark, data_dir, model, stats, calibration, seed))
-    raw_inputs = load(spark, data_dir, TEST_INPUTS)
-    x = preprocess(packed_samples(raw_inputs, ATMOS, targets=False, distinct=False), param_row(stats), arrays=("x",))
-    pred = mt.inverse_scale(nn.score(x, model, ATMOS), stats)
-    fallback = mt.mean_fallback(
-        pred.select("model_id", "sample_id", F.col("y").alias("y_hat")), None, stats, ATMOS, mask=mask
-    ).withColumnRenamed("y_hat", "y")
-    weighted = pb.apply_weights(fallback.drop("model_id"), load(spark, data_dir, TARGET_WEIGHTS), ATMOS,
-                                on_missing_weights)
-    ruled = pb.override_rule(weighted.join(pb.rule_values(raw_inputs, ATMOS), "sample_id"), ATMOS)
+    inputs = load(spark, data_dir, TEST_INPUTS).select("sample_id", pack(ATMOS.features).alias("x"), pb.rule_array().alias("rule"))
+    x = preprocess(inputs, param_row(stats), arrays=("x",))
+    pred = mt.inverse_scale(nn.score(x, model, ATMOS, keep=("rule",)), stats).withColumnRenamed("y", "y_hat")
+    fallback = mt.mean_fallback(pred, None, stats, ATMOS, mask=mask, keep=("rule",)).withColumnRenamed("y_hat", "y")
+    # A row whose inputs have a gap has no prediction; its places are empty.
+    whole = F.coalesce("y", F.array_repeat(F.lit(None).cast("double"), ATMOS.n_targets))
+    weighted = pb.apply_weights(
+        fallback.drop("model_id").withColumn("y", whole), load(spark, data_dir, TARGET_WEIGHTS), ATMOS, on_missing_weights
+    )
     out = out_path or new_output_dir(spark, "predictions") + "/predictions.parquet"
-    pb.wide_predictions(ruled, ATMOS).write.parquet(out)
+    pb.wide_predictions(pb.override_rule(weighted, ATMOS), ATMOS).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def apply_weights_job(
+    spark: SparkSession, data_dir: str, weights: DataFrame | None = None, for_all: bool = False
+) -> DataFrame:
+    """Stored predictions times their rows' weights, or with ``for_all`` times one row of ``weights``."""
+    preds = load(spark, data_dir, TEST_PREDICTIONS).select("sample_id", pack(ATMOS.targets).alias("y"))
+    weights = load(spark, data_dir, TARGET_WEIGHTS) if weights is None else weights
+    return pb.apply_weights(preds, weights, ATMOS, for_all=for_all)
+
+
+_PRODUCTS = ", ".join(f"p.{n} * w.{n}" for n in ATMOS.targets)
+APPLY_WEIGHTS_SQL = f"""
+SELECT p.sample_id, [{_PRODUCTS}] AS y
+FROM test_predictions p LEFT JOIN (SELECT DISTINCT * FROM target_weights) w USING (sample_id)
+"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from wideframe.layout import ATMOS
 from wideframe.operators import sampling as sp
 from wideframe.plans.profiling import samples
+from wideframe.session import join_small, new_output_dir
+from wideframe.sources.block_store import block_sizes, read_blocks, store_by_block, with_file_blocks
+from wideframe.sources.tables import load, pack
 
 SEED = 2024
 
@@ -39,6 +42,29 @@ def sample_blocks_job(spark: SparkSession, data_dir: str, k: int | None = None,
     return sp.sample_blocks(ids(spark, data_dir), k, seed, ATMOS)
 
 
+def read_blocks_job(
+    spark: SparkSession,
+    data_dir: str,
+    block_rows: int = 100,
+    blocks: list[int] | None = None,
+    k: int | None = None,
+    seed: int = SEED,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Store the rows to score in blocks of neighbouring rows, then read the chosen ones.
+
+    ``blocks`` lists ids, or ``k`` draws so many blocks; by default all are read.
+    """
+    out = out_path or new_output_dir(spark, "input_blocks")
+    store_by_block(with_file_blocks(load(spark, data_dir, "test_inputs"), block_rows, ATMOS.block_col), out, ATMOS.id_col)
+    sizes = block_sizes(spark, out)
+    if k is not None:
+        blocks = [r[0] for r in sp.choose_blocks(sizes, k, seed, layout=ATMOS).collect()]
+    rows = read_blocks(spark, out, blocks, ATMOS.block_col)
+    rows = rows.select(ATMOS.id_col, ATMOS.block_col, pack(ATMOS.features).alias("x"))
+    return join_small(rows, sizes, ATMOS.block_col).select(ATMOS.id_col, ATMOS.block_col, "n", "x")
+
+
 def sample_rows_job(
     spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED, blocks=None
 ) -> DataFrame:
@@ -108,8 +134,6 @@ def write_subset_job(
     Each chosen sample is written once (copies dropped); the default size
     is half of the smallest block from every block, topped up to n.
     """
-    from wideframe.session import new_output_dir
-
     d = ids(spark, data_dir)
     if n is None:
         b, smallest = _block_extent(d)
