@@ -145,12 +145,12 @@ def learn_rules(documents: DataFrame, labels: DataFrame, settings: Settings = Se
     if n > settings.max_labelled:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * settings.max_labelled / n))
     texts = join_small(documents.select("doc_id", "text"), known, "doc_id", limit=2 * settings.max_labelled)
-    stats = text_stats(texts.select(F.struct("doc_id", "bad").alias("doc_id"), "text"))
-    rows = saved(
+    # Written before any condition is put on it, or texts would be counted once more for each.
+    stats = saved(text_stats(texts.select(F.struct("doc_id", "bad").alias("doc_id"), "text")), "quality-labelled")
+    rows = (
         stats.where(~fails_limits(F.col))
         .select("doc_id.*", features(F.col).alias("f"))
-        .select("bad", "f.*", (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0).alias("held_back")),
-        "quality-labelled",
+        .select("bad", "f.*", (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0).alias("held_back"))
     )
     quantiles = [i / settings.thresholds for i in range(1, settings.thresholds)]
     cuts = rows.groupBy("bad").agg(*[F.percentile_approx(f, quantiles, 1000).alias(f) for f in FEATURES]).collect()
