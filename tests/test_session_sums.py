@@ -59,3 +59,22 @@ def test_one_level_sum_when_tasks_are_few(spark):
     two, n2 = vs.sum_partials(parts)
     assert n1 == n2 == sum(k for _, k in vectors)
     assert np.allclose(one, two, atol=1e-9)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    big = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c")], "k long, v string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = ss.join_salted(big, small, "k", "id").withColumn("task", F.spark_partition_id())
+        rows = joined.groupBy("task").count().collect()
+        assert sum(r["count"] for r in rows) == 8001
+        assert len(rows) == 4 and max(r["count"] for r in rows) < 4000
+        want = big.join(small, "k")
+        assert joined.drop("task").exceptAll(want.select(joined.drop("task").columns)).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

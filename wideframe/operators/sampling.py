@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wideframe.functions.ranking import rank_rows, seeded_key
 from wideframe.layout import ATMOS, Layout
-from wideframe.session import join_small
+from wideframe.session import join_salted, join_small
 
 
 def distinct_ids(samples: DataFrame, layout: Layout = ATMOS) -> DataFrame:
@@ -208,7 +208,7 @@ def sample_batches(
     cand = blocks.select(blk, F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
     cand = cand.withColumn("_k", seeded_key(seed, "round_blocks", "round", blk))
     chosen = rank_rows(cand, order=["_k", blk], group=["round"]).where(F.col("rank") < k).select("round", blk)
-    members = ids.join(chosen, blk)
+    members = join_salted(ids, chosen, blk, sid)
     ranked = rank_rows(members.select("round", sid, blk), order=[sid], group=["round"])
     counts = ranked.groupBy("round").agg(F.count("*").alias("R"))
     nb = F.floor(F.col("R") / batch_size).cast("bigint")

@@ -140,7 +140,7 @@ def write_subset_job(
         q = smallest // 2
         n = q * b + min(b - 1, smallest - q)
     chosen = sp.subset_top_up(d, n, seed, ATMOS).select("sample_id")
-    rows = samples(spark, data_dir).join(chosen, "sample_id", "left_semi").dropDuplicates(["sample_id"])
+    rows = join_small(samples(spark, data_dir), chosen, "sample_id", "left_semi").dropDuplicates(["sample_id"])
     out = out_path or new_output_dir(spark, "subset") + "/subset.parquet"
     rows.write.parquet(out)
     return spark.read.parquet(out)

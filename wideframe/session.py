@@ -100,3 +100,14 @@ def join_small(
     if n <= limit and size <= byte_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def join_salted(big: DataFrame, small: DataFrame, on: str, spread_by: str, salts: int = 32) -> DataFrame:
+    """Inner join for a ``big`` side of which one key may hold a large part.
+
+    Each key's rows are dealt to ``salts`` tasks by ``spread_by``; the other
+    side, which has few rows per key, is repeated for each of them.
+    """
+    dealt = big.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    return dealt.join(copies, [on, "_salt"]).drop("_salt")
