@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -170,16 +172,27 @@ def test_likelihood_equals_the_sum_over_all_state_paths():
     from itertools import product
 
     rng = np.random.default_rng(0)
-    model = hmm_score.Hmm.from_counts(rng.random(2), rng.random((2, 2)), rng.random((2, 3)))
-    sequences = [np.array(s) for s in ([0, 2, 1, 1], [1], [2, 2])]
-    for s, got in zip(sequences, model.log10_likelihoods(sequences)):
-        total = 0.0
+    model = hmm_score.Hmm.from_counts(rng.random(2), rng.random((2, 2)), rng.random((3, 2)))
+    sequences = [np.array(s) for s in ([0, 2, 1, 1, 0], [1], [2, 2])]
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for s, got in zip(sequences, model.log10_likelihoods(sequences, size=2)):
+        total, weighted = 0.0, []
         for path in product(range(2), repeat=len(s)):
             p = model.start[path[0]] * model.emit[s[0], path[0]]
             for t in range(1, len(s)):
                 p *= model.move[path[t - 1], path[t]] * model.emit[s[t], path[t]]
+            weighted.append((path, p))
             total += p
         assert abs(np.log10(total) - got) < 1e-9
+        for path, p in weighted:
+            starts[path[0]] += p / total
+            for t, state in enumerate(path):
+                emitted[s[t], state] += p / total
+                if t:
+                    moves[path[t - 1], state] += p / total
+    # Counts cross the borders of segments.
+    for got, wanted in zip(model.expected_counts(sequences, size=2), (starts, moves, emitted)):
+        assert np.allclose(got, wanted)
 
 
 def test_training_never_lowers_the_likelihood():
@@ -200,6 +213,31 @@ def test_scores_cover_odd_texts(docs):
     assert all(np.isfinite([r["score"], r["base_score"]]).all() for r in got.values())
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_base_scores_match_brute_force_however_many_words_are_frequent(docs, frequent):
+    got = by_id(hmm_score.score_documents(docs, hmm_score.Settings(frequent=frequent, segment=16)))
+    texts = {i: hmm_score.tokens(t) for i, t in enumerate(TEXTS)}
+    learned = Counter(w for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)
+    total, distinct = sum(learned.values()), len(learned)
+    for i, words in texts.items():
+        base = sum(np.log10((learned[w] + 1) / (total + distinct + 1)) for w in words)
+        r = got[i]
+        assert (r["train_tokens"], r["n_known"]) == (total, sum(learned[w] > 0 for w in words))
+        assert r["held_out"] == (zlib.crc32(str(i).encode()) % 7 == 2)
+        assert abs(r["base_score"] - base) < 1e-6 * max(1, abs(base))
+
+
+def test_states_tell_kinds_of_text_apart(spark):
+    # Made-up texts in two vocabularies; ids are null or repeated, which must not change the counts.
+    rows = [(None if i % 3 else i % 9, " ".join(f"{'ab'[i % 2]}{w}" for w in np.random.default_rng(i).integers(0, 40, 60))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = hmm_score.score_documents(table, hmm_score.Settings(frequent=30)).collect()
+    assert len(got) == len(rows)
+    tokens = sum(r["n_tokens"] for r in got)
+    assert sum(r["score"] - r["base_score"] for r in got) > 0.2 * tokens
+    assert all(r["n_known"] == 61 for r in got)
+
+
 def test_repeated_words_match_brute_force(docs):
     got = by_id(text_stats.text_stats(docs))
     for i, text in enumerate(TEXTS):

@@ -1,47 +1,52 @@
 """Score documents with a hidden Markov language model trained on the corpus.
 
-A word counts as a symbol of its own if it is among the most frequent ones,
-otherwise as its shape class (length and kind of characters). Baum-Welch
-trains latent states on the symbols of all training texts: every task sends
-its expected counts, Spark adds them up. The probability of a text is that of
-its symbols, by the scaled forward recursion over the whole text, times that
-of each word within its class.
+Every training word has emission probabilities of its own, so the model grows
+with the vocabulary. Baum-Welch first trains the states on frequent words and
+shape classes of the others: every task sends its expected counts, Spark adds
+them up. The last pass also counts each rare word per state, in a Spark table
+that is joined to the texts that use the word. The scaled forward recursion
+then gives the exact probability of each whole text.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wideframe.llm.common import read_documents, saved
 
 END = b""  # stands after the last word of every text; no word is empty
+PAD = -1  # fills up the last segment of a text; the last row of every emission table
 LENGTHS = 16
 SHAPES = 4 * LENGTHS
 FLUSH = 200_000
+TEXTS_AT_ONCE = 256
+SEGMENTS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Sizes of the model; all bound what the tasks receive.
+    """Sizes of the model.
 
-    ``symbols`` words have a symbol of their own, ``cached`` words have their
-    count at hand in every task (all others are looked up by a join).
+    At most ``frequent`` words are held in every task; rarer ones are looked
+    up by a join. ``own`` is the weight of a state's own counts against the
+    word's frequency in the corpus.
     """
 
     states: int = 4
-    symbols: int = 1000
-    cached: int = 60_000
-    passes: int = 2
+    frequent: int = 200_000
+    passes: int = 5
     segment: int = 64
+    own: float = 0.9
     seed: int = 42
 
 
@@ -90,115 +95,260 @@ def token_counts(documents: DataFrame) -> DataFrame:
     return found.groupBy("token", "shape").agg(F.sum("n").alias("n"))
 
 
+class Segments:
+    """Symbols of several texts, cut into equally long rows; no text is empty."""
+
+    def __init__(self, sequences: list[np.ndarray], size: int):
+        lengths = np.array([len(s) for s in sequences])
+        self.counts = -(-lengths // size)
+        self.ends = np.cumsum(self.counts)
+        self.firsts = self.ends - self.counts
+        flat = np.full(self.ends[-1] * size, PAD, dtype=np.int32)
+        shift = self.firsts * size - (np.cumsum(lengths) - lengths)
+        flat[np.repeat(shift, lengths) + np.arange(lengths.sum())] = np.concatenate(sequences)
+        self.rows = flat.reshape(-1, size)
+
+
 class Hmm:
-    """Start, transition and emission probabilities; the last symbol is padding, which every state emits."""
+    """Start and transition probabilities, and one row of emission probabilities per symbol."""
 
     def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
-        self.start, self.move = start, move
-        self.emit = np.ascontiguousarray(np.concatenate([emit, np.ones((len(start), 1))], axis=1).T)
+        self.start, self.move, self.emit = start, move, emit
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Emissions with a last row for padding, which every state emits."""
+        return np.concatenate([self.emit, np.ones((1, len(self.start)))])
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> Hmm:
-        """States that differ from the symbol frequencies by random factors."""
-        rng = np.random.default_rng(seed)
-        return cls.from_counts(
-            np.ones(states),
-            rng.uniform(1, 2, (states, states)),
-            (frequencies + 1) * rng.uniform(0.5, 1.5, (states, len(frequencies))),
-        )
+        """Lasting states that differ from the symbol frequencies by random factors."""
+        emit = frequencies[:, None] * np.random.default_rng(seed).uniform(0.5, 1.5, (len(frequencies), states))
+        move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
+        return cls(np.full(states, 1 / states), move, emit / np.maximum(emit.sum(0), 1e-300))
 
     @classmethod
-    def from_counts(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> Hmm:
-        """Normalised counts; small constants keep unseen events possible."""
-        start, move, emit = start + 1e-3, move + 1e-3, emit + 1e-2
-        return cls(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
-
-    def expected_counts(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of many equally long, padded sequences at once (rows of ``symbols``)."""
-        rows, steps = symbols.shape
-        pad = len(self.emit) - 1
-        seen = self.emit[symbols]
-        forward = np.empty((steps, rows, len(self.start)))
-        scale = np.empty((steps, rows, 1))
-        state = self.start * seen[:, 0]
-        for t in range(steps):
-            if t:
-                state = (forward[t - 1] @ self.move) * seen[:, t]
-            scale[t] = state.sum(1, keepdims=True)
-            forward[t] = state / scale[t]
-        move = np.zeros_like(self.move)
-        backward = np.ones((rows, len(self.start)))
-        real = symbols != pad
-        for t in range(steps - 1, -1, -1):
-            before = forward[t - 1] if t else None
-            forward[t] *= backward * real[:, t : t + 1]  # now the posterior
-            if t:
-                ahead = seen[:, t] * backward / scale[t]
-                move += self.move * (before.T @ (ahead * real[:, t : t + 1]))
-                backward = ahead @ self.move.T
-        flat = symbols.T.ravel()
-        emit = [np.bincount(flat, forward[:, :, s].ravel(), pad + 1)[:pad] for s in range(len(self.start))]
-        return forward[0].sum(0), move, np.stack(emit)
-
-    def log10_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:
-        """Exact log10 probability of each whole sequence; all of them advance together."""
-        order = np.argsort([-len(s) for s in sequences], kind="stable")
-        lengths = np.array([len(sequences[i]) for i in order])
-        symbols = np.concatenate([sequences[i] for i in order])
-        offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        active = len(order) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-        logs = np.zeros(len(order))
-        state = self.start * self.emit[symbols[offsets]]
-        for t, k in enumerate(active.tolist()):
-            if t:
-                state = (state[:k] @ self.move) * self.emit[symbols[offsets[:k] + t]]
+    def from_counts(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray, own: float = 1.0) -> Hmm:
+        """Normalised counts, emissions mixed with the frequencies over all states."""
+        start, move = start + 1e-3, move + 1e-3
+        by_state = emit / np.maximum(emit.sum(0), 1e-300)
+        overall = emit.sum(1, keepdims=True) / max(emit.sum(), 1e-300)
+        return cls(start / start.sum(), move / move.sum(1, keepdims=True), own * by_state + (1 - own) * overall)
+
+    def _crossings(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each segment makes of any state before it, as scaled matrices and log10 scales."""
+        states = len(self.start)
+        matrices, logs = np.empty((len(rows), states, states)), np.zeros(len(rows))
+        for at in range(0, len(rows), SEGMENTS_AT_ONCE):
+            seen = self.table[rows[at : at + SEGMENTS_AT_ONCE]]
+            state = np.tile(np.eye(states), (len(seen), 1, 1))
+            for t in range(seen.shape[1]):
+                state = ((state * seen[:, t, None]).reshape(-1, states) @ self.move).reshape(state.shape)
+                if t % 8 == 7 or t == seen.shape[1] - 1:
+                    total = state.sum((1, 2))
+                    state /= total[:, None, None]
+                    logs[at : at + len(seen)] += np.log10(total)
+            matrices[at : at + len(seen)] = state
+        return matrices, logs
+
+    def borders(self, cut: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """State before each segment, evidence after it, and the log10 probability of each text."""
+        matrices, scales = self._crossings(cut.rows)
+        before, after = np.empty((2, len(cut.rows), len(self.start)))
+        order = np.argsort(-cut.counts, kind="stable")
+        counts, logs = cut.counts[order], np.zeros(len(order))
+        active = len(order) - np.searchsorted(counts[::-1], np.arange(counts[0]), side="right")
+        state, evidence = np.tile(self.start, (len(order), 1)), np.ones((len(order), len(self.start)))
+        for j, k in enumerate(active.tolist()):
+            at = cut.firsts[order[:k]] + j
+            before[at] = state[:k]
+            state = np.einsum("ki,kij->kj", state[:k], matrices[at])
             total = state.sum(1)
-            logs[:k] += np.log10(total)
+            logs[:k] += np.log10(total) + scales[at]
             state /= total[:, None]
+            at = cut.ends[order[:k]] - 1 - j
+            after[at] = evidence[:k]
+            evidence = np.einsum("kij,kj->ki", matrices[at], evidence[:k])
+            evidence /= evidence.sum(1, keepdims=True)
         result = np.empty(len(order))
         result[order] = logs
-        return result
-
-
-def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> Hmm:
-    """One Baum-Welch pass over all whole texts, cut into segments."""
-    n, pad, group = settings.segment, len(model.emit) - 1, 2048
+        return before, after, result
+
+    def log10_likelihoods(self, sequences: list[np.ndarray], size: int = 64) -> np.ndarray:
+        """Exact log10 probability of each whole sequence."""
+        return self.borders(Segments(sequences, size))[2]
+
+    def posteriors(self, cut: Segments) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Probability of each state at each place, and expected transitions, for some segments at a time."""
+        before, after, _ = self.borders(cut)
+        goes_on = np.ones(len(cut.rows), dtype=bool)
+        goes_on[cut.ends - 1] = False
+        for at in range(0, len(cut.rows), SEGMENTS_AT_ONCE):
+            part = slice(at, at + SEGMENTS_AT_ONCE)
+            rows = cut.rows[part]
+            seen = self.table[rows]
+            forward = np.empty_like(seen)
+            state = before[part]
+            for t in range(rows.shape[1]):
+                forward[:, t] = state * seen[:, t]
+                forward[:, t] /= forward[:, t].sum(1, keepdims=True)
+                state = forward[:, t] @ self.move
+            move, ahead, real = np.zeros_like(self.move), after[part], goes_on[part]
+            for t in range(rows.shape[1] - 1, -1, -1):
+                evidence = ahead @ self.move.T
+                here = forward[:, t] * evidence
+                total = here.sum(1, keepdims=True)
+                move += self.move * (forward[:, t].T @ (ahead * (real[:, None] / total)))
+                forward[:, t] = here / total
+                ahead = seen[:, t] * evidence
+                ahead /= ahead.sum(1, keepdims=True)
+                real = rows[:, t] != PAD
+            yield part, forward, move
+
+    def expected_counts(self, sequences: list[np.ndarray], size: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts of starts, transitions and emissions over whole sequences."""
+        cut = Segments(sequences, size)
+        start, move, emit = np.zeros_like(self.start), np.zeros_like(self.move), np.zeros_like(self.emit)
+        first = np.zeros(len(cut.rows), dtype=bool)
+        first[cut.firsts] = True
+        for part, chance, moves in self.posteriors(cut):
+            start += chance[first[part], 0].sum(0)
+            move += moves
+            emit += _sums(cut.rows[part], chance, len(emit))
+        return start, move, emit
+
+
+def _sums(symbols: np.ndarray, chance: np.ndarray, n: int) -> np.ndarray:
+    """State probabilities added up by symbol."""
+    real = symbols != PAD
+    flat, weights = symbols[real], chance[real]
+    return np.stack([np.bincount(flat, w, n) for w in weights.T], axis=1)
+
+
+def _classed(symbols: pa.Scalar, rare: pa.Scalar, n_own: int) -> np.ndarray:
+    """Symbols of a text with its rare words replaced by their classes."""
+    found = np.frombuffer(symbols.as_buffer(), dtype=np.int32)
+    if len(rare):
+        classes = np.array([shape(w) for w in rare.as_py()], dtype=np.int32)
+        far = found >= n_own
+        found = found.copy()
+        found[far] = n_own + classes[found[far] - n_own]
+    return found
+
+
+def _pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in rows:
+        for at in range(0, b.num_rows, TEXTS_AT_ONCE):
+            yield b.slice(at, TEXTS_AT_ONCE)
+
+
+def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected counts of one Baum-Welch pass over all whole texts."""
+    n_own = len(model.emit) - SHAPES
 
     def partial(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, size = None, [], 0
-
-        def learn() -> None:
-            nonlocal total
-            segments = np.concatenate(waiting)
-            waiting.clear()
-            for at in range(0, len(segments), group):
-                found = np.concatenate([x.ravel() for x in model.expected_counts(segments[at : at + group])])
-                total = found if total is None else total + found
-
-        for b in rows:
-            for packed in b["symbols"]:
-                symbols = np.frombuffer(packed.as_buffer(), dtype=np.int32)
-                padded = np.full(-(-len(symbols) // n) * n, pad, dtype=np.int32)
-                padded[: len(symbols)] = symbols
-                waiting.append(padded.reshape(-1, n))
-                size += len(waiting[-1])
-                if size >= group:
-                    learn()
-                    size = 0
-        if waiting:
-            learn()
+        total = None
+        for b in _pieces(rows):
+            texts = [_classed(s, r, n_own) for s, r in zip(b["symbols"], b["rare"])]
+            found = model.expected_counts(texts, settings.segment)
+            total = found if total is None else tuple(a + x for a, x in zip(total, found))
         if total is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["i", "x"]
-            )
+            flat = np.concatenate([x.ravel() for x in total])
+            used = np.flatnonzero(flat)
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(flat[used])], names=["i", "x"])
 
     states = len(model.start)
-    sums = np.zeros(states + states * states + states * pad)
-    found = encoded.select("symbols").mapInArrow(partial, "i int, x double").groupBy("i").agg(F.sum("x").alias("x"))
-    for r in found.collect():  # as many rows as the model has numbers
-        sums[r["i"]] = r["x"]
+    sums = np.zeros(states + states * states + model.emit.size)
+    found = encoded.select("symbols", "rare").mapInArrow(partial, "i int, x double")
+    found = found.groupBy("i").agg(F.sum("x").alias("x")).toArrow()  # at most as many rows as the model has numbers
+    sums[found["i"].to_numpy()] = found["x"].to_numpy()
     start, move, emit = np.split(sums, [states, states + states * states])
-    return Hmm.from_counts(start, move.reshape(states, states), emit.reshape(states, pad))
+    return start, move.reshape(states, states), emit.reshape(-1, states)
+
+
+def _rare_words(encoded: DataFrame, model: Hmm, settings: Settings) -> DataFrame:
+    """``row, found``: each text's rare words that training texts have, with their counts per state.
+
+    A rare word has few uses by definition, so no task gathers a large part.
+    """
+    n_own, states = len(model.emit) - SHAPES, range(len(model.start))
+    names = ["row", "k", "token", "n", *(f"x{s}" for s in states)]
+
+    def uses(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _pieces(rows):
+            cut = Segments([_classed(s, r, n_own) for s, r in zip(b["symbols"], b["rare"])], settings.segment)
+            n_rare = np.array([len(r) for r in b["rare"]])
+            base = np.cumsum(n_rare) - n_rare  # place of each text's first rare word in the piece
+            places = [np.frombuffer(s.as_buffer(), dtype=np.int32) - n_own for s in b["symbols"]]
+            places = Segments([np.where(p < 0, PAD, p + o).astype(np.int32) for p, o in zip(places, base)], settings.segment)
+            sums, n = np.zeros((n_rare.sum(), len(states))), np.zeros(n_rare.sum(), dtype=np.int64)
+            for part, chance, _ in model.posteriors(cut):
+                sums += _sums(places.rows[part], chance, len(sums))
+                at = places.rows[part]
+                n += np.bincount(at[at != PAD], minlength=len(n))
+            learned = np.repeat(~b["held_out"].to_numpy(zero_copy_only=False), n_rare)
+            columns = [
+                pa.array(np.repeat(b["row"].to_numpy(), n_rare)),
+                pa.array((np.arange(len(n)) - np.repeat(base, n_rare)).astype(np.int32)),
+                b["rare"].flatten(),
+                pa.array(n * learned),
+                *(pa.array((x * learned).astype(np.float32)) for x in sums.T),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = "row long, k int, token binary, n long, " + ", ".join(f"x{s} float" for s in states)
+    found = encoded.where(F.size("rare") > 0).select("row", "held_out", "symbols", "rare").mapInArrow(uses, schema)
+    same = Window.partitionBy("token")
+    totals = [F.sum(c).over(same).cast(t).alias(c) for c, t in [("n", "long"), *((f"x{s}", "float") for s in states)]]
+    return found.select("row", "k", *totals).where("n > 0").groupBy("row").agg(
+        F.collect_list(F.struct("k", "n", *(f"x{s}" for s in states))).alias("found")
+    )
+
+
+def _frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """Words above the lowest count that at most ``most`` words reach, with their counts."""
+    step = F.floor(F.log2("n") * 16)
+    floor, room = None, most
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # about 1,000 rows at most
+        room -= r["count"]
+        if room < 0:
+            break
+        floor = r["step"]
+    if floor is None:
+        return {}
+    found = counts.where(step >= floor).select("token", "n").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    return dict(zip(found["token"].to_pylist(), found["n"].to_pylist()))
+
+
+def _encoded(source: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
+    """Texts as symbols: places in ``frequent``, and after them places in the text's own list of ``rare`` words."""
+    place = {w: i for i, w in enumerate(frequent)}
+    id_type = source.schema["doc_id"].dataType.simpleString()
+
+    def encode_text(text: str | None) -> tuple[bytes, list[bytes]]:
+        words = tokens(text)
+        symbols = np.fromiter(map(place.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+        far = np.flatnonzero(symbols < 0)
+        rare: dict[bytes, int] = {}
+        symbols[far] = [len(place) + rare.setdefault(words[i], len(rare)) for i in far.tolist()]
+        return symbols.tobytes(), list(rare)
+
+    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for b in _pieces(rows):
+            symbols, rare = zip(*(encode_text(t.as_py()) for t in b["text"]))
+            columns = [
+                pa.array(np.arange(row, row + b.num_rows)),
+                b["doc_id"],
+                b["held_out"],
+                pa.array(symbols, pa.binary()),
+                pa.array(rare, pa.list_(pa.binary())),
+            ]
+            row += b.num_rows
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "held_out", "symbols", "rare"])
+
+    schema = f"row long, doc_id {id_type}, held_out boolean, symbols binary, rare array<binary>"
+    return saved(source.mapInArrow(encode, schema), "encoded-texts")
 
 
 def score_documents(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -207,95 +357,76 @@ def score_documents(documents: DataFrame, settings: Settings = Settings()) -> Da
     One row per row of ``documents``: ``doc_id, held_out, n_tokens, n_known``
     (tokens seen in training), ``train_tokens, base_score`` (log10 probability
     by add-one token frequencies) and ``score`` (log10 probability by the
-    hidden Markov model). Null and empty texts have one token, the end. With
-    nothing to learn from, all symbols are equally likely. Documents are taken
-    to have distinct ids.
+    hidden Markov model). Null and empty texts have one token, the end. Every
+    state emits a word that training has not seen with the probability that
+    the add-one frequencies give it. Ids may be null or repeated; other columns
+    are ignored.
     """
     source = documents.select("doc_id", "text", held_out().alias("held_out"))
-    training = source.where("NOT held_out")
-    counts = saved(token_counts(training), "token-counts")
+    counts = saved(token_counts(source.where("NOT held_out")), "token-counts")
     by_shape = {r["shape"]: (r["n"], r["v"]) for r in counts.groupBy("shape").agg(
         F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     total, distinct = (sum(x[i] for x in by_shape.values()) for i in (0, 1))
-    top = counts.orderBy(F.desc("n"), "token").limit(settings.cached).collect()
-    cached = {bytes(r["token"]): r["n"] for r in top}
-    own = {w: i for i, w in enumerate(list(cached)[: settings.symbols])}
-
-    frequencies = np.zeros(len(own) + SHAPES)
-    frequencies[: len(own)] = [cached[w] for w in own]
-    class_sizes = np.array([by_shape.get(s, (0, 0)) for s in range(SHAPES)], dtype=float)
-    for w in own:
-        class_sizes[shape(w)] -= (cached[w], 1)
-    frequencies[len(own) :] = class_sizes[:, 0]
-    class_logs = np.log10(class_sizes.sum(1) + 1)  # add-one estimate with one place for unseen words
-
-    place = {w: i for i, w in enumerate(cached)}
-    symbol_of = np.array([own[w] if w in own else len(own) + shape(w) for w in cached], dtype=np.int32)
-    log_of = np.log10(np.array(list(cached.values()), dtype=float) + 1)
-    schema = (
-        "doc_id {}, held_out boolean, n_tokens long, n_cached long, base double, within double, "
-        "symbols binary, rest array<struct<token: binary, n: int>>"
-    ).format(source.schema["doc_id"].dataType.simpleString())
-    rest_type = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int32())]))
-
-    def encode_text(text: str | None) -> tuple:
-        """Symbols of a text, the logarithms that need no join, and the words that need one."""
-        words = tokens(text)
-        at = np.fromiter(map(place.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        far = np.flatnonzero(at < 0)
-        rest = [words[i] for i in far.tolist()]
-        symbols = symbol_of[at] if len(symbol_of) else np.zeros(len(words), dtype=np.int32)
-        symbols[far] = [len(own) + shape(w) for w in rest]
-        logs = log_of[at] if len(log_of) else np.zeros(len(words))
-        logs[far] = 0
-        classed = symbols >= len(own)
-        within = logs[classed].sum() - class_logs[symbols[classed] - len(own)].sum()
-        items = [{"token": w, "n": n} for w, n in Counter(rest).items()]
-        return len(words), len(words) - len(rest), logs.sum(), within, symbols.tobytes(), items
-
-    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), rest_type]
-        names = ["doc_id", "held_out", "n_tokens", "n_cached", "base", "within", "symbols", "rest"]
-        for whole in rows:
-            for at in range(0, whole.num_rows, 1024):
-                b = whole.slice(at, 1024)
-                columns = zip(*(encode_text(t.as_py()) for t in b["text"]))
-                found = [pa.array(c, t) for c, t in zip(columns, types)]
-                yield pa.RecordBatch.from_arrays([b["doc_id"], b["held_out"], *found], names=names)
-
-    encoded = saved(source.mapInArrow(encode, schema), "encoded-texts")
-    model = Hmm.initial(frequencies, settings.states, settings.seed)
-    for _ in range(settings.passes):
-        model = _add_up(encoded.where("NOT held_out"), model, settings)
+    frequent = _frequent(counts, settings.frequent)
+    encoded = _encoded(source, frequent)
+
+    own_counts = np.fromiter(frequent.values(), dtype=float, count=len(frequent))
+    classes = np.array([by_shape.get(s, (0, 0))[0] for s in range(SHAPES)], dtype=float)
+    np.subtract.at(classes, [shape(w) for w in frequent] or np.zeros(0, dtype=int), own_counts)
+    before = model = Hmm.initial(np.concatenate([own_counts, classes]) / max(total, 1), settings.states, settings.seed)
+    emitted = np.zeros_like(model.emit)
+    for _ in range(settings.passes if total else 0):
+        before = model
+        start, move, emitted = _add_up(encoded.where("NOT held_out"), model, settings)
+        model = Hmm.from_counts(start, move, emitted, settings.own)
+
+    # Rare words are counted with the model that gave the last counts, so all emissions of a state add up to one.
+    per_state = np.maximum(emitted.sum(0), 1e-300)
+    unseen = 1 / (total + distinct + 1)
+
+    def emissions(by_state: np.ndarray, n: np.ndarray) -> np.ndarray:
+        mixed = settings.own * by_state / per_state + (1 - settings.own) * n[:, None] / max(total, 1)
+        return (1 - unseen) * mixed
+
+    n_own, own = len(frequent), emissions(emitted[: len(frequent)], own_counts)
+    start, move, states = model.start, model.move, settings.states
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in rows:
-            if b.num_rows:
-                sequences = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in b["symbols"]]
-                logs = pa.array(model.log10_likelihoods(sequences))
-                columns = [b[c] for c in ("doc_id", "held_out", "n_tokens", "n_cached", "base", "within")]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, logs], names=["doc_id", "held_out", "n_tokens", "n_cached", "base", "within", "hmm"]
-                )
-
-    scored = encoded.drop("rest").mapInArrow(score, schema[: schema.index(", symbols")] + ", hmm double")
-    looked_up = (
-        encoded.select("doc_id", F.explode("rest").alias("r"))
-        .select("doc_id", "r.*")
-        .join(counts.select("token", F.col("n").alias("c")), "token")
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_rest"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("log_rest"))
-    )
-    log_rest = F.coalesce("log_rest", F.lit(0.0))
-    return scored.join(looked_up, "doc_id", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_cached") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + log_rest - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (F.col("hmm") + F.col("within") + log_rest).alias("score"),
+        for b in _pieces(rows):
+            n_rare = b["n_rare"].to_numpy()
+            base = n_own + np.cumsum(n_rare) - n_rare
+            symbols = [np.frombuffer(s.as_buffer(), dtype=np.int32) for s in b["symbols"]]
+            symbols = [np.where(s < n_own, s, s - n_own + o).astype(np.int32) for s, o in zip(symbols, base)]
+            seen = np.concatenate([own_counts, np.zeros(n_rare.sum())])
+            table = np.concatenate([own, np.full((n_rare.sum(), states), unseen)])
+            found = b["found"].flatten()
+            if len(found):
+                k, n, *x = (c.to_numpy(zero_copy_only=False) for c in found.flatten())
+                at = np.repeat(base, [len(f) for f in b["found"]]) + k
+                seen[at] = n
+                table[at] = emissions(np.stack(x, axis=1).astype(float), n)
+            logs = np.log10(seen + 1) + np.log10(unseen)
+            columns = [
+                b["doc_id"],
+                b["held_out"],
+                pa.array([len(s) for s in symbols], pa.int64()),
+                pa.array([np.count_nonzero(seen[s]) for s in symbols], pa.int64()),
+                pa.array([total] * len(symbols), pa.int64()),
+                pa.array([logs[s].sum() for s in symbols], pa.float64()),
+                pa.array(Hmm(start, move, table).log10_likelihoods(symbols, settings.segment)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    rare = _rare_words(encoded, before, settings)
+    texts = encoded.select("row", "doc_id", "held_out", "symbols", F.size("rare").cast("long").alias("n_rare"))
+    nothing = F.array().cast(rare.schema["found"].dataType)
+    looked_up = texts.where("n_rare > 0").join(rare, "row", "left").withColumn("found", F.coalesce("found", nothing))
+    schema = (
+        f"doc_id {source.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
+        "train_tokens long, base_score double, score double"
     )
+    return texts.where("n_rare = 0").withColumn("found", nothing).unionByName(looked_up).drop("row").mapInArrow(score, schema)
 
 
 def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
