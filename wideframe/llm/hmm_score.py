@@ -30,7 +30,8 @@ LENGTHS = 16
 SHAPES = 4 * LENGTHS
 FLUSH = 200_000
 TEXTS_AT_ONCE = 256
-SEGMENTS_AT_ONCE = 2048
+SEGMENTS_AT_ONCE = 1024
+CHUNK = 1 << 16  # numbers whose places fit two bytes
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Settings:
 
     states: int = 4
     frequent: int = 200_000
-    passes: int = 5
+    passes: int = 4
     segment: int = 64
     own: float = 0.9
     seed: int = 42
@@ -116,9 +117,9 @@ class Hmm:
         self.start, self.move, self.emit = start, move, emit
 
     @cached_property
-    def table(self) -> np.ndarray:
-        """Emissions with a last row for padding, which every state emits."""
-        return np.concatenate([self.emit, np.ones((1, len(self.start)))])
+    def columns(self) -> np.ndarray:
+        """Emissions by state, with a last place for padding, which every state emits."""
+        return np.concatenate([self.emit, np.ones_like(self.emit[:1], shape=(1, len(self.start)))]).T.copy()
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> Hmm:
@@ -135,30 +136,43 @@ class Hmm:
         overall = emit.sum(1, keepdims=True) / max(emit.sum(), 1e-300)
         return cls(start / start.sum(), move / move.sum(1, keepdims=True), own * by_state + (1 - own) * overall)
 
+    def for_learning(self) -> Hmm:
+        """The same chances of states in single precision: only a symbol's ratios between states matter for them."""
+        ratios = self.emit / np.maximum(self.emit.max(1, keepdims=True), 1e-300)
+        return Hmm(*(x.astype(np.float32) for x in (self.start, self.move, ratios)))
+
+    def _seen(self, rows: np.ndarray) -> np.ndarray:
+        """Emissions by place, state and segment, so that every step works on whole rows of numbers."""
+        return np.stack([column[rows.T] for column in self.columns], axis=1)
+
     def _crossings(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each segment makes of any state before it, as scaled matrices and log10 scales."""
         states = len(self.start)
-        matrices, logs = np.empty((len(rows), states, states)), np.zeros(len(rows))
+        matrices, logs = np.empty((len(rows), states, states), self.emit.dtype), np.zeros(len(rows))
+        ahead = np.ascontiguousarray(self.move.T)
         for at in range(0, len(rows), SEGMENTS_AT_ONCE):
-            seen = self.table[rows[at : at + SEGMENTS_AT_ONCE]]
-            state = np.tile(np.eye(states), (len(seen), 1, 1))
-            for t in range(seen.shape[1]):
-                state = ((state * seen[:, t, None]).reshape(-1, states) @ self.move).reshape(state.shape)
-                if t % 8 == 7 or t == seen.shape[1] - 1:
-                    total = state.sum((1, 2))
-                    state /= total[:, None, None]
-                    logs[at : at + len(seen)] += np.log10(total)
-            matrices[at : at + len(seen)] = state
+            seen = self._seen(rows[at : at + SEGMENTS_AT_ONCE])
+            steps, _, size = seen.shape
+            state = np.repeat(np.eye(states, dtype=self.emit.dtype)[:, :, None], size, axis=2)  # state now, state before, segment
+            for t in range(steps):
+                state *= seen[t][:, None]
+                state = (ahead @ state.reshape(states, -1)).reshape(state.shape)
+                if t % 8 == 7 or t == steps - 1:
+                    total = state.sum((0, 1))
+                    state /= total
+                    logs[at : at + size] += np.log10(total)
+            matrices[at : at + size] = state.transpose(2, 1, 0)
         return matrices, logs
 
     def borders(self, cut: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """State before each segment, evidence after it, and the log10 probability of each text."""
         matrices, scales = self._crossings(cut.rows)
-        before, after = np.empty((2, len(cut.rows), len(self.start)))
+        before, after = np.empty((2, len(cut.rows), len(self.start)), self.emit.dtype)
         order = np.argsort(-cut.counts, kind="stable")
         counts, logs = cut.counts[order], np.zeros(len(order))
         active = len(order) - np.searchsorted(counts[::-1], np.arange(counts[0]), side="right")
-        state, evidence = np.tile(self.start, (len(order), 1)), np.ones((len(order), len(self.start)))
+        state = np.tile(self.start, (len(order), 1))
+        evidence = np.ones_like(state)
         for j, k in enumerate(active.tolist()):
             at = cut.firsts[order[:k]] + j
             before[at] = state[:k]
@@ -179,40 +193,39 @@ class Hmm:
         return self.borders(Segments(sequences, size))[2]
 
     def posteriors(self, cut: Segments) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Probability of each state at each place, and expected transitions, for some segments at a time."""
+        """For some segments at a time: chance of each state by place, state and segment, and expected transitions."""
         before, after, _ = self.borders(cut)
         goes_on = np.ones(len(cut.rows), dtype=bool)
         goes_on[cut.ends - 1] = False
+        back = np.ascontiguousarray(self.move.T)
         for at in range(0, len(cut.rows), SEGMENTS_AT_ONCE):
             part = slice(at, at + SEGMENTS_AT_ONCE)
-            rows = cut.rows[part]
-            seen = self.table[rows]
-            forward = np.empty_like(seen)
-            state = before[part]
-            for t in range(rows.shape[1]):
-                forward[:, t] = state * seen[:, t]
-                forward[:, t] /= forward[:, t].sum(1, keepdims=True)
-                state = forward[:, t] @ self.move
-            move, ahead, real = np.zeros_like(self.move), after[part], goes_on[part]
-            for t in range(rows.shape[1] - 1, -1, -1):
-                evidence = ahead @ self.move.T
-                here = forward[:, t] * evidence
-                total = here.sum(1, keepdims=True)
-                move += self.move * (forward[:, t].T @ (ahead * (real[:, None] / total)))
-                forward[:, t] = here / total
-                ahead = seen[:, t] * evidence
-                ahead /= ahead.sum(1, keepdims=True)
-                real = rows[:, t] != PAD
-            yield part, forward, move
+            seen = self._seen(cut.rows[part])
+            real = np.concatenate([cut.rows[part].T != PAD, goes_on[None, part]])
+            chance, state = np.empty_like(seen), before[part].T
+            for t in range(len(seen)):
+                np.multiply(state, seen[t], out=chance[t])
+                chance[t] /= chance[t].sum(0)
+                state = back @ chance[t]
+            move, ahead = np.zeros_like(self.move), after[part].T
+            for t in range(len(seen) - 1, -1, -1):
+                evidence = self.move @ ahead
+                here = chance[t] * evidence
+                total = here.sum(0)
+                move += self.move * (chance[t] @ (ahead * real[t + 1] / total).T)
+                np.divide(here, total, out=chance[t])
+                ahead = seen[t] * evidence
+                ahead /= ahead.sum(0)
+            yield part, chance, move
 
     def expected_counts(self, sequences: list[np.ndarray], size: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch counts of starts, transitions and emissions over whole sequences."""
         cut = Segments(sequences, size)
-        start, move, emit = np.zeros_like(self.start), np.zeros_like(self.move), np.zeros_like(self.emit)
+        start, move, emit = (np.zeros(x.shape) for x in (self.start, self.move, self.emit))
         first = np.zeros(len(cut.rows), dtype=bool)
         first[cut.firsts] = True
         for part, chance, moves in self.posteriors(cut):
-            start += chance[first[part], 0].sum(0)
+            start += chance[0][:, first[part]].sum(1)
             move += moves
             emit += _sums(cut.rows[part], chance, len(emit))
         return start, move, emit
@@ -220,18 +233,26 @@ class Hmm:
 
 def _sums(symbols: np.ndarray, chance: np.ndarray, n: int) -> np.ndarray:
     """State probabilities added up by symbol."""
-    real = symbols != PAD
-    flat, weights = symbols[real], chance[real]
-    return np.stack([np.bincount(flat, w, n) for w in weights.T], axis=1)
+    flat = symbols.T.ravel() - PAD  # padding comes first
+    return np.stack([np.bincount(flat, chance[:, s].ravel(), n + 1)[1:] for s in range(chance.shape[1])], axis=1)
+
+
+def _packed(symbols: np.ndarray) -> bytes:
+    """Symbols as bytes, all lowest bytes first: frequent words have low numbers, so the rest is mostly zeros."""
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(symbols: pa.Scalar) -> np.ndarray:
+    """What :func:`_packed` took."""
+    return np.frombuffer(symbols.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def _classed(symbols: pa.Scalar, rare: pa.Scalar, n_own: int) -> np.ndarray:
     """Symbols of a text with its rare words replaced by their classes."""
-    found = np.frombuffer(symbols.as_buffer(), dtype=np.int32)
+    found = _unpacked(symbols)
     if len(rare):
         classes = np.array([shape(w) for w in rare.as_py()], dtype=np.int32)
         far = found >= n_own
-        found = found.copy()
         found[far] = n_own + classes[found[far] - n_own]
     return found
 
@@ -244,24 +265,38 @@ def _pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected counts of one Baum-Welch pass over all whole texts."""
-    n_own = len(model.emit) - SHAPES
+    n_own, learner = len(model.emit) - SHAPES, model.for_learning()
 
     def partial(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for b in _pieces(rows):
             texts = [_classed(s, r, n_own) for s, r in zip(b["symbols"], b["rare"])]
-            found = model.expected_counts(texts, settings.segment)
+            found = learner.expected_counts(texts, settings.segment)
             total = found if total is None else tuple(a + x for a, x in zip(total, found))
         if total is not None:
             flat = np.concatenate([x.ravel() for x in total])
-            used = np.flatnonzero(flat)
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(flat[used])], names=["i", "x"])
+            for chunk, at in enumerate(range(0, len(flat), CHUNK)):
+                part = flat[at : at + CHUNK]
+                used = np.flatnonzero(part)
+                if len(used):
+                    columns = [[chunk], [used.astype(np.uint16).tobytes()], [part[used].astype(np.float32).tobytes()]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CHUNK)
+        for b in rows:
+            for chunk, used, x in zip(*(b[c] for c in names)):
+                total[np.frombuffer(used.as_buffer(), np.uint16)] += np.frombuffer(x.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()], pa.int32()), pa.array([total.tobytes()])], names=["chunk", "x"])
 
+    names, types = ["chunk", "used", "x"], [pa.int32(), pa.binary(), pa.binary()]
     states = len(model.start)
-    sums = np.zeros(states + states * states + model.emit.size)
-    found = encoded.select("symbols", "rare").mapInArrow(partial, "i int, x double")
-    found = found.groupBy("i").agg(F.sum("x").alias("x")).toArrow()  # at most as many rows as the model has numbers
-    sums[found["i"].to_numpy()] = found["x"].to_numpy()
+    size = states + states * states + model.emit.size
+    sums = np.zeros(-(-size // CHUNK) * CHUNK)
+    found = encoded.select("symbols", "rare").mapInArrow(partial, "chunk int, used binary, x binary")
+    for r in found.groupBy("chunk").applyInArrow(add, "chunk int, x binary").collect():  # as large as the model
+        sums[r["chunk"] * CHUNK :][:CHUNK] = np.frombuffer(r["x"])
+    sums = sums[:size]
     start, move, emit = np.split(sums, [states, states + states * states])
     return start, move.reshape(states, states), emit.reshape(-1, states)
 
@@ -272,6 +307,7 @@ def _rare_words(encoded: DataFrame, model: Hmm, settings: Settings) -> DataFrame
     A rare word has few uses by definition, so no task gathers a large part.
     """
     n_own, states = len(model.emit) - SHAPES, range(len(model.start))
+    learner = model.for_learning()
     names = ["row", "k", "token", "n", *(f"x{s}" for s in states)]
 
     def uses(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,10 +315,10 @@ def _rare_words(encoded: DataFrame, model: Hmm, settings: Settings) -> DataFrame
             cut = Segments([_classed(s, r, n_own) for s, r in zip(b["symbols"], b["rare"])], settings.segment)
             n_rare = np.array([len(r) for r in b["rare"]])
             base = np.cumsum(n_rare) - n_rare  # place of each text's first rare word in the piece
-            places = [np.frombuffer(s.as_buffer(), dtype=np.int32) - n_own for s in b["symbols"]]
+            places = [_unpacked(s) - n_own for s in b["symbols"]]
             places = Segments([np.where(p < 0, PAD, p + o).astype(np.int32) for p, o in zip(places, base)], settings.segment)
             sums, n = np.zeros((n_rare.sum(), len(states))), np.zeros(n_rare.sum(), dtype=np.int64)
-            for part, chance, _ in model.posteriors(cut):
+            for part, chance, _ in learner.posteriors(cut):
                 sums += _sums(places.rows[part], chance, len(sums))
                 at = places.rows[part]
                 n += np.bincount(at[at != PAD], minlength=len(n))
@@ -331,7 +367,7 @@ def _encoded(source: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
         far = np.flatnonzero(symbols < 0)
         rare: dict[bytes, int] = {}
         symbols[far] = [len(place) + rare.setdefault(words[i], len(rare)) for i in far.tolist()]
-        return symbols.tobytes(), list(rare)
+        return _packed(symbols), list(rare)
 
     def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -396,7 +432,7 @@ def score_documents(documents: DataFrame, settings: Settings = Settings()) -> Da
         for b in _pieces(rows):
             n_rare = b["n_rare"].to_numpy()
             base = n_own + np.cumsum(n_rare) - n_rare
-            symbols = [np.frombuffer(s.as_buffer(), dtype=np.int32) for s in b["symbols"]]
+            symbols = [_unpacked(s) for s in b["symbols"]]
             symbols = [np.where(s < n_own, s, s - n_own + o).astype(np.int32) for s, o in zip(symbols, base)]
             seen = np.concatenate([own_counts, np.zeros(n_rare.sum())])
             table = np.concatenate([own, np.full((n_rare.sum(), states), unseen)])
