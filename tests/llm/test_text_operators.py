@@ -110,6 +110,14 @@ def test_notices_get_the_licence_they_name(spark):
         "Licensed under the Apache License, Version 2.0": "apache",
         "Licensed under CC BY 4.0": "cc-by",
         "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "This text: CC BY-SA 4.0": "cc-by-sa",
+        "under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "under the terms of the GNU Affero General Public License": "agpl,gpl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "Mit dem Identifier der License SPDX": "",
     }
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     got = by_id(license_scan.scan_licenses(docs))

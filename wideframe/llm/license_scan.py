@@ -58,6 +58,16 @@ TEMPLATES = (
     Template("cc-by", "Licensed under CC BY 4.0", name=r"\bcc by [0-9]"),
     Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License",
              name=r"\battribution (?:[0-9]|international|license)"),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License",
+             name=r"\battribution noncommercial (?:[0-9]|international|license)"),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International License",
+             name=r"\battribution sharealike (?:[0-9]|international|license)"),
+    Template("cc-by-sa", "CC BY-SA 4.0", name=r"\bcc by sa [0-9]"),
+    Template("lgpl", "under the terms of the GNU Lesser General Public License", name=r"\blesser general public license\b"),
+    Template("agpl", "under the terms of the GNU Affero General Public License", name=r"\baffero general public license\b"),
+    Template("mit", "SPDX-License-Identifier: MIT", 1.0, name=r"\blicense identifier mit\b"),
+    Template("apache", "SPDX-License-Identifier: Apache-2.0", 1.0, name=r"\blicense identifier apache\b"),
+    Template("mpl", "SPDX-License-Identifier: MPL-2.0", 1.0, name=r"\blicense identifier mpl\b"),
 )
 
 
