@@ -305,6 +305,57 @@ def test_personal_data(docs):
     assert docs.select(pii.redacted(text, spans)).first()[0] == "call [PHONE] now"
 
 
+def base_spans(text: str) -> str:
+    """Personal data with a fixed format, found the plain way."""
+    local = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    numbers = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    cards, phones = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(value: str) -> bool:
+        digits = [int(c) for c in value if c.isdigit()]
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+        return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+    checks = [
+        ("email", local, lambda v: True),
+        ("ip", numbers, lambda v: all(int(x) <= 255 for x in v.split("."))),
+        ("card", cards, luhn),
+        ("phone", phones, lambda v: 9 <= sum(c.isdigit() for c in v) <= 15),
+    ]
+    return ",".join(
+        f"{kind}:{m.start()}:{m.end()}" for kind, pattern, ok in checks for m in pattern.finditer(text) if ok(m[0])
+    )
+
+
+def test_formatted_personal_data_matches_brute_force(spark):
+    # Made-up text that mixes pieces of addresses and numbers; none belongs to anybody.
+    pieces = ["a.b@", "c-d.org", "@x.y", ".", "1.2.3.4", "256.1.1.1.7", "4111 1111 1111 1111", "+1 (555) 010-9999", "-", " ",
+              "0", "+49", "é", "\n", "5500-0000-0000-0004", "(12)", "12.", "z"]
+    rng = np.random.default_rng(5)
+    texts = [*TEXTS, *("".join(rng.choice(pieces, rng.integers(1, 40))) for _ in range(300))]
+    rows = [(i if i % 50 else None, t) for i, t in enumerate(texts)]
+    got = pii.personal_data_report(spark.createDataFrame(rows + rows[:40], "doc_id long, text string")).collect()
+    want = [(i, hashlib.sha256(base_spans(t or "").encode()).hexdigest()) for i, t in rows + rows[:40]]
+    assert Counter((r["doc_id"], r["base_sha256"]) for r in got) == Counter(want)
+
+
+def test_short_secrets_and_local_numbers_are_found(spark):
+    # Made-up secrets and numbers, among harmless text that looks a little like them.
+    rows = [
+        (1, 'then password = "hunter2x" was set'),
+        (2, "The passphrase is blue42sky."),
+        (3, "call me at (030) 555-0199 today"),
+        (4, "The key: in the door. Version 1.2.3.4000 of 2024, see news/2024/some-long-article-name"),
+        (5, "Scores 100 200 3000 and pages 12-14, secret of the monkey"),
+        (6, None),
+    ]
+    rows += [(100 + i, f'token = "{hashlib.md5(str(i).encode()).hexdigest()}" a{i}@b.org 1.{i}') for i in range(60)]
+    got = by_id(pii.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["spans"] for i in (1, 2, 4, 5, 6)] == ["password:17:25", "password:18:27", "", "", ""]
+    assert got[3]["spans"] == "local_phone:11:25"
+    assert all(got[100 + i]["spans"].count("secret:9:41") == 1 for i in range(60))
+
+
 def test_mix_meets_budget_and_repeats(spark):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
