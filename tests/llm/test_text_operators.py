@@ -305,6 +305,20 @@ def test_personal_data(docs):
     assert docs.select(pii.redacted(text, spans)).first()[0] == "call [PHONE] now"
 
 
+def test_questions_with_long_lists_of_values(spark):
+    # A made-up question whose values are far longer than the words around them.
+    question = "Which of the numbers {} is the largest one that Anna wrote on the old wall before the rain came?"
+    numbers, others = (" ".join(str(k * i) for i in range(1000, 1080)) for k in (3, 7))
+    rows = [(1, "So. " + question.format(others)), (2, "a <b> #> <# 12 > 7. " + question.format(numbers)), (3, prose(3, 90))]
+    bench = spark.createDataFrame([(7, question.format(numbers))], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(decontaminate.contaminated_documents(docs, bench))
+    assert {d: (r["coverage"], r["n_changed"]) for d, r in got.items()} == {1: (1.0, 1), 2: (1.0, 0)}
+    sizes = docs.select(F.size(decontaminate.canonical_words(F.col("text"))).alias("a"),
+                        F.size(decontaminate.canonical_words(F.col("text"), True)).alias("b"))
+    assert sizes.where("a <> b").count() == 0
+
+
 def base_spans(text: str) -> str:
     """Personal data with a fixed format, found the plain way."""
     local = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

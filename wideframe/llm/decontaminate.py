@@ -49,13 +49,11 @@ def canonical_words(text: Column, with_values: bool = False) -> Column:
     Neighbouring placeholders of one type become one, so a name may have any number of words.
     """
     value = "$0" if with_values else ""
-    plain = F.replace(text, F.lit("<"), F.lit(" "))
-    numbers = F.regexp_replace(plain, NUMBER, f"<#{value}>")
-    units = F.when(F.contains(numbers, F.lit("<#")), F.regexp_replace(numbers, UNIT, f"<~{value}>")).otherwise(numbers)
-    names = F.regexp_replace(units, NAME, f"<@{value}>")
-    inner, space = ("[^<>]{0,99}", " ") if with_values else ("", "")
-    between = "|".join(rf"(?<=<{t}{inner}>)[^<>\p{{L}}\p{{N}}]{{1,3}}<{t}" for t in "#~@")
-    merged = F.regexp_replace(names, f">(?:{between})", space)
+    plain = F.translate(text, "<>", "  ")
+    numbers = F.regexp_replace(plain, NUMBER, f"<#{value}#>")
+    units = F.when(F.contains(numbers, F.lit("<#")), F.regexp_replace(numbers, UNIT, f"<~{value}~>")).otherwise(numbers)
+    names = F.regexp_replace(units, NAME, f"<@{value}@>")
+    merged = F.regexp_replace(names, r"([#~@])>[^<>\p{L}\p{N}]{1,3}<\1", " " if with_values else "")
     return F.regexp_extract_all(F.lower(merged), F.lit(TOKEN), F.lit(0))
 
 
