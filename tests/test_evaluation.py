@@ -105,6 +105,29 @@ def test_mean_fallback_replaces_only_weak(spark, medium):
     assert changed > 0
 
 
+def test_batch_loss_can_be_chosen(spark, medium):
+    def losses(loss) -> dict:
+        rows = ev.batch_metrics_job(spark, medium, batch_size=10, loss=loss).collect()
+        return {(r["model_id"], r["batch_id"]): (r["loss"], r["r2"]) for r in rows}
+
+    squared, own = losses("squared"), losses(lambda y, yh: 2 * (y - yh) * (y - yh))
+    assert len(squared) > 2
+    for k, (value, r2) in squared.items():
+        assert own[k] == (pytest.approx(2 * value), pytest.approx(r2))
+    sql = ev.BATCH_METRICS_SQL.replace("1024", "10")
+    error = "sum((z.y - z.yh) * (z.y - z.yh)) AS ss_res"
+    other = {
+        "absolute": "abs(z.y - z.yh)",
+        "huber": "CASE WHEN abs(z.y - z.yh) <= 1 THEN (z.y - z.yh) ** 2 / 2 ELSE abs(z.y - z.yh) - 0.5 END",
+    }
+    for name, value in other.items():
+        stated = sql.replace(error, f"{error}, sum({value}) AS l").replace("sum(ss_res) / (max", "sum(l) / (max")
+        want = {(r[0], r[1]): r[3] for r in duck(medium, stated)}
+        got = losses(name)
+        assert got.keys() == want.keys()
+        assert all(got[k][0] == pytest.approx(want[k]) for k in want)
+
+
 def test_batch_metrics_over_many_small_batches(spark, data_root):
     import os
 

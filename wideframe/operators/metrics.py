@@ -19,6 +19,8 @@ constant target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,19 @@ from wideframe.session import cut_lineage, join_small
 from wideframe.sources.tables import pack, string_array, valid
 
 
+def _huber(y: Column, yh: Column) -> Column:
+    """Half the squared error up to 1, linear beyond."""
+    e = F.abs(y - yh)
+    return F.when(e <= 1, 0.5 * e * e).otherwise(e - 0.5)
+
+
+LOSSES: dict[str, Callable[[Column, Column], Column]] = {
+    "squared": lambda y, yh: (y - yh) * (y - yh),
+    "absolute": lambda y, yh: F.abs(y - yh),
+    "huber": _huber,
+}
+
+
 def attach_predictions(
     preds: DataFrame,
     samples: DataFrame,
@@ -65,13 +80,18 @@ def _pairs(joined: DataFrame, keys: list[str], outer: bool = False) -> DataFrame
     )
 
 
-def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) -> DataFrame:
+def target_sums(
+    joined: DataFrame,
+    keys: list[str],
+    count_rows: bool = False,
+    loss: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """``(*keys, pos, n, ss_tot, ss_res)`` over pairs where both values are valid.
 
     Every ``(keys, pos)`` that has a joined row appears, with ``n = 0`` and zero sums when no pair of that target is valid.
     With ``count_rows`` a ``rows`` column counts joined rows per key
     (including rows whose ``y_hat`` is NULL) on the ``pos = 0`` row, from
-    the same scan.
+    the same scan. With ``loss`` a ``loss`` column sums it over the same pairs.
     """
     e = _pairs(joined, keys, outer=count_rows)
     ok = F.col("y").isNotNull() & F.col("yh").isNotNull()
@@ -83,6 +103,8 @@ def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) ->
     ]
     if count_rows:
         aggs.append(F.count("*").alias("_rows"))
+    if loss:
+        aggs.append(F.sum(F.when(ok, loss(F.col("y"), F.col("yh")))).alias("loss"))
     m = e.groupBy(*keys, "pos").agg(*aggs)
     out = [
         *keys, "pos", "n",
@@ -92,6 +114,8 @@ def target_sums(joined: DataFrame, keys: list[str], count_rows: bool = False) ->
     ]
     if count_rows:
         out.append("_rows")
+    if loss:
+        out.append("loss")
     return m.select(*out)
 
 
@@ -222,31 +246,48 @@ def soft_cross_entropy(joined: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def batch_metrics(
-    joined: DataFrame, stats: DataFrame, layout: Layout = ATMOS, batch_size: int = 1024
+    preds: DataFrame,
+    samples: DataFrame,
+    stats: DataFrame,
+    layout: Layout = ATMOS,
+    batch_size: int = 1024,
+    loss: str | Callable[[Column, Column], Column] = "squared",
 ) -> DataFrame:
     """Loss and clipped mean R² of each fixed-size batch of a model's rows in sample order.
 
-    Only the narrow ``(model_id, sample_id)`` keys of complete rows are
-    ranked (per model, by sample id) with the distributed ranker, so its
-    checkpoint holds keys, not the standardized arrays; the ranks are then
-    joined to the rows and the batch sums combine map-side.
+    ``loss`` names one of :data:`LOSSES` or is a function of the true and the
+    predicted value (both standardized); a batch's loss is its mean over all
+    values. R² does not depend on it.
+
+    Batches are numbered on ids alone: those of samples without a missing
+    target and of stored predictions. Predictions, targets and batch numbers
+    then meet on the sample id, and each batch is brought into one task before
+    its rows are taken apart, so no exploded row is shuffled.
     """
     sid = layout.id_col
-    z = standardized_pairs(joined, stats).select("model_id", sid, "y", "y_hat")
-    keys = complete_rows(joined).select("model_id", sid)
-    ranked = z.join(rank_rows(keys, order=[sid], group=["model_id"]), ["model_id", sid])
-    b = ranked.withColumn("batch_id", F.floor(F.col("rank") / batch_size).cast("bigint"))
-    s = target_sums(b, ["model_id", "batch_id"])
+    missing = F.exists(pack(layout.targets), lambda v: v.isNull() | F.isnan(v))
+    whole, stored = samples.where(~missing), preds.where(F.col("y_hat").isNotNull())
+    keys = stored.select("model_id", sid).join(whole.select(sid).distinct(), sid)
+    ranked = rank_rows(keys, order=[sid], group=["model_id"])
+    batch = F.floor(F.col("rank") / batch_size).cast("bigint")
+    # One row per sample, with one entry per model that predicts it.
+    numbers = ranked.groupBy(sid).agg(F.map_from_entries(F.collect_list(F.struct("model_id", batch))).alias("batches"))
+    rows = attach_predictions(stored, whole, layout, keep=()).join(numbers, sid)
+    numbered = rows.select("model_id", F.element_at("batches", F.col("model_id")).alias("batch_id"), "y", "y_hat")
+    batches = standardized_pairs(numbered, stats).select("model_id", "batch_id", "y", "y_hat")
+    s = target_sums(
+        batches.repartition("model_id", "batch_id"), ["model_id", "batch_id"], loss=LOSSES[loss] if isinstance(loss, str) else loss
+    )
     sc = clipped_score(F.col("ss_tot"), F.col("ss_res"))
     agg = s.groupBy("model_id", "batch_id").agg(
         F.max("n").alias("n"),
-        F.sum("ss_res").alias("sr"),
+        F.sum("loss").alias("total"),
         F.count("*").alias("t"),
         F.avg(sc).alias("r2"),
     )
     return agg.select(
         "model_id", "batch_id", F.col("n").cast("bigint"),
-        (F.col("sr") / (F.col("n") * F.col("t"))).alias("loss"), "r2",
+        (F.col("total") / (F.col("n") * F.col("t"))).alias("loss"), "r2",
     )
 
 

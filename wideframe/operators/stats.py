@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideframe.layout import ATMOS, Layout
+from wideframe.session import join_small
 from wideframe.sources.tables import distinct_samples, pack, string_array, valid
 
 STATS_COLUMNS = [
@@ -156,8 +157,13 @@ def constant_columns(samples: DataFrame, layout: Layout = ATMOS) -> DataFrame:
     )
 
 
-def block_moments(samples: DataFrame, layout: Layout = ATMOS) -> DataFrame:
-    """Valid count, mean and sample variance per ``(block, variable)`` over distinct samples."""
+def block_moments(samples: DataFrame, layout: Layout = ATMOS, rows_per_task: int = 100_000) -> DataFrame:
+    """Valid count, mean and sample variance per ``(block, variable)`` over distinct samples.
+
+    Packed rows are partitioned by block, larger blocks in several parts of
+    about ``rows_per_task`` rows, so each task sends on partial results of few
+    blocks. Copies share block and id, and so meet in one part.
+    """
     blk = layout.block_col
     if "x" in samples.columns:
         narrow = samples.select(layout.id_col, blk, "x", "y")
@@ -165,7 +171,10 @@ def block_moments(samples: DataFrame, layout: Layout = ATMOS) -> DataFrame:
         narrow = samples.select(
             layout.id_col, blk, pack(layout.features).alias("x"), pack(layout.targets).alias("y")
         )
-    d = distinct_samples(narrow, layout)
+    parts = samples.groupBy(blk).agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
+    part = F.pmod(F.xxhash64(layout.id_col), F.col("_parts"))
+    placed = join_small(narrow, parts, blk).withColumn("_part", part).drop("_parts").repartition(blk, "_part")
+    d = placed.dropDuplicates([blk, "_part", layout.id_col])
     m = raw_moments(long_values(d, layout, keep=(blk,)), [blk, "idx"])
     const = F.col("min") == F.col("max")
     return m.select(

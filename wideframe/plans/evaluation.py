@@ -8,7 +8,9 @@ standardizes; standardizing uses the statistics of the distinct samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wideframe.layout import ATMOS
 from wideframe.operators import metrics as mt
@@ -65,10 +67,12 @@ def weak_targets_sampled_job(
     return mt.weak_targets_sampled(joined(spark, data_dir, keep=()), n, seed, ATMOS)
 
 
-def batch_metrics_job(spark: SparkSession, data_dir: str, batch_size: int = 1024) -> DataFrame:
+def batch_metrics_job(
+    spark: SparkSession, data_dir: str, batch_size: int = 1024, loss: str | Callable[[Column, Column], Column] = "squared"
+) -> DataFrame:
     """Loss and clipped mean R² per evaluation batch of each model."""
     return mt.batch_metrics(
-        joined(spark, data_dir, keep=()), sample_stats(spark, data_dir), ATMOS, batch_size
+        predictions(spark, data_dir), samples(spark, data_dir), sample_stats(spark, data_dir), ATMOS, batch_size, loss
     )
 
 

@@ -17,6 +17,7 @@ from wideframe.operators import reshape, weights
 from wideframe.operators import stats as st
 from wideframe.plans import sql_text as sql
 from wideframe.plans.profiling import _STATS_BODY, packed_distinct, sample_stats, samples
+from wideframe.session import cut_lineage
 from wideframe.sources.tables import load, pack, read_table
 
 TEST_INPUTS = "test_inputs"
@@ -96,7 +97,8 @@ def validate_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_block_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table mean and variance merged from per-block moments."""
-    return st.merge_block_moments(st.block_moments(samples(spark, data_dir), ATMOS))
+    # The merge reads the blocks' results twice.
+    return st.merge_block_moments(cut_lineage(st.block_moments(samples(spark, data_dir), ATMOS)))
 
 
 # DuckDB statements stating what the preprocessing jobs return.
