@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 
@@ -53,3 +55,11 @@ def rows_close(a, b, tol: float = 1e-6) -> bool:
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def plan(df) -> str:
+    """The physical plan as Spark explains it."""
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

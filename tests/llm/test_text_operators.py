@@ -9,10 +9,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from helpers import plan
 from pyspark.sql import functions as F
 
 from wideframe.llm import (
     chat_format,
+    components,
     decontaminate,
     hmm_score,
     license_scan,
@@ -142,6 +144,13 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in connected_components(edges).collect()} == {0}
 
 
+def test_links_between_copies_stay_off_the_driver(spark):
+    nodes = spark.range(9).select(F.col("id").alias("node"), F.col("id").alias("fp"))
+    edges = spark.range(1, 9).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v"))
+    for df in (simhash.near_pairs(nodes), components._large_star(edges), components._small_star(edges)):
+        assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+
+
 def test_passages_of_earlier_documents_go(docs):
     got = by_id(substring_dedup.remove_repeats(docs))
     first: dict[tuple, int] = {}

@@ -4,6 +4,10 @@ Two 64-bit fingerprints that differ in at most three bits agree, in one of
 their two halves, up to a single bit. Each half therefore has its own table;
 a fingerprint looks up its own half and the 32 halves one bit away, and the
 whole distance of what it finds is checked.
+
+All joins are between tables that grow with the documents. Stored ids compress
+so well that Spark would take such a table for small and build it on the driver
+for a broadcast; merge hints keep it on the executors.
 """
 
 from __future__ import annotations
@@ -77,7 +81,7 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ball = table.select(
         F.col("node").alias("u"), F.col("fp").alias("a"), "half", F.explode(flips).alias("flip"), "key"
     ).select("u", "a", "half", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
-    found = ball.join(table, ["half", "key"])
+    found = ball.join(table.hint("merge"), ["half", "key"])
     near = found.where((F.col("a") < F.col("fp")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("fp"))) <= max_bits))
     return near.select("u", F.col("node").alias("v")).distinct()
 
