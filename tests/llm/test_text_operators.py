@@ -151,6 +151,11 @@ def test_links_between_copies_stay_off_the_driver(spark):
         assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
 
 
+def test_components_reach_documents_without_broadcast(docs):
+    joins = plan(simhash.near_duplicates(docs))
+    assert joins.count("SortMergeJoin") == 2 and "Broadcast" not in joins
+
+
 def test_passages_of_earlier_documents_go(docs):
     got = by_id(substring_dedup.remove_repeats(docs))
     first: dict[tuple, int] = {}

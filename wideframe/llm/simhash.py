@@ -101,8 +101,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: i
     nodes = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
     known = nodes.where("node IS NOT NULL")
     components = connected_components(near_pairs(known, max_bits))
-    named = nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fp").select(
+    named = nodes.join(components.hint("merge"), "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(named.hint("merge"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
