@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from wideframe.layout import ATMOS
+from wideframe.operators import least_squares
 from wideframe.operators import networks as nn
 from wideframe.plans import fitting, scoring
 
@@ -98,3 +99,24 @@ def test_rbf_regressor_fits_at_least_as_well_as_linear(spark, data_root):
             continue
         assert got[j] >= linear[j] - 0.01
         assert got[j] == pytest.approx(expanded[j], abs=1e-6)
+
+
+def test_rbf_partials_do_not_grow_with_the_input(spark, small, monkeypatch):
+    class Partials(Exception):
+        pass
+
+    def stop(parts, max_tasks=None):
+        raise Partials(parts.rdd.getNumPartitions())
+
+    monkeypatch.setattr(least_squares.vs, "sum_partials", stop)
+    settings = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        with pytest.raises(Partials) as built:
+            fitting.fit_rbf_regressor_job(spark, small)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert built.value.args[0] <= spark.sparkContext.defaultParallelism

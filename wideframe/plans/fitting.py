@@ -126,8 +126,10 @@ def fit_rbf_regressor_job(
     """Least squares on eight Gaussian bumps per standardized feature; training R² per target.
 
     The expanded design has ``8 p + 1`` columns, so each partial system is
-    large; ``max_partitions`` (default: no limit) caps how many tasks build one.
+    large. ``max_partitions`` caps how many tasks build one; by default there
+    are as many as the cluster runs at once, however large the input is.
     """
+    max_partitions = max_partitions or spark.sparkContext.defaultParallelism
     xy = complete_standardized(spark, data_dir)
     w, c, _ = _fit(xy, ridge, expand=rbf, max_partitions=max_partitions)
     scored = ls.predict(xy, w, c, ATMOS.n_features, expand=rbf, keep=("sample_id", "y"))
