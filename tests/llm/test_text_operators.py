@@ -384,6 +384,23 @@ def test_short_secrets_and_local_numbers_are_found(spark):
     assert all(got[100 + i]["spans"].count("secret:9:41") == 1 for i in range(60))
 
 
+def test_trees_learn_from_all_settled_spans(spark, monkeypatch):
+    seen = []
+    fit = pii.GBTClassifier.fit
+
+    def counted(self, rows, *args):
+        seen.append(rows.count())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(pii.GBTClassifier, "fit", counted)
+    # Made-up addresses and long words.
+    text = F.concat(*[F.format_string(f"a%d.{i}@b.org wordwordwordwordword{'x' * i} ", "id") for i in range(8)])
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert pii.personal_spans(docs, pii.Settings(trees=1)).count() == 2000
+    settled = pii.candidates(docs).where(pii._settled().isNotNull()).count()
+    assert settled > 32_000 and 0.7 * settled < seen[0] < 0.8 * settled
+
+
 def test_mix_meets_budget_and_repeats(spark):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -49,9 +49,8 @@ SPAN = "array<struct<start:int,value:string,before:string,after:string>>"
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_training`` bounds the spans the trees learn from, an even sample of all."""
+    """The boosted trees, and the share of personal data among what they select."""
 
-    max_training: int = 20_000
     trees: int = 10
     depth: int = 3
     min_precision: float = 0.95
@@ -163,12 +162,13 @@ def _settled() -> Column:
 def _scored(found: DataFrame, settings: Settings) -> DataFrame:
     """Spans with ``selected``: settled as personal data, or chosen by the trees above the calibrated threshold.
 
-    The threshold is the lowest at which, among settled spans that the trees
-    have not seen and of the kinds they decide on, enough are personal data.
+    The trees learn from three quarters of all settled spans. The threshold is
+    the lowest at which, among all spans of the other quarter and of the kinds
+    the trees decide on, enough are personal data.
     Without such spans the trees select nothing.
     """
     features = _features()
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1_000_000))
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4))
     flat = found.select(
         "*",
         _settled().cast("double").alias("label"),
@@ -176,12 +176,8 @@ def _scored(found: DataFrame, settings: Settings) -> DataFrame:
         *[c.cast("double").alias(f"f_{n}") for n, c in features.items()],
     )
     vectors = VectorAssembler(inputCols=[f"f_{n}" for n in features], outputCol="vector").transform(flat)
-    labelled = vectors.where("label IS NOT NULL")
-    share = min(1.0, settings.max_training / max(labelled.count(), 1))
-    sample = saved(
-        labelled.where(F.col("part") < int(1e6 * share)).select("kind", "label", "part", "vector"), "span-sample"
-    )
-    training = sample.where("part % 4 <> 0")
+    labelled = saved(vectors.where("label IS NOT NULL").select("kind", "label", "part", "vector"), "settled-spans")
+    training = labelled.where("part <> 0")
     certain = F.coalesce(F.col("label") == 1, F.lit(False))
     if training.select("label").distinct().count() < 2:
         return flat.select(*found.columns, certain.alias("selected"))
@@ -190,7 +186,7 @@ def _scored(found: DataFrame, settings: Settings) -> DataFrame:
     ).fit(training)
     chance = vector_to_array("probability")[1]
     steps = [i / 20 for i in range(10, 20)]
-    kept_back = trees.transform(sample.where((F.col("part") % 4 == 0) & ~F.col("kind").isin(*BASE_KINDS)))
+    kept_back = trees.transform(labelled.where((F.col("part") == 0) & ~F.col("kind").isin(*BASE_KINDS)))
     row = kept_back.select("label", chance.alias("chance")).agg(
         *[F.avg(F.when(F.col("chance") >= t, F.col("label"))).alias(f"p{i}") for i, t in enumerate(steps)]
     ).first()
