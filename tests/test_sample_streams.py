@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from helpers import rows_close, spark_rows
+from helpers import plan, rows_close, spark_rows
 
 from wideframe.functions.scaling import param_row, preprocess
 from wideframe.layout import ATMOS
@@ -57,3 +57,14 @@ def test_standardize_stream_writes_each_sample_once(spark, data_root, tmp_path):
     assert got.count() == whole.sample_id.nunique()
     want = preprocess(packed_samples(table, ATMOS), params)
     assert rows_close(spark_rows(got), spark_rows(want.select("sample_id", "x", "y")), tol=1e-9)
+
+
+def test_profile_partitions_are_aggregated_in_tasks_of_their_own(spark, small, tmp_path, monkeypatch):
+    plans = []
+    write = ss.write_once
+    monkeypatch.setattr(ss, "write_once", lambda spark, df, *args: plans.append(plan(df)) or write(spark, df, *args))
+    schema = spark.read.parquet(os.path.join(small, "atmos_samples.parquet")).schema
+    ss.start_profile(
+        spark, small, schema, str(tmp_path / "out"), str(tmp_path / "ckpt"), "atmos_samples*.parquet"
+    ).awaitTermination()
+    assert len(plans) == 1 and "Coalesce 1" not in plans[0]

@@ -56,7 +56,7 @@ def input_fingerprint(df: DataFrame) -> str:
 def save_stats(stats: DataFrame, path: str, source: str = "") -> None:
     """Write a statistics table to a new path (an existing one is never replaced)."""
     _require_parquet(path)
-    stats.select(*STATS_COLUMNS, F.lit(source).alias("source")).coalesce(1).write.parquet(path)
+    stats.select(*STATS_COLUMNS, F.lit(source).alias("source")).repartition(1).write.parquet(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -158,7 +158,7 @@ def save_wide(stats: DataFrame, path_by_role: dict[str, str], layout: Layout = A
     for role, path in path_by_role.items():
         _require_parquet(path)
     for role, path in path_by_role.items():
-        to_wide(stats, role, layout).coalesce(1).write.parquet(path)
+        to_wide(stats, role, layout).repartition(1).write.parquet(path)
 
 
 def wide_to_long(wide: DataFrame, role: str, layout: Layout = ATMOS) -> DataFrame:

@@ -89,7 +89,8 @@ def start_profile(
         fresh = st.partial_stats(batch, layout, dedup=False)
         old = _latest_version(spark, out_dir, batch_id)
         merged = fresh if old is None else st.merge_stats(old.select(*PARTIAL_COLUMNS), fresh)
-        write_once(spark, merged.select(*PARTIAL_COLUMNS).coalesce(1), out_dir, "v", batch_id)
+        # Only finished rows meet in one task: with coalesce it would hold the aggregation buffers of all partitions.
+        write_once(spark, merged.select(*PARTIAL_COLUMNS).repartition(1), out_dir, "v", batch_id)
 
     return (
         packed.writeStream.foreachBatch(update)
