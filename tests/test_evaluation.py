@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from helpers import duck, rows_close, spark_rows
+from helpers import duck, plan, rows_close, spark_rows
 
 from wideframe.layout import ATMOS
 from wideframe.operators import metrics as mt
@@ -138,3 +138,18 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
     want = duck(d, sql)
     assert len(want) > 20
     assert rows_close(spark_rows(got), want)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ev.attach_predictions_job,
+    ],
+)
+def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
+    plans = []
+    cut = mt.cut_lineage
+    monkeypatch.setattr(mt, "cut_lineage", lambda df: plans.append(plan(df)) or cut(df))
+    plans.append(plan(job(spark, small)))
+    joins = "".join(plans)
+    assert "SortMergeJoin [sample_id" in joins and "BroadcastHashJoin [sample_id" not in joins

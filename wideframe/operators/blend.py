@@ -74,7 +74,9 @@ def blend_models(preds: DataFrame, samples: DataFrame, layout: Layout = ATMOS) -
     )
     p = F.flatten(F.transform("found", lambda f: f["y_hat"]))
     truth = samples.select(layout.id_col, pack(layout.targets).alias("y")).dropDuplicates([layout.id_col])
-    rows = by_sample.where(F.size("found") == m).select(layout.id_col, p.alias("p")).join(truth, layout.id_col)
+    rows = by_sample.where(F.size("found") == m).select(layout.id_col, p.alias("p"))
+    # Packed arrays look small to Spark, which would broadcast them through the driver.
+    rows = rows.join(truth.hint("merge"), layout.id_col)
     rows = cut_lineage(rows.select("y", "p"))
 
     def products(y: np.ndarray, p: np.ndarray) -> np.ndarray:

@@ -54,12 +54,14 @@ def attach_predictions(
 
     ``y`` is the sample's targets in order; NULL cells stay NULL and NaN
     stays NaN. Samples are narrowed and packed before de-duplication so
-    the shuffle carries one array per sample.
+    the shuffle carries one array per sample. Spark counts a packed array as
+    one value and would take the samples for small enough to broadcast; the
+    merge hint keeps them off the driver.
     """
     sid = layout.id_col
     s = samples.select(sid, *keep, pack(layout.targets).alias("y")).dropDuplicates([sid])
     p = preds.select("model_id", sid, "y_hat")
-    return p.join(s, sid).select("model_id", sid, *keep, "y_hat", "y")
+    return p.join(s.hint("merge"), sid).select("model_id", sid, *keep, "y_hat", "y")
 
 
 def complete_rows(joined: DataFrame, col: str = "y") -> DataFrame:
@@ -272,7 +274,7 @@ def batch_metrics(
     batch = F.floor(F.col("rank") / batch_size).cast("bigint")
     # One row per sample, with one entry per model that predicts it.
     numbers = ranked.groupBy(sid).agg(F.map_from_entries(F.collect_list(F.struct("model_id", batch))).alias("batches"))
-    rows = attach_predictions(stored, whole, layout, keep=()).join(numbers, sid)
+    rows = attach_predictions(stored, whole, layout, keep=()).join(numbers.hint("merge"), sid)
     numbered = rows.select("model_id", F.element_at("batches", F.col("model_id")).alias("batch_id"), "y", "y_hat")
     batches = standardized_pairs(numbered, stats).select("model_id", "batch_id", "y", "y_hat")
     s = target_sums(
