@@ -144,6 +144,7 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
     "job",
     [
         ev.attach_predictions_job,
+        ev.r2_by_grid_col_job,
     ],
 )
 def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
