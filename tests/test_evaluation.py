@@ -148,6 +148,7 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
         ev.best_model_per_target_job,
         ev.r2_by_target_job,
         ev.r2_level_profile_job,
+        ev.r2_score_job,
     ],
 )
 def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
