@@ -149,6 +149,7 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
         ev.r2_by_target_job,
         ev.r2_level_profile_job,
         ev.r2_score_job,
+        ev.weak_targets_job,
     ],
 )
 def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
