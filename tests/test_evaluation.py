@@ -150,6 +150,7 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
         ev.r2_level_profile_job,
         ev.r2_score_job,
         ev.weak_targets_job,
+        ev.soft_cross_entropy_job,
     ],
 )
 def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
