@@ -153,6 +153,7 @@ def test_batch_metrics_over_many_small_batches(spark, data_root):
         ev.soft_cross_entropy_job,
         ev.mse_loss_job,
         ev.mean_fallback_job,
+        ev.weak_targets_sampled_job,
     ],
 )
 def test_packed_samples_are_not_broadcast(spark, small, job, monkeypatch):
