@@ -228,6 +228,21 @@ def test_training_never_lowers_the_likelihood():
         model = hmm_score.Hmm.from_counts(*model.expected_counts(data))
 
 
+def test_tasks_that_learn_do_not_grow_with_the_texts(spark):
+    text = F.lit(bytearray(hmm_score._packed(np.array([0, 1, 1]))))
+    encoded = spark.range(0, 80, 1, 40).select(text.alias("symbols"), F.array().cast("array<binary>").alias("rare"))
+    model = hmm_score.Hmm.initial(np.ones(2 + hmm_score.SHAPES), 2, 0)
+    context = spark.sparkContext
+    context.setJobGroup("learning", "one pass")
+    emitted = hmm_score._add_up(encoded, model, hmm_score.Settings(states=2))[2]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert np.allclose(emitted.sum(1)[:3], [80, 160, 0])
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("learning") for s in status.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for s in stages if (info := status.getStageInfo(s))]
+    assert tasks and max(tasks) <= 2 * context.defaultParallelism
+
+
 def test_scores_cover_odd_texts(docs):
     got = by_id(hmm_score.score_documents(docs))
     assert len(got) == len(TEXTS)

@@ -32,6 +32,7 @@ FLUSH = 200_000
 TEXTS_AT_ONCE = 256
 SEGMENTS_AT_ONCE = 1024
 CHUNK = 1 << 16  # numbers whose places fit two bytes
+TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -264,7 +265,11 @@ def _pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected counts of one Baum-Welch pass over all whole texts."""
+    """Expected counts of one Baum-Welch pass over all whole texts.
+
+    A task's counts are as large as the model, so there are only a few tasks
+    for each core of the cluster, however many texts there are.
+    """
     n_own, learner = len(model.emit) - SHAPES, model.for_learning()
 
     def partial(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +298,8 @@ def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> tuple[np.ndar
     states = len(model.start)
     size = states + states * states + model.emit.size
     sums = np.zeros(-(-size // CHUNK) * CHUNK)
-    found = encoded.select("symbols", "rare").mapInArrow(partial, "chunk int, used binary, x binary")
+    most = TASKS_PER_CORE * encoded.sparkSession.sparkContext.defaultParallelism
+    found = encoded.select("symbols", "rare").coalesce(most).mapInArrow(partial, "chunk int, used binary, x binary")
     for r in found.groupBy("chunk").applyInArrow(add, "chunk int, x binary").collect():  # as large as the model
         sums[r["chunk"] * CHUNK :][:CHUNK] = np.frombuffer(r["x"])
     sums = sums[:size]
