@@ -217,6 +217,17 @@ def test_likelihood_equals_the_sum_over_all_state_paths():
         assert np.allclose(got, wanted)
 
 
+def test_counts_are_added_to_those_of_earlier_texts():
+    rng = np.random.default_rng(2)
+    model = hmm_score.Hmm.from_counts(rng.random(2), rng.random((2, 2)), rng.random((5, 2)))
+    sequences = [rng.integers(0, 4, n) for n in (1, 7, 20, 3)]
+    total = model.expected_counts(sequences[:2], size=4)
+    total = model.expected_counts(sequences[2:], size=4, total=total)
+    for got, wanted in zip(total, model.expected_counts(sequences, size=4)):
+        assert np.allclose(got, wanted)
+    assert np.allclose(total[2].sum(1), np.bincount(np.concatenate(sequences), minlength=5))
+
+
 def test_training_never_lowers_the_likelihood():
     rng = np.random.default_rng(1)
     data = np.where(np.arange(40) % 2, 1, 0) + 2 * rng.integers(0, 2, (30, 40))

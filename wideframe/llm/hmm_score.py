@@ -219,23 +219,26 @@ class Hmm:
                 ahead /= ahead.sum(0)
             yield part, chance, move
 
-    def expected_counts(self, sequences: list[np.ndarray], size: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of starts, transitions and emissions over whole sequences."""
+    def expected_counts(
+        self, sequences: list[np.ndarray], size: int = 64, total: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts of starts, transitions and emissions over whole sequences, added to ``total`` if given."""
         cut = Segments(sequences, size)
-        start, move, emit = (np.zeros(x.shape) for x in (self.start, self.move, self.emit))
+        start, move, emit = total or (np.zeros(x.shape) for x in (self.start, self.move, self.emit))
         first = np.zeros(len(cut.rows), dtype=bool)
         first[cut.firsts] = True
         for part, chance, moves in self.posteriors(cut):
             start += chance[0][:, first[part]].sum(1)
             move += moves
-            emit += _sums(cut.rows[part], chance, len(emit))
+            _add_by_symbol(emit, cut.rows[part], chance)
         return start, move, emit
 
 
-def _sums(symbols: np.ndarray, chance: np.ndarray, n: int) -> np.ndarray:
-    """State probabilities added up by symbol."""
-    flat = symbols.T.ravel() - PAD  # padding comes first
-    return np.stack([np.bincount(flat, chance[:, s].ravel(), n + 1)[1:] for s in range(chance.shape[1])], axis=1)
+def _add_by_symbol(sums: np.ndarray, symbols: np.ndarray, chance: np.ndarray) -> None:
+    """Add the state probabilities of every place to its symbol's row; rows of other symbols are not touched."""
+    real, states = symbols.T != PAD, sums.shape[1]
+    at = symbols.T[real].astype(np.intp)[:, None] * states + np.arange(states)
+    np.add.at(sums.reshape(-1), at.ravel(), chance.transpose(0, 2, 1)[real].ravel().astype(float))
 
 
 def _packed(symbols: np.ndarray) -> bytes:
@@ -276,8 +279,7 @@ def _add_up(encoded: DataFrame, model: Hmm, settings: Settings) -> tuple[np.ndar
         total = None
         for b in _pieces(rows):
             texts = [_classed(s, r, n_own) for s, r in zip(b["symbols"], b["rare"])]
-            found = learner.expected_counts(texts, settings.segment)
-            total = found if total is None else tuple(a + x for a, x in zip(total, found))
+            total = learner.expected_counts(texts, settings.segment, total)
         if total is not None:
             flat = np.concatenate([x.ravel() for x in total])
             for chunk, at in enumerate(range(0, len(flat), CHUNK)):
@@ -325,7 +327,7 @@ def _rare_words(encoded: DataFrame, model: Hmm, settings: Settings) -> DataFrame
             places = Segments([np.where(p < 0, PAD, p + o).astype(np.int32) for p, o in zip(places, base)], settings.segment)
             sums, n = np.zeros((n_rare.sum(), len(states))), np.zeros(n_rare.sum(), dtype=np.int64)
             for part, chance, _ in learner.posteriors(cut):
-                sums += _sums(places.rows[part], chance, len(sums))
+                _add_by_symbol(sums, places.rows[part], chance)
                 at = places.rows[part]
                 n += np.bincount(at[at != PAD], minlength=len(n))
             learned = np.repeat(~b["held_out"].to_numpy(zero_copy_only=False), n_rare)
